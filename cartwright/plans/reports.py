@@ -174,9 +174,9 @@ def revenue_reconciliation(channels: DataFrame, customers: DataFrame, orders: Da
     join aggregated rows; ``no_channel_revenue`` and ``no_customer_revenue`` are the
     paid revenue whose channel or customer is NULL or unknown.
     """
-    per_pair = (paid_orders(orders).groupBy("channel_id", "customer_id")
-                .agg(F.count("order_id").alias("n"), F.sum("total_price").alias("revenue"),
-                     F.count(F.lit(1)).alias("rows")))
+    per_pair = (paid_orders(orders)
+                .groupBy("channel_id", "customer_id", F.col("order_date").isNotNull().alias("_dated"))
+                .agg(F.sum("total_price").alias("revenue"), F.count(F.lit(1)).alias("rows")))
     known_channels = channels.select("channel_id").where(F.col("channel_id").isNotNull()).distinct() \
         .withColumn("_has_channel", F.lit(True))
     known_customers = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct() \
@@ -195,6 +195,6 @@ def revenue_reconciliation(channels: DataFrame, customers: DataFrame, orders: Da
         total().alias("paid_revenue"),
         total(has_ch).alias("channel_revenue"),
         total(has_cu).alias("customer_revenue"),
-        total().alias("month_revenue"),
+        total(F.col("_dated")).alias("month_revenue"),
         total(~has_ch).alias("no_channel_revenue"),
         total(~has_cu).alias("no_customer_revenue"))
