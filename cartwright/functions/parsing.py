@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from cartwright.schemas import MONEY
 
 # Money text: optional surrounding white space, optional minus, digits with at most
-# one decimal point.
-_MONEY_PATTERN = r"^\s*(-?)([0-9]*)(?:\.([0-9]*))?\s*$"
+# one decimal point (at least one digit in all).
+_MONEY_PATTERN = r"^\s*-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
+# The sign, the integer part and at most three decimals of a valid money text.
+_MONEY_HEAD = r"^\s*(-?[0-9]*(\.[0-9]{0,3})?)"
 _QUANTITY_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 # Largest absolute money value the store holds is 99,999,999.99.
 _MONEY_LIMIT = 100000000
@@ -23,20 +25,11 @@ def parse_money(raw: Column) -> Column:
     """Text to ``decimal(10,2)``, rounded half away from zero; NULL when it cannot be stored.
 
     Only the third decimal decides a half-away-from-zero rounding to two places, so the
-    fraction is cut to three digits before the exact decimal cast. Leading zeros of the
-    integer part are dropped so that long zero padding still converts.
+    text is cut after three decimals before the exact decimal cast; rounding the full
+    text to three places first could round twice.
     """
-    matches = raw.rlike(_MONEY_PATTERN)
-    sign = F.regexp_extract(raw, _MONEY_PATTERN, 1)
-    whole = F.regexp_replace(F.regexp_extract(raw, _MONEY_PATTERN, 2), "^0+", "")
-    frac = F.regexp_extract(raw, _MONEY_PATTERN, 3)
-    has_digit = (F.length(whole) > 0) | raw.rlike(r"[0-9]")
-    text = F.concat(sign, F.when(whole == "", F.lit("0")).otherwise(whole), F.lit("."),
-                    F.rpad(frac, 3, "0").substr(1, 3))
-    # More than 9 integer digits is out of range anyway; keep the cast small.
-    value = F.when(F.length(whole) <= 9, F.round(text.try_cast("decimal(12,3)"), 2))
-    ok = matches & has_digit & value.isNotNull() & (F.abs(value) < F.lit(_MONEY_LIMIT))
-    return F.when(ok, value.cast(MONEY)).cast(MONEY)
+    value = F.round(F.regexp_extract(raw, _MONEY_HEAD, 1).try_cast("decimal(38,3)"), 2)
+    return F.when(raw.rlike(_MONEY_PATTERN) & (F.abs(value) < F.lit(_MONEY_LIMIT)), value.cast(MONEY)).cast(MONEY)
 
 
 def parse_quantity(raw: Column) -> Column:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup table is broadcast only when it has at most this many rows; beyond that the
-# join shuffles both sides and AQE splits skewed partitions.
+# With ``measure=True`` a lookup is broadcast only when it has at most this many rows;
+# beyond that the join shuffles both sides and AQE splits skewed partitions.
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
@@ -18,12 +18,17 @@ def smallest_id_per_key(table: DataFrame, key: str, id_col: str, key_alias: str
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "left",
-                row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a fact table to a lookup, broadcasting the lookup only when it is proven small.
-
-    The lookup is counted first; the count is one cheap aggregate job and is the size
-    bound that makes the broadcast safe. Larger lookups use a shuffle join.
+                measure: bool = False, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join a fact table to a lookup table; the lookup is broadcast only when proven small.
+
+    By default the size check is AQE's: the lookup is an aggregation, so its shuffle
+    output is measured at run time, and only when it is below
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold`` does the join switch to a
+    broadcast; otherwise it stays a shuffle join and skewed partitions are split. With
+    ``measure=True`` the lookup's rows are counted first (one extra job) and it is
+    broadcast when at most ``row_limit`` rows.
     """
-    rows = lookup.count()
-    side = F.broadcast(lookup) if rows <= row_limit else lookup
-    return facts.join(side, on, how)
+    if measure:
+        side = F.broadcast(lookup) if lookup.count() <= row_limit else lookup
+        return facts.join(side, on, how)
+    return facts.join(lookup, on, how)

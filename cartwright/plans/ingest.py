@@ -14,9 +14,11 @@ at once instead of batch by batch:
 - addresses and order lines are appended per batch, so they are plain projections.
 
 Each of these is one aggregation over the accepted lines, keyed by the natural key,
-with ``min``/``max`` over structs (partially aggregated before the shuffle). New rows
-get ids after the stored maximum, numbered in a fixed order by a range-partitioned
-numbering. Stored rows keep their ids.
+with ``min``/``max`` over structs (partially aggregated before the shuffle). Stored
+rows keep their ids. New rows of all six tables get ids after each table's stored
+maximum, in a fixed order (first batch, then natural key; lines by batch and line
+number), from a single range-partitioned numbering pass over the union of the new
+rows; references (customer, channel, order, product) are resolved after it.
 """
 
 from __future__ import annotations
@@ -28,9 +30,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.operators.lookup import join_lookup, smallest_id_per_key
-from cartwright.operators.sequence import number_rows
+from cartwright.operators.sequence import with_global_position
 from cartwright.plans.staging import accepted_staging, batch_summary, staged_with_violations
-from cartwright.schemas import STORE_SCHEMAS
+from cartwright.schemas import ID_COLUMN, STORE_SCHEMAS
 from cartwright.session import fresh_dir
 from cartwright.sources.tables import Store, conform
 
@@ -91,20 +93,19 @@ def land(df: DataFrame, spark: SparkSession, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def load_channels_step(channels: DataFrame, acc: DataFrame, load_time) -> tuple[DataFrame, DataFrame]:
-    """Channels named by accepted batches and not stored yet, with new ids; and the full table."""
+def _anti(df: DataFrame, stored: DataFrame, key: str, stored_key: str) -> DataFrame:
+    return df.join(stored.select(F.col(stored_key).alias(key)), key, "left_anti")
+
+
+def new_channels(channels: DataFrame, acc: DataFrame) -> DataFrame:
+    """Channel names of accepted batches not stored yet, with the first batch naming each."""
     names = (acc.groupBy(F.col("sales_channel").alias("channel_name"))
              .agg(F.min("batch_id").alias("first_batch")))
-    new = names.join(channels.select("channel_name"), "channel_name", "left_anti")
-    start = _max_id(channels, "channel_id")
-    new = number_rows(new, [F.col("first_batch"), F.col("channel_name")], "channel_id", start)
-    new = new.withColumn("created_at", F.lit(load_time).cast("timestamp"))
-    table = channels.unionByName(conform(new, "channels"))
-    return table, new
+    return _anti(names, channels, "channel_name", "channel_name")
 
 
-def upsert_customers_step(customers: DataFrame, acc: DataFrame, load_time) -> tuple[DataFrame, DataFrame]:
-    """Insert customers with new emails; overwrite first and last names of known ones.
+def customer_changes(customers: DataFrame, acc: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored customers with names overwritten, and the new customers (without ids).
 
     A new customer takes email, names and phone from the first batch that names it;
     any later batch overwrites the names (NULL included), so the final names are the
@@ -118,22 +119,18 @@ def upsert_customers_step(customers: DataFrame, acc: DataFrame, load_time) -> tu
         F.when(F.col("_seen"), F.col("_first")).otherwise(F.col("first_name")).alias("first_name"),
         F.when(F.col("_seen"), F.col("_last")).otherwise(F.col("last_name")).alias("last_name"),
         "phone", "created_at")
-    new = per_email.join(customers.select("email"), "email", "left_anti")
-    start = _max_id(customers, "customer_id")
-    new = number_rows(new, [F.col("first_batch"), F.col("email")], "customer_id", start)
-    new = new.select("customer_id", F.lit(None).cast("string").alias("shopify_customer_id"), "email",
-                     F.col("l_first_name").alias("first_name"), F.col("l_last_name").alias("last_name"),
-                     F.col("f_phone").alias("phone"), F.lit(load_time).cast("timestamp").alias("created_at"),
-                     F.col("first_batch").alias("batch_id"))
-    table = stored.unionByName(conform(new, "customers"))
-    return table, new
+    new = _anti(per_email, customers, "email", "email").select(
+        "email", "first_batch", F.col("l_first_name").alias("first_name"),
+        F.col("l_last_name").alias("last_name"), F.col("f_phone").alias("phone"))
+    return stored, new
 
 
-def upsert_products_step(products: DataFrame, acc: DataFrame, load_time) -> tuple[DataFrame, DataFrame]:
-    """Insert new SKUs; overwrite the price of every stored row of a known SKU.
+def product_changes(products: DataFrame, acc: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored products with prices overwritten, and the new SKUs (without ids).
 
     A new product takes title, variant and price from the first batch naming the SKU;
-    later batches overwrite only the price, so the final price is the last batch's.
+    later batches overwrite only the price, so the final price is the last batch's. A
+    SKU stored twice has the price replaced on every stored row.
     """
     per_sku = first_and_last(acc.withColumnRenamed("line_sku", "sku"), "sku",
                              ["line_title", "line_variant"], ["line_price"])
@@ -142,100 +139,99 @@ def upsert_products_step(products: DataFrame, acc: DataFrame, load_time) -> tupl
         "product_id", "sku", "title", "variant_title",
         F.when(F.col("_seen"), F.col("_price")).otherwise(F.col("unit_price")).alias("unit_price"),
         "created_at")
-    new = per_sku.join(products.select("sku"), "sku", "left_anti")
-    start = _max_id(products, "product_id")
-    new = number_rows(new, [F.col("first_batch"), F.col("sku")], "product_id", start)
-    new = new.select("product_id", "sku", F.col("f_line_title").alias("title"),
-                     F.col("f_line_variant").alias("variant_title"),
-                     F.col("l_line_price").alias("unit_price"),
-                     F.lit(load_time).cast("timestamp").alias("created_at"),
-                     F.col("first_batch").alias("batch_id"))
-    table = stored.unionByName(conform(new, "products"))
-    return table, new
+    new = _anti(per_sku, products, "sku", "sku").select(
+        "sku", "first_batch", F.col("f_line_title").alias("title"),
+        F.col("f_line_variant").alias("variant_title"), F.col("l_line_price").alias("unit_price"))
+    return stored, new
 
 
 _ORDER_PAYLOAD = ["email", "sales_channel", "created_at", "financial_status", "fulfillment_status",
                   "subtotal", "tax", "shipping", "discount", "total"]
 
 
-def load_orders_step(orders: DataFrame, acc: DataFrame, customers: DataFrame,
-                     channels: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Insert one header per order name not stored yet; stored names are skipped.
+def new_orders(orders: DataFrame, acc: DataFrame) -> DataFrame:
+    """One header per order name not stored yet, from the first batch naming it.
 
-    The header comes from the first batch naming the order (its chosen row) and its
-    totals are copied, never summed. Customer and channel resolve by exact email and
-    name against the tables as they stand after this load's customer and channel steps.
+    Totals are copied from that batch's chosen line, never summed; a stored name is
+    skipped even when its status or totals changed.
     """
     per_name = first_and_last(acc.withColumnRenamed("order_name", "shopify_order_name"),
                               "shopify_order_name", _ORDER_PAYLOAD, [])
-    new = per_name.join(orders.select("shopify_order_name"), "shopify_order_name", "left_anti")
-    new = join_lookup(new, smallest_id_per_key(customers, "email", "customer_id", "f_email"), "f_email")
-    new = join_lookup(new, smallest_id_per_key(channels, "channel_name", "channel_id", "f_sales_channel"),
-                      "f_sales_channel")
-    start = _max_id(orders, "order_id")
-    new = number_rows(new, [F.col("first_batch"), F.col("shopify_order_name")], "order_id", start)
-    new = new.select("order_id", "shopify_order_name", "customer_id", "channel_id",
-                     F.col("f_created_at").alias("order_date"),
-                     F.col("f_financial_status").alias("financial_status"),
-                     F.col("f_fulfillment_status").alias("fulfillment_status"),
-                     F.col("f_subtotal").alias("subtotal"), F.col("f_tax").alias("tax_amount"),
-                     F.col("f_shipping").alias("shipping_fee"), F.col("f_discount").alias("total_discount"),
-                     F.col("f_total").alias("total_price"), F.col("first_batch").alias("batch_id"))
-    table = orders.unionByName(conform(new, "orders"))
-    return table, new
-
-
-def load_addresses_step(addresses: DataFrame, acc: DataFrame, customers: DataFrame,
-                        replay_safe: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Append each batch's distinct (customer, six address fields) tuples.
+    return _anti(per_name, orders, "shopify_order_name", "shopify_order_name")
+
+
+def new_address_tuples(addresses: DataFrame, customers: DataFrame, acc: DataFrame,
+                       replay_safe: bool = False) -> DataFrame:
+    """Each batch's distinct (email, six address fields) tuples, NULLs equal.
 
     By default a tuple is appended again even when an equal row is stored. With
-    ``replay_safe`` a tuple is added only when no stored address (or earlier batch)
-    has it, comparing NULLs as equal.
-    """
-    keys = ["email", *ADDRESS_FIELDS] if replay_safe else ["batch_id", "email", *ADDRESS_FIELDS]
-    tuples = acc.select(*keys).distinct()
-    if replay_safe:
-        tuples = acc.groupBy("email", *ADDRESS_FIELDS).agg(F.min("batch_id").alias("batch_id"))
-    ids = smallest_id_per_key(customers, "email", "customer_id")
-    resolved = tuples.join(ids, "email", "left").withColumnRenamed("zip", "zip_code")
-    if replay_safe:
-        cond = [resolved[c].eqNullSafe(addresses[c]) for c in ["customer_id", *STORE_ADDRESS_FIELDS]]
-        resolved = resolved.join(addresses, cond, "left_anti")
-    start = _max_id(addresses, "address_id")
-    order = [F.col("batch_id"), F.col("email"), *[F.col(c).asc_nulls_first() for c in STORE_ADDRESS_FIELDS]]
-    new = number_rows(resolved, order, "address_id", start)
-    table = addresses.unionByName(conform(new, "addresses"))
-    return table, new
-
-
-def load_order_items_step(items: DataFrame, acc: DataFrame, orders: DataFrame, products: DataFrame,
-                          added_orders: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Append every accepted line at its own sale price; identical lines are all kept.
-
-    Order and product resolve by exact name and SKU (the smallest id where one is
-    stored twice). With ``added_orders`` (name, batch_id) only lines of orders the
-    batch itself adds are appended, which makes reloading a batch harmless.
+    ``replay_safe`` a tuple is added once, by the first batch holding it, and only when
+    no stored address of that (stored) customer has the same six fields.
     """
-    lines = acc
+    if not replay_safe:
+        return acc.select(F.col("batch_id").alias("first_batch"), "email", *ADDRESS_FIELDS).distinct()
+    tuples = acc.groupBy("email", *ADDRESS_FIELDS).agg(F.min("batch_id").alias("first_batch"))
+    stored_ids = smallest_id_per_key(customers, "email", "customer_id")
+    known = tuples.join(stored_ids, "email").withColumnRenamed("zip", "zip_code")
+    cond = [known[c].eqNullSafe(addresses[c]) for c in ["customer_id", *STORE_ADDRESS_FIELDS]]
+    seen = (known.join(addresses, cond, "left_semi").select("email", *STORE_ADDRESS_FIELDS)
+            .withColumnRenamed("zip_code", "zip"))
+    cond2 = [tuples[c].eqNullSafe(seen[c]) for c in ["email", *ADDRESS_FIELDS]]
+    return tuples.join(seen, cond2, "left_anti")
+
+
+def new_line_rows(acc: DataFrame, added_orders: DataFrame | None = None) -> DataFrame:
+    """Lines to append: every accepted line, or with ``added_orders`` only lines of orders
+    the batch itself adds (which makes reloading a batch harmless)."""
+    lines = acc.select(F.col("batch_id").alias("first_batch"), "line_no", "order_name", "line_sku",
+                       "line_quantity", "line_price", "line_discount")
     if added_orders is not None:
-        lines = lines.join(added_orders.select(F.col("shopify_order_name").alias("order_name"), "batch_id"),
-                           ["order_name", "batch_id"], "left_semi")
-    order_ids = smallest_id_per_key(orders, "shopify_order_name", "order_id", "order_name")
-    product_ids = smallest_id_per_key(products, "sku", "product_id", "line_sku")
-    resolved = lines.join(order_ids, "order_name", "left")
-    resolved = join_lookup(resolved, product_ids, "line_sku")
-    start = _max_id(items, "order_item_id")
-    new = number_rows(resolved, [F.col("batch_id"), F.col("line_no")], "order_item_id", start)
-    new = new.select("order_item_id", "order_id", "product_id",
-                     F.col("line_quantity").alias("quantity"), F.col("line_price").alias("unit_price"),
-                     F.col("line_discount").alias("item_discount"), "batch_id")
-    table = items.unionByName(conform(new, "order_items"))
-    return table, new
+        lines = lines.join(added_orders.select(F.col("shopify_order_name").alias("order_name"), "first_batch"),
+                           ["order_name", "first_batch"], "left_semi")
+    return lines
 
 
-def _per_batch_count(new: DataFrame, name: str) -> DataFrame:
-    return new.groupBy("batch_id").agg(F.count(F.lit(1)).alias(name))
+# Tables numbered together, in this order; each new row is placed by (first batch, sort keys).
+_TAGS = ["channels", "customers", "addresses", "products", "orders", "order_items"]
+
+
+def assign_ids(new_rows: dict[str, tuple[DataFrame, list, str | None]], start: dict[str, int]) -> DataFrame:
+    """Number the new rows of every table in one pass; returns (tag, batch, id, payload...).
+
+    ``new_rows[table]`` is (rows with ``first_batch``, text sort keys, numeric sort key).
+    Row ids continue after ``start[table]`` without gaps, in (first batch, keys) order.
+    The union is range partitioned once; each table's numbers are its global positions
+    minus the position of its first row.
+    """
+    payload_types = {}
+    branches = []
+    for tag, table in enumerate(_TAGS):
+        df, keys, number = new_rows[table]
+        payload = F.struct(*[F.col(c) for c in df.columns if c != "first_batch"])
+        payload_types[table] = df.select(payload.alias("p")).schema["p"].dataType
+        branches.append((tag, table, df, keys, number, payload))
+    union = None
+    for tag, table, df, keys, number, payload in branches:
+        cols = [F.lit(tag).alias("_tag"), F.col("first_batch").alias("_batch"),
+                F.array(*[F.col(k).cast("string") for k in keys]).cast("array<string>").alias("_keys"),
+                (F.col(number).cast("long") if number else F.lit(None).cast("long")).alias("_n")]
+        for other in _TAGS:
+            cols.append((payload if other == table else F.lit(None).cast(payload_types[other])).alias(other))
+        part = df.select(*cols)
+        union = part if union is None else union.unionByName(part)
+    order = [F.col("_tag"), F.col("_batch"), F.col("_keys").asc_nulls_first(), F.col("_n")]
+    numbered = with_global_position(union, order, name="_pos")
+    firsts = numbered.groupBy("_tag").agg(F.min("_pos").alias("_first"))
+    starts = F.create_map(*[x for tag, t in enumerate(_TAGS) for x in (F.lit(tag), F.lit(start[t]))])
+    return (numbered.join(F.broadcast(firsts), "_tag")
+            .withColumn("_id", (starts[F.col("_tag")] + F.col("_pos") - F.col("_first") + 1).cast("long"))
+            .drop("_pos", "_first", "_keys", "_n"))
+
+
+def numbered_rows(numbered: DataFrame, table: str, id_col: str) -> DataFrame:
+    """The new rows of one table with their ids and first batch."""
+    return numbered.where(F.col("_tag") == _TAGS.index(table)).select(
+        F.col("_id").alias(id_col), F.col("_batch").alias("batch_id"), f"{table}.*")
 
 
 def plan_load(store: Store, export_lines: DataFrame, load_time: dt.datetime | None = None,
@@ -243,14 +239,15 @@ def plan_load(store: Store, export_lines: DataFrame, load_time: dt.datetime | No
               reject_batches: DataFrame | None = None) -> LoadResult:
     """Apply every accepted export batch to ``store``; see the module notes for the rules.
 
-    ``replay_safe`` makes reloading safe: batches in ``skip_batches`` are ignored, a batch
-    adds lines only for orders it adds, and an address is added only when not stored.
-    ``reject_batches`` names batches to refuse whatever their lines (files that could
-    not be read cleanly). Lines are converted and validated before anything is derived
-    from them, and rejected batches contribute nothing.
+    ``replay_safe`` makes reloading safe: a batch adds lines only for orders it adds,
+    and an address is added only when not stored. Batches in ``skip_batches`` are
+    ignored (already loaded). ``reject_batches`` names batches to refuse whatever their
+    lines (files that could not be read cleanly). Lines are converted and validated
+    before anything is derived from them, and rejected batches contribute nothing.
     """
     spark = export_lines.sparkSession
     load_time = load_time or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    stamp = F.lit(load_time).cast("timestamp")
     lines = export_lines
     if skip_batches is not None:
         lines = lines.join(skip_batches.select("batch_id"), "batch_id", "left_anti")
@@ -264,29 +261,66 @@ def plan_load(store: Store, export_lines: DataFrame, load_time: dt.datetime | No
     summary = land(summary, spark, "batch_summary")
     acc = accepted_staging(staged, summary)
 
-    channels, new_channels = load_channels_step(store.channels, acc, load_time)
-    customers, new_customers = upsert_customers_step(store.customers, acc, load_time)
-    addresses, _ = load_addresses_step(store.addresses, acc, customers, replay_safe)
-    products, new_products = upsert_products_step(store.products, acc, load_time)
-    orders, new_orders = load_orders_step(store.orders, acc, customers, channels)
-    added = new_orders.select("shopify_order_name", "batch_id") if replay_safe else None
-    items, new_items = load_order_items_step(store.order_items, acc, orders, products, added)
-
-    counts = summary.select("batch_id", "accepted", "lines", "orders")
-    for new, name in [(new_orders, "orders_added"), (new_customers, "customers_added"),
-                      (new_products, "products_added"),
-                      (new_channels.withColumnRenamed("first_batch", "batch_id"), "channels_added")]:
-        counts = counts.join(_per_batch_count(new, name), "batch_id", "left")
-    if replay_safe:
-        counts = counts.join(_per_batch_count(new_items, "lines_added"), "batch_id", "left")
-        loaded = F.col("lines_added")
-    else:
-        loaded = F.col("lines")
+    customers_kept, customers_new = customer_changes(store.customers, acc)
+    products_kept, products_new = product_changes(store.products, acc)
+    orders_new = new_orders(store.orders, acc)
+    added = orders_new.select("shopify_order_name", "first_batch") if replay_safe else None
+    new_rows = {
+        "channels": (new_channels(store.channels, acc), ["channel_name"], None),
+        "customers": (customers_new, ["email"], None),
+        "addresses": (new_address_tuples(store.addresses, store.customers, acc, replay_safe),
+                      ["email", *ADDRESS_FIELDS], None),
+        "products": (products_new, ["sku"], None),
+        "orders": (orders_new, ["shopify_order_name"], None),
+        "order_items": (new_line_rows(acc, added), [], "line_no"),
+    }
+    start = {t: _max_id(store.table(t), ID_COLUMN[t]) for t in _TAGS}
+    numbered = assign_ids(new_rows, start)
+
+    ch_new = numbered_rows(numbered, "channels", "channel_id").withColumn("created_at", stamp)
+    channels = store.channels.unionByName(conform(ch_new, "channels"))
+    cu_new = (numbered_rows(numbered, "customers", "customer_id")
+              .withColumn("shopify_customer_id", F.lit(None).cast("string")).withColumn("created_at", stamp))
+    customers = customers_kept.unionByName(conform(cu_new, "customers"))
+    pr_new = numbered_rows(numbered, "products", "product_id").withColumn("created_at", stamp)
+    products = products_kept.unionByName(conform(pr_new, "products"))
+
+    customer_ids = smallest_id_per_key(customers, "email", "customer_id")
+    ad_new = join_lookup(numbered_rows(numbered, "addresses", "address_id"), customer_ids, "email")
+    addresses = store.addresses.unionByName(conform(ad_new.withColumnRenamed("zip", "zip_code"), "addresses"))
+
+    or_new = numbered_rows(numbered, "orders", "order_id")
+    or_new = join_lookup(or_new, customer_ids.withColumnRenamed("email", "f_email"), "f_email")
+    or_new = join_lookup(or_new, smallest_id_per_key(channels, "channel_name", "channel_id", "f_sales_channel"),
+                         "f_sales_channel")
+    or_new = or_new.select("order_id", "shopify_order_name", "customer_id", "channel_id",
+                           F.col("f_created_at").alias("order_date"),
+                           F.col("f_financial_status").alias("financial_status"),
+                           F.col("f_fulfillment_status").alias("fulfillment_status"),
+                           F.col("f_subtotal").alias("subtotal"), F.col("f_tax").alias("tax_amount"),
+                           F.col("f_shipping").alias("shipping_fee"), F.col("f_discount").alias("total_discount"),
+                           F.col("f_total").alias("total_price"))
+    orders = store.orders.unionByName(conform(or_new, "orders"))
+
+    it_new = numbered_rows(numbered, "order_items", "order_item_id")
+    it_new = it_new.join(smallest_id_per_key(orders, "shopify_order_name", "order_id", "order_name"),
+                         "order_name", "left")
+    it_new = join_lookup(it_new, smallest_id_per_key(products, "sku", "product_id", "line_sku"), "line_sku")
+    it_new = it_new.select("order_item_id", "order_id", "product_id", F.col("line_quantity").alias("quantity"),
+                           F.col("line_price").alias("unit_price"), F.col("line_discount").alias("item_discount"))
+    items = store.order_items.unionByName(conform(it_new, "order_items"))
+
+    added_per_batch = (numbered.groupBy("_batch").pivot("_tag", list(range(len(_TAGS))))
+                       .agg(F.count(F.lit(1)))
+                       .select(F.col("_batch").alias("batch_id"),
+                               *[F.col(str(i)).alias(f"{t}_added") for i, t in enumerate(_TAGS)]))
+    counts = summary.select("batch_id", "accepted", "lines", "orders").join(added_per_batch, "batch_id", "left")
     zero = F.lit(0).cast("long")
 
     def when_ok(c):
         return F.when(F.col("accepted"), F.coalesce(c, zero)).otherwise(zero).cast("long")
 
+    loaded = F.col("order_items_added") if replay_safe else F.col("lines")
     report = counts.select(
         "batch_id", "accepted",
         when_ok(loaded).alias("lines_loaded"),
@@ -298,7 +332,7 @@ def plan_load(store: Store, export_lines: DataFrame, load_time: dt.datetime | No
     result_store = Store(channels=channels, customers=customers, addresses=addresses,
                          products=products, orders=orders, order_items=items)
     return LoadResult(store=result_store, batches=report, staged=acc,
-                      new_customers=new_customers.select("email", "customer_id", "batch_id"),
+                      new_customers=cu_new.select("email", "customer_id", "batch_id"),
                       load_time=load_time)
 
 

@@ -20,8 +20,13 @@ _PARSERS = {"money": parse_money, "int": parse_quantity, "timestamp": parse_expo
 
 
 def dedupe_lines(raw: DataFrame) -> DataFrame:
-    """One row per ``(batch_id, line_no)``: repeated deliveries are exact copies."""
-    return raw.dropDuplicates(["batch_id", "line_no"])
+    """One row per ``(batch_id, line_no)``: repeated deliveries are exact copies.
+
+    Because copies are equal in every column, a distinct over all columns removes them;
+    it runs as a hash aggregation with partial aggregation before the shuffle, where
+    keeping one row per key would need a sort of all columns.
+    """
+    return raw.distinct()
 
 
 def _bad_type(c: str):
@@ -52,7 +57,12 @@ def _violation_array():
                              F.struct(F.lit(c).alias("column_name"), F.lit("range").alias("rule"))))
     checks.append(F.when(F.col("_t_line_quantity") <= 0,
                          F.struct(F.lit("line_quantity").alias("column_name"), F.lit("range").alias("rule"))))
-    return F.filter(F.array(*checks), lambda v: v.isNotNull())
+    return _drop_nulls(checks, "struct<column_name:string,rule:string>")
+
+
+def _drop_nulls(items, element_type: str):
+    """An array of the non-NULL items, in order (the items are distinct)."""
+    return F.array_except(F.array(*items), F.array(F.lit(None).cast(element_type)))
 
 
 def _with_conversions(lines: DataFrame) -> DataFrame:
@@ -64,7 +74,7 @@ def _bad_columns():
     for c, _, kind, _ in EXPORT_COLUMNS:
         bad = _too_long(c) if kind == "text" else _bad_type(c)
         flags.append(F.when(bad, F.lit(c)))
-    return F.filter(F.array(*flags), lambda v: v.isNotNull())
+    return _drop_nulls(flags, "string")
 
 
 def _typed_columns():
