@@ -339,3 +339,8 @@ def deduplicated_addresses(spark: SparkSession, folder: str, out_dir: str | None
     out_dir = out_dir or fresh_dir(spark, "addresses_deduplicated")
     A.dedupe_addresses(_store(spark, folder).addresses).write.parquet(out_dir)
     return spark.read.parquet(out_dir)
+
+
+def table_sizes_after_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of each of the six tables after loading every accepted batch onto the store."""
+    return P.table_counts(_loaded(spark, folder).store)
