@@ -45,7 +45,7 @@ def read_landing(spark: SparkSession, landing: str) -> DataFrame | None:
         raise
 
 
-def _land_new_lines(landing: str):
+def land_new_lines(landing: str):
     def sink(micro: DataFrame, batch_id: int) -> None:
         spark = micro.sparkSession
         fresh = micro.dropDuplicates(["batch_id", "line_no"])
@@ -63,7 +63,7 @@ def run_landing_stream(lines: DataFrame, state_dir: str, available_now: bool = T
     """Start the stream that lands new export lines in ``<state_dir>/landing``."""
     writer = (lines.writeStream
               .option("checkpointLocation", f"{state_dir}/landing_checkpoint")
-              .foreachBatch(_land_new_lines(f"{state_dir}/landing")))
+              .foreachBatch(land_new_lines(f"{state_dir}/landing")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
