@@ -14,8 +14,6 @@ from cartwright.schemas import MONEY
 # Money text: optional surrounding white space, optional minus, digits with at most
 # one decimal point (at least one digit in all).
 _MONEY_PATTERN = r"^\s*-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
-# The sign, the integer part and at most three decimals of a valid money text.
-_MONEY_HEAD = r"^\s*(-?[0-9]*(\.[0-9]{0,3})?)"
 _QUANTITY_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 # Largest absolute money value the store holds is 99,999,999.99.
 _MONEY_LIMIT = 100000000
@@ -24,11 +22,14 @@ _MONEY_LIMIT = 100000000
 def parse_money(raw: Column) -> Column:
     """Text to ``decimal(10,2)``, rounded half away from zero; NULL when it cannot be stored.
 
-    Only the third decimal decides a half-away-from-zero rounding to two places, so the
-    text is cut after three decimals before the exact decimal cast; rounding the full
-    text to three places first could round twice.
+    Only the third decimal decides a half-away-from-zero rounding to two places, so a
+    valid text is cut after its third decimal before the exact decimal cast (rounding
+    the full text to three places first could round twice). Values of 10^9 or more do
+    not fit the cast and are out of range anyway.
     """
-    value = F.round(F.regexp_extract(raw, _MONEY_HEAD, 1).try_cast("decimal(38,3)"), 2)
+    dot = F.instr(raw, ".")
+    head = F.when(dot > 0, F.left(raw, dot + 3)).otherwise(raw)
+    value = F.round(head.try_cast("decimal(12,3)"), 2)
     return F.when(raw.rlike(_MONEY_PATTERN) & (F.abs(value) < F.lit(_MONEY_LIMIT)), value.cast(MONEY)).cast(MONEY)
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from cartwright.operators.lookup import join_lookup, smallest_id_per_key
 from cartwright.operators.sequence import with_global_position
-from cartwright.plans.staging import accepted_staging, batch_summary, staged_with_violations
+from cartwright.plans.staging import accepted_staging, batch_summary, staged_with_violation_counts
 from cartwright.schemas import ID_COLUMN, STORE_SCHEMAS
 from cartwright.session import fresh_dir
 from cartwright.sources.tables import Store, conform
@@ -234,6 +234,10 @@ def numbered_rows(numbered: DataFrame, table: str, id_col: str) -> DataFrame:
         F.col("_id").alias(id_col), F.col("_batch").alias("batch_id"), f"{table}.*")
 
 
+def _keys(stored: DataFrame, new: DataFrame, key: str, id_col: str) -> DataFrame:
+    return stored.select(key, id_col).unionByName(new.select(key, id_col))
+
+
 def plan_load(store: Store, export_lines: DataFrame, load_time: dt.datetime | None = None,
               replay_safe: bool = False, skip_batches: DataFrame | None = None,
               reject_batches: DataFrame | None = None) -> LoadResult:
@@ -251,7 +255,7 @@ def plan_load(store: Store, export_lines: DataFrame, load_time: dt.datetime | No
     lines = export_lines
     if skip_batches is not None:
         lines = lines.join(skip_batches.select("batch_id"), "batch_id", "left_anti")
-    staged = land(staged_with_violations(lines), spark, "staging")
+    staged = land(staged_with_violation_counts(lines), spark, "staging")
     summary = batch_summary(staged)
     if reject_batches is not None:
         forced = reject_batches.select("batch_id").distinct().withColumn("_forced", F.lit(True))
@@ -285,14 +289,18 @@ def plan_load(store: Store, export_lines: DataFrame, load_time: dt.datetime | No
     pr_new = numbered_rows(numbered, "products", "product_id").withColumn("created_at", stamp)
     products = products_kept.unionByName(conform(pr_new, "products"))
 
-    customer_ids = smallest_id_per_key(customers, "email", "customer_id")
+    # Lookups need only (key, id): stored rows plus the numbered new rows, so resolving a
+    # reference never recomputes the upserts of the merged tables.
+    customer_ids = smallest_id_per_key(_keys(store.customers, cu_new, "email", "customer_id"),
+                                       "email", "customer_id")
     ad_new = join_lookup(numbered_rows(numbered, "addresses", "address_id"), customer_ids, "email")
     addresses = store.addresses.unionByName(conform(ad_new.withColumnRenamed("zip", "zip_code"), "addresses"))
 
     or_new = numbered_rows(numbered, "orders", "order_id")
     or_new = join_lookup(or_new, customer_ids.withColumnRenamed("email", "f_email"), "f_email")
-    or_new = join_lookup(or_new, smallest_id_per_key(channels, "channel_name", "channel_id", "f_sales_channel"),
-                         "f_sales_channel")
+    channel_ids = smallest_id_per_key(_keys(store.channels, ch_new, "channel_name", "channel_id"),
+                                      "channel_name", "channel_id", "f_sales_channel")
+    or_new = join_lookup(or_new, channel_ids, "f_sales_channel")
     or_new = or_new.select("order_id", "shopify_order_name", "customer_id", "channel_id",
                            F.col("f_created_at").alias("order_date"),
                            F.col("f_financial_status").alias("financial_status"),
@@ -303,9 +311,12 @@ def plan_load(store: Store, export_lines: DataFrame, load_time: dt.datetime | No
     orders = store.orders.unionByName(conform(or_new, "orders"))
 
     it_new = numbered_rows(numbered, "order_items", "order_item_id")
-    it_new = it_new.join(smallest_id_per_key(orders, "shopify_order_name", "order_id", "order_name"),
-                         "order_name", "left")
-    it_new = join_lookup(it_new, smallest_id_per_key(products, "sku", "product_id", "line_sku"), "line_sku")
+    order_ids = smallest_id_per_key(_keys(store.orders, or_new, "shopify_order_name", "order_id"),
+                                    "shopify_order_name", "order_id", "order_name")
+    product_ids = smallest_id_per_key(_keys(store.products, pr_new, "sku", "product_id"),
+                                      "sku", "product_id", "line_sku")
+    it_new = it_new.join(order_ids, "order_name", "left")
+    it_new = join_lookup(it_new, product_ids, "line_sku")
     it_new = it_new.select("order_item_id", "order_id", "product_id", F.col("line_quantity").alias("quantity"),
                            F.col("line_price").alias("unit_price"), F.col("line_discount").alias("item_discount"))
     items = store.order_items.unionByName(conform(it_new, "order_items"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwright.functions.parsing import parse_export_time, parse_money, parse_quantity
 from cartwright.schemas import (
@@ -22,11 +23,12 @@ _PARSERS = {"money": parse_money, "int": parse_quantity, "timestamp": parse_expo
 def dedupe_lines(raw: DataFrame) -> DataFrame:
     """One row per ``(batch_id, line_no)``: repeated deliveries are exact copies.
 
-    Because copies are equal in every column, a distinct over all columns removes them;
-    it runs as a hash aggregation with partial aggregation before the shuffle, where
-    keeping one row per key would need a sort of all columns.
+    Because copies are equal in every column, a distinct over all columns removes them.
+    Rows are hash-partitioned on ``(batch_id, line_no)`` first: that one shuffle already
+    brings copies together, so the distinct runs inside each partition as a hash
+    aggregation (no sort, and no partial aggregation in the scan, where copies are rare).
     """
-    return raw.distinct()
+    return raw.repartition("batch_id", "line_no").distinct()
 
 
 def _bad_type(c: str):
@@ -111,12 +113,24 @@ def batch_violations(export_lines: DataFrame) -> DataFrame:
             .select("batch_id", "line_no", "v.column_name", "v.rule"))
 
 
+def staged_with_violation_counts(export_lines: DataFrame) -> DataFrame:
+    """Typed rows plus ``violations``, the number of rules each line breaks."""
+    conv = _with_conversions(dedupe_lines(export_lines))
+    return conv.select("batch_id", "line_no", *_typed_columns(), F.size(_violation_array()).alias("violations"))
+
+
 def batch_summary(staged: DataFrame) -> DataFrame:
-    """Per batch: distinct lines, distinct order names, violations and the verdict."""
+    """Per batch: distinct lines, distinct order names, violations and the verdict.
+
+    ``staged`` carries ``violations`` per line, either the array of broken rules or
+    their number.
+    """
+    per_line = F.size("violations") if isinstance(staged.schema["violations"].dataType, T.ArrayType) \
+        else F.col("violations")
     return (staged.groupBy("batch_id")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count_distinct("order_name").alias("orders"),
-                 F.sum(F.size("violations")).cast("long").alias("violations"))
+                 F.sum(per_line).cast("long").alias("violations"))
             .withColumn("accepted", F.col("violations") == 0))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,10 +59,18 @@ def empty_store(spark: SparkSession) -> Store:
 
 
 def write_store(store: Store, folder: str, mode: str = "errorifexists") -> None:
-    """Write the six tables as ``<folder>/<table>`` Parquet directories."""
-    for name, df in store.items():
+    """Write the six tables as ``<folder>/<table>`` Parquet directories.
+
+    The six writes are independent jobs; they are submitted from six threads so the
+    cluster runs them side by side instead of one after another.
+    """
+    def write(item):
+        name, df = item
         df.write.mode(mode).parquet(f"{folder.rstrip('/')}/{name}")
 
+    with ThreadPoolExecutor(max_workers=len(STORE_TABLES)) as pool:
+        list(pool.map(write, store.items()))
+
 
 def read_written_store(spark: SparkSession, folder: str) -> Store:
     """Read six tables written by :func:`write_store`."""
