@@ -3,8 +3,9 @@
 The exact deciles need every customer's position in one total order. Here positions
 are estimated within a known error instead:
 
-1. 199 approximate quantiles of spend (relative rank error 1/``accuracy``) cut the
-   spend axis into cells: values strictly between two cuts, or equal to a cut.
+1. 199 approximate quantiles of spend (relative rank error 1/``accuracy``), fetched as
+   one fixed-size list, cut the spend axis into cells: values strictly between two
+   cuts, or equal to a cut.
 2. A cell equal to a cut can be huge (many customers with the same spend); it is cut
    again by approximate quantiles of ``customer_id``, the tie-breaker.
 3. Rows per (cell, sub-cell) are counted exactly; the counts give each sub-cell's
@@ -31,15 +32,15 @@ def approx_spend_deciles(spend: DataFrame, accuracy: int = 20000) -> DataFrame:
     rows = spend.select(F.col("customer_id").cast("long").alias("customer_id"),
                         F.col("total_spent").cast("decimal(20,2)").alias("total_spent"))
     probs = F.array(*[F.lit(p) for p in QUANTILES])
-    cuts = rows.agg(F.percentile_approx("total_spent", probs, accuracy).alias("cuts"))
-    # Distinct cut values, largest first; one row, broadcast to every task.
-    cuts = cuts.select(F.reverse(F.array_sort(F.array_distinct("cuts"))).alias("cuts"))
+    # At most 199 cut values, whatever the row count: fetched once and used as a literal.
+    found = rows.agg(F.percentile_approx("total_spent", probs, accuracy).alias("cuts")).first().cuts or []
+    cut_values = sorted(set(found), reverse=True)
+    cuts = F.array(*[F.lit(v).cast("decimal(20,2)") for v in cut_values]) if cut_values \
+        else F.array().cast("array<decimal(20,2)>")
     x = F.col("total_spent")
-    above = F.size(F.filter("cuts", lambda c: c > x))
-    equal = F.array_contains("cuts", x)
-    celled = (rows.crossJoin(F.broadcast(cuts))
-              .withColumn("cell", above * 2 + F.when(equal, 1).otherwise(0))
-              .drop("cuts"))
+    above = F.size(F.filter(cuts, lambda c: c > x))
+    equal = F.array_contains(cuts, x)
+    celled = rows.withColumn("cell", above * 2 + F.when(equal, 1).otherwise(0))
     # Ties on a cut value are split by customer id quantiles, per tied value.
     tie_cuts = (celled.where(F.col("cell") % 2 == 1).groupBy("cell")
                 .agg(F.array_sort(F.array_distinct(

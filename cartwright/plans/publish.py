@@ -76,15 +76,19 @@ def _reorder(name: str, df: DataFrame) -> DataFrame:
     return df
 
 
-def layout_orders_by_month(orders: DataFrame, out_dir: str) -> DataFrame:
+def layout_orders_by_month(orders: DataFrame, out_dir: str, partitions: int | None = None) -> DataFrame:
     """Rewrite orders partitioned by UTC order month, sorted by customer and date in each file.
 
-    Date-range queries prune whole month folders and key lookups skip row groups by
-    their min/max statistics. The rows are unchanged; ``order_month`` is added.
+    Date-range queries prune whole month folders and key lookups skip files and row
+    groups by their min/max statistics. Rows are range partitioned on (month, customer,
+    date), so a busy month is spread over several files, each holding a contiguous
+    customer range, and a customer with very many orders is split by date. The rows
+    are unchanged; ``order_month`` is added.
     """
     laid = orders.withColumn("order_month", utc_month(F.col("order_date")))
-    (laid.repartition("order_month")
-     .sortWithinPartitions("customer_id", "order_date")
+    n = partitions or int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    (laid.repartitionByRange(n, "order_month", "customer_id", "order_date")
+     .sortWithinPartitions("order_month", "customer_id", "order_date")
      .write.mode("errorifexists").partitionBy("order_month").parquet(out_dir))
     return laid
 
