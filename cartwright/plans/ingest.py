@@ -54,9 +54,15 @@ class LoadResult:
     load_time: dt.datetime
 
 
-def _max_id(df: DataFrame, id_col: str) -> int:
-    value = df.agg(F.max(id_col)).first()[0]
-    return int(value) if value is not None else 0
+def _max_ids(store: Store, tables: list[str]) -> dict[str, int]:
+    """The largest stored id of each table (0 when empty), in one job."""
+    parts = [store.table(t).agg(F.max(ID_COLUMN[t]).cast("long").alias("m")).select(F.lit(t).alias("t"), "m")
+             for t in tables]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    found = {r.t: r.m for r in union.collect()}
+    return {t: int(found.get(t) or 0) for t in tables}
 
 
 def _micros(ts: str):
@@ -278,7 +284,7 @@ def plan_load(store: Store, export_lines: DataFrame, load_time: dt.datetime | No
         "orders": (orders_new, ["shopify_order_name"], None),
         "order_items": (new_line_rows(acc, added), [], "line_no"),
     }
-    start = {t: _max_id(store.table(t), ID_COLUMN[t]) for t in _TAGS}
+    start = _max_ids(store, _TAGS)
     numbered = assign_ids(new_rows, start)
 
     ch_new = numbered_rows(numbered, "channels", "channel_id").withColumn("created_at", stamp)

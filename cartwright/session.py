@@ -8,12 +8,13 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "cartwright",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
     AQE stays on so that shuffle partitions coalesce on small data and skewed join
     partitions (the marketplace relay customer holds about a tenth of all orders) are
-    split at run time. The UI is off: jobs run unattended.
+    split at run time. The UI is off: jobs run unattended. ``driver_memory`` matters in
+    local mode, where the driver JVM also runs every task.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -25,6 +26,8 @@ def build_session(master: str | None = None, app_name: str = "cartwright",
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC"))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
