@@ -25,7 +25,9 @@ def build_session(master: str | None = None, app_name: str = "cartwright",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.sql.session.timeZone", "UTC"))
+               .config("spark.sql.session.timeZone", "UTC")
+               # Spark removes the checkpoint files it wrote once their data is released.
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true"))
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
