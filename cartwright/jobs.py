@@ -92,27 +92,27 @@ def approx_clv_deciles_report(spark: SparkSession, folder: str) -> DataFrame:
 # --- reports after loading the export batches --------------------------------------
 
 def channel_performance_after_load(spark: SparkSession, folder: str) -> DataFrame:
-    s = _loaded(spark, folder).store
+    s = _loaded(spark, folder, tables=["channels", "orders"]).store
     return R.channel_performance(s.channels, s.orders)
 
 
 def customer_lifetime_value_after_load(spark: SparkSession, folder: str) -> DataFrame:
-    s = _loaded(spark, folder).store
+    s = _loaded(spark, folder, tables=["customers", "orders"]).store
     return R.customer_lifetime_value(s.customers, s.orders)
 
 
 def product_sales_after_load(spark: SparkSession, folder: str) -> DataFrame:
-    s = _loaded(spark, folder).store
+    s = _loaded(spark, folder, tables=["products", "order_items", "orders"]).store
     return R.product_sales_performance(s.products, s.order_items, s.orders)
 
 
 def monthly_revenue_after_load(spark: SparkSession, folder: str) -> DataFrame:
-    return R.monthly_revenue_growth(_loaded(spark, folder).store.orders)
+    return R.monthly_revenue_growth(_loaded(spark, folder, tables=["orders"]).store.orders)
 
 
 def months_restated_by_load(spark: SparkSession, folder: str) -> DataFrame:
     before = R.monthly_revenue_growth(_store(spark, folder).orders)
-    after = R.monthly_revenue_growth(_loaded(spark, folder).store.orders)
+    after = R.monthly_revenue_growth(_loaded(spark, folder, tables=["orders"]).store.orders)
     return A.restated_months(before, after)
 
 
@@ -133,15 +133,15 @@ def export_batch_acceptance(spark: SparkSession, folder: str) -> DataFrame:
 # --- the load, step by step --------------------------------------------------------
 
 def channels_after_load(spark: SparkSession, folder: str) -> DataFrame:
-    return _loaded(spark, folder).store.channels
+    return _loaded(spark, folder, tables=["channels"]).store.channels
 
 
 def customers_after_load(spark: SparkSession, folder: str) -> DataFrame:
-    return _loaded(spark, folder).store.customers.drop("created_at")
+    return _loaded(spark, folder, tables=["customers"]).store.customers.drop("created_at")
 
 
 def addresses_after_load(spark: SparkSession, folder: str) -> DataFrame:
-    s = _loaded(spark, folder).store
+    s = _loaded(spark, folder, tables=["addresses"]).store
     emails = s.customers.where(F.col("customer_id").isNotNull()).groupBy("customer_id") \
         .agg(F.min("email").alias("email"))
     return s.addresses.join(emails, "customer_id", "left").select(
@@ -149,11 +149,11 @@ def addresses_after_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def products_after_load(spark: SparkSession, folder: str) -> DataFrame:
-    return _loaded(spark, folder).store.products.drop("created_at")
+    return _loaded(spark, folder, tables=["products"]).store.products.drop("created_at")
 
 
 def orders_after_load(spark: SparkSession, folder: str) -> DataFrame:
-    return orders_with_names(_loaded(spark, folder).store)
+    return orders_with_names(_loaded(spark, folder, tables=["orders"]).store)
 
 
 def orders_with_names(store) -> DataFrame:
@@ -169,11 +169,11 @@ def orders_with_names(store) -> DataFrame:
 
 
 def order_lines_after_load(spark: SparkSession, folder: str) -> DataFrame:
-    return P.order_lines_by_name(_loaded(spark, folder).store)
+    return P.order_lines_by_name(_loaded(spark, folder, tables=["order_items"]).store)
 
 
 def new_customer_ids_of_load(spark: SparkSession, folder: str) -> DataFrame:
-    return _loaded(spark, folder).new_customers
+    return _loaded(spark, folder, tables=["customers"]).new_customers
 
 
 def ingest_export_batches_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -244,9 +244,23 @@ def _keys(stored: DataFrame, new: DataFrame, key: str, id_col: str) -> DataFrame
     return stored.select(key, id_col).unionByName(new.select(key, id_col))
 
 
+# Tables whose new rows refer to rows of other tables.
+_NEEDS = {"order_items": {"orders", "products"}, "orders": {"customers", "channels"},
+          "addresses": {"customers"}}
+
+
+def _with_dependencies(tables) -> set[str]:
+    wanted = set(tables)
+    while True:
+        more = set().union(*[_NEEDS.get(t, set()) for t in wanted]) - wanted
+        if not more:
+            return wanted
+        wanted |= more
+
+
 def plan_load(store: Store, export_lines: DataFrame, load_time: dt.datetime | None = None,
               replay_safe: bool = False, skip_batches: DataFrame | None = None,
-              reject_batches: DataFrame | None = None) -> LoadResult:
+              reject_batches: DataFrame | None = None, tables=None) -> LoadResult:
     """Apply every accepted export batch to ``store``; see the module notes for the rules.
 
     ``replay_safe`` makes reloading safe: a batch adds lines only for orders it adds,
@@ -254,7 +268,11 @@ def plan_load(store: Store, export_lines: DataFrame, load_time: dt.datetime | No
     ignored (already loaded). ``reject_batches`` names batches to refuse whatever their
     lines (files that could not be read cleanly). Lines are converted and validated
     before anything is derived from them, and rejected batches contribute nothing.
+
+    ``tables`` limits the work to the tables a caller needs (and the tables their new
+    rows refer to); the others are None in the result and count 0 in the batch report.
     """
+    wanted = _with_dependencies(tables or _TAGS)
     spark = export_lines.sparkSession
     load_time = load_time or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     stamp = F.lit(load_time).cast("timestamp")
@@ -284,7 +302,10 @@ def plan_load(store: Store, export_lines: DataFrame, load_time: dt.datetime | No
         "orders": (orders_new, ["shopify_order_name"], None),
         "order_items": (new_line_rows(acc, added), [], "line_no"),
     }
-    start = _max_ids(store, _TAGS)
+    new_rows = {t: (rows if t in wanted else rows.where(F.lit(False)), keys, number)
+                for t, (rows, keys, number) in new_rows.items()}
+    start = _max_ids(store, [t for t in _TAGS if t in wanted])
+    start.update({t: 0 for t in _TAGS if t not in wanted})
     numbered = assign_ids(new_rows, start)
 
     ch_new = numbered_rows(numbered, "channels", "channel_id").withColumn("created_at", stamp)
@@ -346,8 +367,9 @@ def plan_load(store: Store, export_lines: DataFrame, load_time: dt.datetime | No
         when_ok(F.col("customers_added")).alias("customers_added"),
         when_ok(F.col("products_added")).alias("products_added"),
         when_ok(F.col("channels_added")).alias("channels_added"))
-    result_store = Store(channels=channels, customers=customers, addresses=addresses,
-                         products=products, orders=orders, order_items=items)
+    built = dict(channels=channels, customers=customers, addresses=addresses,
+                 products=products, orders=orders, order_items=items)
+    result_store = Store(**{t: (df if t in wanted else None) for t, df in built.items()})
     return LoadResult(store=result_store, batches=report, staged=acc,
                       new_customers=cu_new.select("email", "customer_id", "batch_id"),
                       load_time=load_time)

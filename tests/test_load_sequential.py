@@ -94,3 +94,15 @@ def test_set_based_load_equals_batch_by_batch(spark, folder_name):
         expected = [tuple(norm(v) for v in r) for r in con.execute(f"SELECT * FROM {table}").fetchall()]
         actual = [tuple(norm(v) for v in r) for r in df.collect()]
         assert_same_rows(actual, expected)
+
+
+def test_partial_load_builds_the_same_tables(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    store, lines = read_store(spark, folder), read_export_lines(spark, folder)
+    full = plan_load(store, lines, LOAD_TIME).store
+    part = plan_load(store, lines, LOAD_TIME, tables=["orders"]).store
+    assert part.addresses is None and part.order_items is None and part.products is None
+    for name in ["orders", "customers", "channels"]:
+        a = sorted(map(tuple, part.table(name).collect()), key=repr)
+        b = sorted(map(tuple, full.table(name).collect()), key=repr)
+        assert a == b, name
