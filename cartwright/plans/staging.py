@@ -39,27 +39,38 @@ def _too_long(c: str):
     return F.length(F.rtrim(F.col(c))) > TEXT_LIMITS[c]
 
 
-def _violation_array():
-    """Per line, the (column, rule) pairs it breaks, in file order within each rule."""
+def _violation_checks() -> list[tuple[str, str, object]]:
+    """Every (column, rule, condition) a line can break, in file order within each rule."""
     checks = []
     for c, _, kind, _ in EXPORT_COLUMNS:
         if kind == "text":
-            checks.append(F.when(_too_long(c), F.struct(F.lit(c).alias("column_name"),
-                                                        F.lit("length").alias("rule"))))
+            checks.append((c, "length", _too_long(c)))
         else:
-            checks.append(F.when(_bad_type(c), F.struct(F.lit(c).alias("column_name"),
-                                                        F.lit("type").alias("rule"))))
+            checks.append((c, "type", _bad_type(c)))
     for c in REQUIRED_EXPORT:
         value = F.col(f"_t_{c}") if c in CONVERTED else F.col(c)
         failed_type = _bad_type(c) if c in CONVERTED else F.lit(False)
-        checks.append(F.when(value.isNull() & ~failed_type,
-                             F.struct(F.lit(c).alias("column_name"), F.lit("not_null").alias("rule"))))
+        checks.append((c, "not_null", value.isNull() & ~failed_type))
     for c in NON_NEGATIVE_EXPORT:
-        checks.append(F.when(F.col(f"_t_{c}") < 0,
-                             F.struct(F.lit(c).alias("column_name"), F.lit("range").alias("rule"))))
-    checks.append(F.when(F.col("_t_line_quantity") <= 0,
-                         F.struct(F.lit("line_quantity").alias("column_name"), F.lit("range").alias("rule"))))
-    return _drop_nulls(checks, "struct<column_name:string,rule:string>")
+        checks.append((c, "range", F.col(f"_t_{c}") < 0))
+    checks.append(("line_quantity", "range", F.col("_t_line_quantity") <= 0))
+    return checks
+
+
+def _violation_array():
+    """Per line, the (column, rule) pairs it breaks."""
+    items = [F.when(cond, F.struct(F.lit(c).alias("column_name"), F.lit(rule).alias("rule")))
+             for c, rule, cond in _violation_checks()]
+    return _drop_nulls(items, "struct<column_name:string,rule:string>")
+
+
+def _violation_count():
+    """Per line, the number of rules it breaks: a sum of 0/1 flags, no array built."""
+    flags = [F.coalesce(cond, F.lit(False)).cast("int") for _, _, cond in _violation_checks()]
+    total = flags[0]
+    for f in flags[1:]:
+        total = total + f
+    return total
 
 
 def _drop_nulls(items, element_type: str):
@@ -116,7 +127,7 @@ def batch_violations(export_lines: DataFrame) -> DataFrame:
 def staged_with_violation_counts(export_lines: DataFrame) -> DataFrame:
     """Typed rows plus ``violations``, the number of rules each line breaks."""
     conv = _with_conversions(dedupe_lines(export_lines))
-    return conv.select("batch_id", "line_no", *_typed_columns(), F.size(_violation_array()).alias("violations"))
+    return conv.select("batch_id", "line_no", *_typed_columns(), _violation_count().alias("violations"))
 
 
 def batch_summary(staged: DataFrame) -> DataFrame:
@@ -136,7 +147,7 @@ def batch_summary(staged: DataFrame) -> DataFrame:
 
 def batch_acceptance(export_lines: DataFrame) -> DataFrame:
     """Decide per batch whether it loads: a batch with any violation is rejected whole."""
-    return batch_summary(staged_with_violations(export_lines))
+    return batch_summary(staged_with_violation_counts(export_lines))
 
 
 def accepted_staging(staged: DataFrame, summary: DataFrame | None = None) -> DataFrame:
