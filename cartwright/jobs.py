@@ -51,40 +51,48 @@ def _loaded(spark, folder, **kwargs):
 # --- reports -----------------------------------------------------------------------
 
 def channel_performance_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Paid orders, revenue, average order value and discounts per sales channel."""
     s = _store(spark, folder)
     return R.channel_performance(s.channels, s.orders)
 
 
 def customer_lifetime_value_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Paid spend, order count, first and latest order and spend decile per customer."""
     s = _store(spark, folder)
     return R.customer_lifetime_value(s.customers, s.orders)
 
 
 def product_sales_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Units, gross revenue, line discounts and net revenue per product from paid orders' lines."""
     s = _store(spark, folder)
     return R.product_sales_performance(s.products, s.order_items, s.orders)
 
 
 def monthly_revenue_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Paid revenue per UTC month with growth against the previous month that had paid orders."""
     return R.monthly_revenue_growth(_store(spark, folder).orders)
 
 
 def channel_monthly_revenue_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Paid revenue per channel and month, with growth against that channel's previous paid month."""
     s = _store(spark, folder)
     return R.channel_monthly_revenue(s.channels, s.orders)
 
 
 def clv_decile_summary_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and spend range of each customer spend decile."""
     s = _store(spark, folder)
     return R.clv_decile_summary(R.customer_lifetime_value(s.customers, s.orders))
 
 
 def revenue_reconciliation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the channel, customer and month reports cover the same paid revenue, and what each leaves out."""
     s = _store(spark, folder)
     return R.revenue_reconciliation(s.channels, s.customers, s.orders)
 
 
 def approx_clv_deciles_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer spend deciles with a bounded rank error, computed without a global sort."""
     s = _store(spark, folder)
     return approx_spend_deciles(R.customer_spend(s.customers, s.orders))
 
@@ -92,25 +100,30 @@ def approx_clv_deciles_report(spark: SparkSession, folder: str) -> DataFrame:
 # --- reports after loading the export batches --------------------------------------
 
 def channel_performance_after_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Channel performance on the store after loading every accepted export batch."""
     s = _loaded(spark, folder, tables=["channels", "orders"]).store
     return R.channel_performance(s.channels, s.orders)
 
 
 def customer_lifetime_value_after_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer lifetime value on the store after loading every accepted export batch."""
     s = _loaded(spark, folder, tables=["customers", "orders"]).store
     return R.customer_lifetime_value(s.customers, s.orders)
 
 
 def product_sales_after_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Product sales on the store after loading; re-exported orders count their lines again."""
     s = _loaded(spark, folder, tables=["products", "order_items", "orders"]).store
     return R.product_sales_performance(s.products, s.order_items, s.orders)
 
 
 def monthly_revenue_after_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue growth on the store after loading, late orders included in their own months."""
     return R.monthly_revenue_growth(_loaded(spark, folder, tables=["orders"]).store.orders)
 
 
 def months_restated_by_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Months whose paid order count or revenue the load changes."""
     before = R.monthly_revenue_growth(_store(spark, folder).orders)
     after = R.monthly_revenue_growth(_loaded(spark, folder, tables=["orders"]).store.orders)
     return A.restated_months(before, after)
@@ -119,28 +132,34 @@ def months_restated_by_load(spark: SparkSession, folder: str) -> DataFrame:
 # --- staging and acceptance --------------------------------------------------------
 
 def typed_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Export lines converted to typed staging rows, with the columns that cannot be stored."""
     return typed_staging(_lines(spark, folder))
 
 
 def export_batch_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rule an export line breaks that makes its batch fail to load."""
     return batch_violations(_lines(spark, folder))
 
 
 def export_batch_acceptance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export batch: lines, orders, violations and whether it loads."""
     return batch_acceptance(_lines(spark, folder))
 
 
 # --- the load, step by step --------------------------------------------------------
 
 def channels_after_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The channels table after loading: stored channels plus names first seen in accepted batches."""
     return _loaded(spark, folder, tables=["channels"]).store.channels
 
 
 def customers_after_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The customers table after loading: new emails inserted, names of known ones overwritten."""
     return _loaded(spark, folder, tables=["customers"]).store.customers.drop("created_at")
 
 
 def addresses_after_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The addresses table after loading, each address with its customer's email."""
     s = _loaded(spark, folder, tables=["addresses"]).store
     emails = s.customers.where(F.col("customer_id").isNotNull()).groupBy("customer_id") \
         .agg(F.min("email").alias("email"))
@@ -149,10 +168,12 @@ def addresses_after_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def products_after_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The products table after loading: new SKUs inserted, prices of known ones overwritten."""
     return _loaded(spark, folder, tables=["products"]).store.products.drop("created_at")
 
 
 def orders_after_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders table after loading, with customer email and channel name; stored names are skipped."""
     return orders_with_names(_loaded(spark, folder, tables=["orders"]).store)
 
 
@@ -169,10 +190,12 @@ def orders_with_names(store) -> DataFrame:
 
 
 def order_lines_after_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The order lines after loading, each with its order's name and product's SKU."""
     return P.order_lines_by_name(_loaded(spark, folder, tables=["order_items"]).store)
 
 
 def new_customer_ids_of_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids given to customers first seen in the accepted batches, after the stored ones."""
     return _loaded(spark, folder, tables=["customers"]).new_customers
 
 
@@ -210,16 +233,19 @@ def restart_safe_order_lines(spark: SparkSession, folder: str, state_dir: str |
 
 
 def rebuild_store_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Create the six tables empty, load every accepted batch into them; row count per table."""
     out_dir = out_dir or fresh_dir(spark, "rebuild")
     return P.table_counts(P.rebuild_store(spark, _lines(spark, folder), out_dir))
 
 
 def publish_reports_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the four reports as tables and register them under their view names; row counts."""
     out_dir = out_dir or fresh_dir(spark, "reports")
     return P.publish_reports(spark, _store(spark, folder), out_dir)
 
 
 def export_flat_csv_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the store back out as the flat 26-column CSV export; returns its text rows."""
     out_dir = out_dir or fresh_dir(spark, "flat_export")
     flat = P.flat_export(_store(spark, folder))
     write_export_csv(flat, out_dir)
@@ -227,6 +253,7 @@ def export_flat_csv_job(spark: SparkSession, folder: str, out_dir: str | None =
 
 
 def layout_orders_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Rewrite orders partitioned by UTC month, sorted by customer and date; returns the rows as written."""
     out_dir = out_dir or fresh_dir(spark, "orders_by_month")
     P.layout_orders_by_month(_store(spark, folder).orders, out_dir)
     return spark.read.parquet(out_dir).select(
@@ -236,28 +263,34 @@ def layout_orders_job(spark: SparkSession, folder: str, out_dir: str | None = No
 
 
 def scan_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw CSV export files split into records of 26 text fields, flagging wrong widths."""
     return scan_export_bodies(read_parquet_table(spark, folder, "export_files"))
 
 
 # --- integrity ---------------------------------------------------------------------
 
 def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL cells among the store's required columns."""
     return I.check_not_null(_store(spark, folder), prefix="shop_")
 
 
 def unique_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Values held more than once in the store's primary and unique key columns."""
     return I.check_unique(_store(spark, folder), prefix="shop_")
 
 
 def range_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Negative money values and non-positive quantities in the store."""
     return I.check_ranges(_store(spark, folder), prefix="shop_")
 
 
 def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Store rows whose reference points to a missing parent row."""
     return I.check_foreign_keys(_store(spark, folder), prefix="shop_")
 
 
 def delete_blockers(spark: SparkSession, folder: str) -> DataFrame:
+    """For every customer, channel and product, whether deleting it must be refused."""
     return I.blocked_deletes(_store(spark, folder))
 
 
@@ -285,52 +318,64 @@ def delete_customers_without_orders(spark: SparkSession, folder: str, out_dir: s
 # --- audits ------------------------------------------------------------------------
 
 def fulfillment_audit_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per payment and fulfilment status pair, flagging pairs that break 'fulfilled exactly when paid'."""
     return A.fulfillment_audit(_store(spark, folder).orders)
 
 
 def order_total_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's subtotal against its lines and its total against its own header amounts."""
     s = _store(spark, folder)
     return A.order_total_reconciliation(s.orders, s.order_items)
 
 
 def stale_statuses(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored orders whose latest export shows another payment status, which the load keeps."""
     return A.stale_order_statuses(_accepted(spark, folder), _store(spark, folder).orders)
 
 
 def price_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """SKUs sold at several prices in accepted batches, beside the stored price."""
     return A.sku_price_conflicts(_accepted(spark, folder), _store(spark, folder).products)
 
 
 def order_name_clashes(spark: SparkSession, folder: str) -> DataFrame:
+    """Export order names used with more than one channel or email."""
     return A.order_name_collisions(_lines(spark, folder))
 
 
 def header_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose lines in one file disagree on fields that repeat on every line."""
     return A.header_disagreements(_lines(spark, folder))
 
 
 def email_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Emails kept as separate customers that differ only by case or surrounding spaces."""
     return A.email_case_collisions(_store(spark, folder).customers, _lines(spark, folder))
 
 
 def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Export files delivered more than once."""
     return A.redelivered_batches(_lines(spark, folder))
 
 
 def reloaded_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored orders exported again: stored lines and the lines a load appends again."""
     s = _store(spark, folder)
     return A.reexport_line_duplicates(_accepted(spark, folder), s.orders, s.order_items)
 
 
 def title_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Exported titles or variants of stored SKUs that the load never updates."""
     return A.product_title_drift(_accepted(spark, folder), _store(spark, folder).products)
 
 
 def name_overwrites(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored customers whose names the load overwrites, NULL included."""
     return A.customer_name_overwrites(_accepted(spark, folder), _store(spark, folder).customers)
 
 
 def price_overwrites(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored products whose price the load replaces, with old and new price."""
     return A.product_price_overwrites(_accepted(spark, folder), _store(spark, folder).products)
 
 
