@@ -32,17 +32,13 @@ from pyspark.sql import functions as F
 from cartwright.operators.lookup import join_lookup, smallest_id_per_key
 from cartwright.operators.sequence import with_global_position
 from cartwright.plans.staging import accepted_staging, batch_summary, staged_with_violation_counts
-from cartwright.schemas import ID_COLUMN, STORE_SCHEMAS
+from cartwright.schemas import ID_COLUMN
 from cartwright.session import fresh_dir
 from cartwright.sources.tables import Store, conform
 
 ADDRESS_FIELDS = ["address1", "address2", "city", "province_code", "country_code", "zip"]
 STORE_ADDRESS_FIELDS = ["address1", "address2", "city", "province_code", "country_code", "zip_code"]
 
-BATCH_REPORT_COLUMNS = ["batch_id", "accepted", "lines_loaded", "orders_added", "orders_skipped",
-                        "customers_added", "products_added", "channels_added"]
-
-
 @dataclass
 class LoadResult:
     """Everything one load produces; all DataFrames are lazy unless noted."""
@@ -373,11 +369,3 @@ def plan_load(store: Store, export_lines: DataFrame, load_time: dt.datetime | No
     return LoadResult(store=result_store, batches=report, staged=acc,
                       new_customers=cu_new.select("email", "customer_id", "batch_id"),
                       load_time=load_time)
-
-
-def store_schema_check(store: Store) -> None:
-    """Raise when a table does not have its declared columns."""
-    for name, df in store.items():
-        expected = [f.name for f in STORE_SCHEMAS[name].fields]
-        if df.columns != expected:
-            raise ValueError(f"table {name} has columns {df.columns}, expected {expected}")

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.money import utc_month, utc_text
 from cartwright.operators.lookup import join_lookup
+from cartwright.operators.sequence import number_rows
 from cartwright.plans import reports as R
 from cartwright.plans.ingest import LoadResult, plan_load
-from cartwright.operators.sequence import number_rows
 from cartwright.schemas import REPORT_VIEWS
 from cartwright.sources.tables import Store, empty_store, read_written_store, write_store
 
@@ -111,7 +111,9 @@ def flat_export(store: Store) -> DataFrame:
     lines = lines.join(store.customers.select("customer_id", "email", "first_name", "last_name", "phone"),
                        "customer_id")
     lines = lines.join(first_address, "customer_id")
-    lines = join_lookup(lines, store.channels.select("channel_id", "channel_name"), "channel_id", "inner")
+    # Channels are few but not bounded by contract: count them before broadcasting.
+    lines = join_lookup(lines, store.channels.select("channel_id", "channel_name"), "channel_id", "inner",
+                        measure=True)
 
     def money(c):
         return F.col(c).cast("decimal(10,2)").cast("string")

@@ -46,12 +46,19 @@ def streamed_batch_acceptance(spark: SparkSession, folder: str, state_dir: str |
     return verdicts
 
 
-def streamed_ingest_orders(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
-    """Load streamed export lines batch by batch; returns the orders table afterwards."""
+def streamed_ingest_orders(spark: SparkSession, folder: str, state_dir: str | None = None,
+                           batches_per_commit: int | None = None) -> DataFrame:
+    """Load streamed export lines batch by batch; returns the orders table afterwards.
+
+    Complete batches are loaded in ascending id order through the commit log of the
+    restartable load, which writes the six tables after every ``batches_per_commit``
+    batches (by default once for all batches a run completed).
+    """
     state_dir = state_dir or fresh_dir(spark, "stream_ingest")
     lines = SI.export_lines_stream(spark, folder, "export_lines.parquet")
     SI.run_landing_stream(lines, state_dir).awaitTermination()
     landed = SI.read_landing(spark, f"{state_dir}/landing")
     store = restart_safe_ingest(spark, read_store(spark, folder), landed, f"{state_dir}/store",
-                                load_time=REPORT_LOAD_TIME, replay_safe=False)
+                                load_time=REPORT_LOAD_TIME, replay_safe=False,
+                                batches_per_commit=batches_per_commit)
     return orders_with_names(store)
