@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cartwright.functions.money import utc_month, utc_text
 from cartwright.operators.lookup import join_lookup
 from cartwright.operators.sequence import number_rows
+from cartwright.operators.skew import salted_join
 from cartwright.plans import reports as R
 from cartwright.plans.ingest import LoadResult, plan_load
 from cartwright.schemas import REPORT_VIEWS
@@ -108,8 +109,9 @@ def flat_export(store: Store) -> DataFrame:
                                                "country_code", "zip_code"]]))
     lines = store.order_items.withColumnRenamed("unit_price", "line_unit_price").join(store.orders, "order_id")
     lines = lines.join(store.products.select("product_id", "sku", "title", "variant_title"), "product_id")
-    lines = lines.join(store.customers.select("customer_id", "email", "first_name", "last_name", "phone"),
-                       "customer_id")
+    # A few customers (a marketplace relay) hold a large share of all orders: split them.
+    lines = salted_join(lines, store.customers.select("customer_id", "email", "first_name", "last_name", "phone"),
+                        "customer_id", spread_by=[F.col("order_item_id")])
     lines = lines.join(first_address, "customer_id")
     # Channels are few but not bounded by contract: count them before broadcasting.
     lines = join_lookup(lines, store.channels.select("channel_id", "channel_name"), "channel_id", "inner",
