@@ -282,7 +282,6 @@ def plan_load(store: Store, export_lines: DataFrame, load_time: dt.datetime | No
         summary = (summary.join(forced, "batch_id", "left")
                    .withColumn("accepted", F.col("accepted") & F.col("_forced").isNull())
                    .drop("_forced"))
-    summary = land(summary, spark, "batch_summary")
     acc = accepted_staging(staged, summary)
 
     customers_kept, customers_new = customer_changes(store.customers, acc)
