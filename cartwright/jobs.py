@@ -389,3 +389,9 @@ def deduplicated_addresses(spark: SparkSession, folder: str, out_dir: str | None
 def table_sizes_after_load(spark: SparkSession, folder: str) -> DataFrame:
     """Row count of each of the six tables after loading every accepted batch onto the store."""
     return P.table_counts(_loaded(spark, folder).store)
+
+
+def changed_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored customers whose latest exported address matches none of their stored addresses."""
+    s = _store(spark, folder)
+    return A.address_changes(_accepted(spark, folder), s.customers, s.addresses)

@@ -202,3 +202,29 @@ def restated_months(before: DataFrame, after: DataFrame) -> DataFrame:
     return (joined.where(differs)
             .select("month", "orders_before", "revenue_before", "orders_after", "revenue_after")
             .orderBy("month"))
+
+
+_SIX = ["address1", "address2", "city", "province_code", "country_code", "zip"]
+
+
+def address_changes(acc: DataFrame, customers: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Stored customers whose latest exported address matches none of their stored addresses.
+
+    The latest export of an email is its line in the greatest accepted batch, latest
+    ``created_at``, then smallest line number. Addresses compare on all six fields,
+    NULLs equal; case and spaces count. ``stored_addresses`` counts the customer's rows.
+    """
+    latest = F.max(F.struct(F.col("batch_id").alias("b"), F.unix_micros("created_at").alias("t"),
+                            (-F.col("line_no")).alias("n"), *[F.col(c).alias(c) for c in _SIX]))
+    per_email = (acc.groupBy("email").agg(latest.alias("_l"))
+                 .select("email", F.col("_l.b").alias("batch_id"), *[F.col(f"_l.{c}").alias(c) for c in _SIX])
+                 .withColumnRenamed("zip", "zip_code"))
+    stored = customers.select(F.col("customer_id").cast("long"), "email").join(per_email, "email")
+    six = [c if c != "zip" else "zip_code" for c in _SIX]
+    same = [stored["customer_id"] == addresses["customer_id"]] + [stored[c].eqNullSafe(addresses[c]) for c in six]
+    changed = stored.join(addresses, same, "left_anti")
+    counts = (addresses.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
+              .agg(F.count(F.lit(1)).alias("stored_addresses")))
+    return changed.join(counts, "customer_id", "left").select(
+        "email", "customer_id", *six, "batch_id",
+        F.coalesce(F.col("stored_addresses"), F.lit(0)).cast("long").alias("stored_addresses"))
