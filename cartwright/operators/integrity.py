@@ -23,7 +23,9 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def _failing_cells(df: DataFrame, table: str, checks: list[tuple[str, object]], label: str) -> DataFrame:
     """One row per (row, column) whose check fails: table_name (``label``), column_name, row_id."""
-    flags = F.filter(F.array(*[F.when(cond, F.lit(col)) for col, cond in checks]), lambda v: v.isNotNull())
+    # Column names are distinct, so removing the NULL entries keeps one name per failure.
+    flags = F.array_except(F.array(*[F.when(cond, F.lit(col)) for col, cond in checks]),
+                           F.array(F.lit(None).cast("string")))
     id_col = ID_COLUMN[table]
     return (df.select(F.col(id_col).cast("long").alias("row_id"), flags.alias("_cols"))
             .where(F.size("_cols") > 0)

@@ -58,7 +58,7 @@ def header_disagreements(export_lines: DataFrame) -> DataFrame:
     flags = [F.when((F.col(f"_min_{c}") != F.col(f"_max_{c}"))
                     | ((F.col(f"_n_{c}") > 0) & (F.col(f"_n_{c}") < F.col("_rows"))), F.lit(c))
              for c in HEADER_COLUMNS]
-    cols = F.filter(F.array(*flags), lambda v: v.isNotNull())
+    cols = F.array_except(F.array(*flags), F.array(F.lit(None).cast("string")))
     return (per_order.select("batch_id", "order_name", cols.alias("columns"))
             .where(F.size("columns") > 0))
 
