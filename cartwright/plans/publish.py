@@ -113,7 +113,7 @@ def flat_export(store: Store) -> DataFrame:
     lines = salted_join(lines, store.customers.select("customer_id", "email", "first_name", "last_name", "phone"),
                         "customer_id", spread_by=[F.col("order_item_id")])
     lines = lines.join(first_address, "customer_id")
-    # Channels are few but not bounded by contract: count them before broadcasting.
+    # Channels are few, but nothing caps their number: count them before broadcasting.
     lines = join_lookup(lines, store.channels.select("channel_id", "channel_name"), "channel_id", "inner",
                         measure=True)
 
