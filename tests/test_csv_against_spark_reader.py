@@ -54,3 +54,33 @@ def test_rebuilt_store_counts_follow_from_the_accepted_lines(spark):
     }
     assert set(t.name for t in spark.catalog.listTables()) >= {
         "channels", "orders", "view_channel_performance", "view_monthly_revenue_growth"}
+
+
+def test_csv_ingest_equals_loading_files_read_by_spark(spark):
+    import datetime as dt
+
+    from cartwright import jobs
+    from cartwright.plans.ingest import plan_load
+    from cartwright.sources.tables import read_store
+
+    folder = os.path.join(data_root(), "sf0.01")
+    got = {r.batch_id: tuple(r) for r in
+           jobs.ingest_csv_files_job(spark, folder, tempfile.mkdtemp(prefix="csv-ingest-")).collect()}
+    files = spark.read.parquet(f"{folder}/export_files.parquet")
+    landing = tempfile.mkdtemp(prefix="raw-files-")
+    names = []
+    for i, f in enumerate(files.collect()):
+        with open(os.path.join(landing, f"file{i}.csv"), "w", encoding="utf-8", newline="") as fh:
+            fh.write(f.body)
+        names.append((f"file{i}.csv", f.file_name))
+    read = read_export_csv(spark, landing).withColumn("_order", F.monotonically_increasing_id())
+    read = read.withColumn("base", F.regexp_extract("file_name", r"([^/]+)$", 1))
+    read = read.join(spark.createDataFrame(names, "base string, batch_id string"), "base")
+    read = read.withColumn("line_no", F.row_number().over(Window.partitionBy("base").orderBy("_order")) + 1)
+    read = read.cache()
+    lines = read.select("batch_id", F.col("line_no").cast("long"), *EXPORT_FIELDS)
+    bad = read.where(F.col("_corrupt_record").isNotNull()).select("batch_id", "_corrupt_record")
+    expected = plan_load(read_store(spark, folder), lines, dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc),
+                         reject_batches=bad.select("batch_id")).batches
+    want = {r.batch_id: tuple(r) for r in expected.collect()}
+    assert got == want
