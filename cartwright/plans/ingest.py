@@ -24,6 +24,7 @@ rows; references (customer, channel, order, product) are resolved after it.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,14 +107,34 @@ def new_channels(channels: DataFrame, acc: DataFrame) -> DataFrame:
     return _anti(names, channels, "channel_name", "channel_name")
 
 
-def customer_changes(customers: DataFrame, acc: DataFrame) -> tuple[DataFrame, DataFrame]:
+_ORDER_PAYLOAD = ["email", "sales_channel", "created_at", "financial_status", "fulfillment_status",
+                  "subtotal", "tax", "shipping", "discount", "total"]
+
+
+def per_email_rows(acc: DataFrame) -> DataFrame:
+    """Per email: first batch and its phone, last batch and its names."""
+    return first_and_last(acc, "email", ["phone"], ["first_name", "last_name"])
+
+
+def per_sku_rows(acc: DataFrame) -> DataFrame:
+    """Per SKU: first batch with its title and variant, last batch with its price."""
+    return first_and_last(acc.withColumnRenamed("line_sku", "sku"), "sku",
+                          ["line_title", "line_variant"], ["line_price"])
+
+
+def per_order_rows(acc: DataFrame) -> DataFrame:
+    """Per order name: the first batch naming it and that batch's chosen header."""
+    return first_and_last(acc.withColumnRenamed("order_name", "shopify_order_name"),
+                          "shopify_order_name", _ORDER_PAYLOAD, [])
+
+
+def customer_changes(customers: DataFrame, per_email: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Stored customers with names overwritten, and the new customers (without ids).
 
     A new customer takes email, names and phone from the first batch that names it;
     any later batch overwrites the names (NULL included), so the final names are the
     last batch's. Phone, id and ``shopify_customer_id`` of stored rows stay.
     """
-    per_email = first_and_last(acc, "email", ["phone"], ["first_name", "last_name"])
     upd = per_email.select("email", F.lit(True).alias("_seen"),
                            F.col("l_first_name").alias("_first"), F.col("l_last_name").alias("_last"))
     stored = customers.join(upd, "email", "left").select(
@@ -127,15 +148,13 @@ def customer_changes(customers: DataFrame, acc: DataFrame) -> tuple[DataFrame, D
     return stored, new
 
 
-def product_changes(products: DataFrame, acc: DataFrame) -> tuple[DataFrame, DataFrame]:
+def product_changes(products: DataFrame, per_sku: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Stored products with prices overwritten, and the new SKUs (without ids).
 
     A new product takes title, variant and price from the first batch naming the SKU;
     later batches overwrite only the price, so the final price is the last batch's. A
     SKU stored twice has the price replaced on every stored row.
     """
-    per_sku = first_and_last(acc.withColumnRenamed("line_sku", "sku"), "sku",
-                             ["line_title", "line_variant"], ["line_price"])
     upd = per_sku.select("sku", F.lit(True).alias("_seen"), F.col("l_line_price").alias("_price"))
     stored = products.join(upd, "sku", "left").select(
         "product_id", "sku", "title", "variant_title",
@@ -147,18 +166,12 @@ def product_changes(products: DataFrame, acc: DataFrame) -> tuple[DataFrame, Dat
     return stored, new
 
 
-_ORDER_PAYLOAD = ["email", "sales_channel", "created_at", "financial_status", "fulfillment_status",
-                  "subtotal", "tax", "shipping", "discount", "total"]
-
-
-def new_orders(orders: DataFrame, acc: DataFrame) -> DataFrame:
+def new_orders(orders: DataFrame, per_name: DataFrame) -> DataFrame:
     """One header per order name not stored yet, from the first batch naming it.
 
     Totals are copied from that batch's chosen line, never summed; a stored name is
     skipped even when its status or totals changed.
     """
-    per_name = first_and_last(acc.withColumnRenamed("order_name", "shopify_order_name"),
-                              "shopify_order_name", _ORDER_PAYLOAD, [])
     return _anti(per_name, orders, "shopify_order_name", "shopify_order_name")
 
 
@@ -284,9 +297,19 @@ def plan_load(store: Store, export_lines: DataFrame, load_time: dt.datetime | No
                    .drop("_forced"))
     acc = accepted_staging(staged, summary)
 
-    customers_kept, customers_new = customer_changes(store.customers, acc)
-    products_kept, products_new = product_changes(store.products, acc)
-    orders_new = new_orders(store.orders, acc)
+    # The per-key rows feed both the numbering and the table writes: land them once,
+    # the three side by side.
+    per_key = [(per_email_rows, "customers"), (per_sku_rows, "products"), (per_order_rows, "orders")]
+
+    def rows_for(item):
+        build, table = item
+        return land(build(acc), spark, f"per_key_{table}") if table in wanted else build(acc)
+
+    with ThreadPoolExecutor(max_workers=len(per_key)) as pool:
+        per_email, per_sku, per_name = pool.map(rows_for, per_key)
+    customers_kept, customers_new = customer_changes(store.customers, per_email)
+    products_kept, products_new = product_changes(store.products, per_sku)
+    orders_new = new_orders(store.orders, per_name)
     added = orders_new.select("shopify_order_name", "first_batch") if replay_safe else None
     new_rows = {
         "channels": (new_channels(store.channels, acc), ["channel_name"], None),
