@@ -36,7 +36,7 @@ class _WordHashes(dict):
     """64-bit hash of each word, kept while the worker sees the same vocabulary."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 300_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
@@ -190,5 +190,5 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                  .select("set_key", F.coalesce("component", "id").alias("component")), "class_components")
     return (signed.select("id", "n_shingles", "set_key").join(named, "set_key", "left")
             .select(F.col("id").alias(id_column), "n_shingles",
-                    F.coalesce("component", "id").alias("component_id"))
+                    F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))
             .withColumn("kept", F.col(id_column).eqNullSafe(F.col("component_id"))))

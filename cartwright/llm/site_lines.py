@@ -21,7 +21,7 @@ def drop_site_lines(pages: DataFrame, id_column: str = "page_id", url_column: st
     lines; a null text becomes an empty one. Repeated rows count as separate pages. Other
     columns are ignored.
     """
-    lines = F.filter(F.transform(F.split(F.coalesce(text_column, F.lit("")), "\n"), F.trim), lambda x: x != "")
+    lines = F.filter(F.transform(F.split(F.coalesce(text_column, F.lit("")), "\n"), lambda x: F.trim(x)), lambda x: x != "")
     rows = land(pages.select(
         F.monotonically_increasing_id().alias("_row"), F.col(id_column), F.col(url_column),
         F.lower(F.try_parse_url(F.col(url_column), F.lit("HOST"))).alias("_host"), lines.alias("_lines")), "page_lines")
