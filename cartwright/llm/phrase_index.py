@@ -28,9 +28,9 @@ _WORD_BYTES = bytes(b if b >= 128 or 97 <= b <= 122 or 48 <= b <= 57 else b + 32
                     for b in range(256))
 
 _SEGMENT = pa.schema([("segment", pa.int64()), ("ids", pa.list_(pa.int64())), ("doc_starts", pa.list_(pa.int64())),
-                      ("terms", pa.list_(pa.binary())), ("term_starts", pa.list_(pa.int32())),
+                      ("terms", pa.binary()), ("term_starts", pa.list_(pa.int32())),
                       ("places", pa.list_(pa.int32()))])
-SEGMENT_COLUMNS = ("segment long, ids array<long>, doc_starts array<long>, terms array<binary>, "
+SEGMENT_COLUMNS = ("segment long, ids array<long>, doc_starts array<long>, terms binary, "
                    "term_starts array<int>, places array<int>")
 
 
@@ -39,25 +39,33 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(_WORD_BYTES).split()
 
 
+class _Numbers(dict):
+    """Numbers the terms of a segment in the order in which they come."""
+
+    def __missing__(self, term: bytes) -> int:
+        self[term] = number = len(self)
+        return number
+
+
 def _segment(number: int, ids: list, starts: list[int], codes: list[np.ndarray], terms: dict[bytes, int]) -> pa.RecordBatch:
     joined = np.concatenate([*codes, np.empty(0, np.int32)])
     counts = np.bincount(joined, minlength=len(terms))
-    values = [[number], [ids], [starts], [list(terms)], [np.r_[0, np.cumsum(counts)].astype(np.int32)],
+    values = [[number], [ids], [starts], [b" ".join(terms)], [np.r_[0, np.cumsum(counts)].astype(np.int32)],
               [np.argsort(joined, kind="stable").astype(np.int32)]]
     return pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(values, _SEGMENT, strict=True)], schema=_SEGMENT)
 
 
 def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ids, starts, codes, terms, number = [], [0], [], {}, None
+    ids, starts, codes, terms, number = [], [0], [], _Numbers(), None
     for batch in batches:
         for row, doc, text in zip(*(batch.column(k) for k in range(3)), strict=True):
             number = row.as_py() if number is None else number
             words = words_of(text.as_py())
-            codes.append(np.fromiter((terms.setdefault(w, len(terms)) for w in words), np.int32, len(words)))
+            codes.append(np.fromiter(map(terms.__getitem__, words), np.int32, len(words)))
             ids.append(doc.as_py()), starts.append(starts[-1] + len(words))
             if starts[-1] >= SEGMENT_WORDS:
                 yield _segment(number, ids, starts, codes, terms)
-                ids, starts, codes, terms, number = [], [0], [], {}, None
+                ids, starts, codes, terms, number = [], [0], [], _Numbers(), None
     if ids:
         yield _segment(number, ids, starts, codes, terms)
 
@@ -66,7 +74,7 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     """Write the positional index of all whole texts; returns its segments.
 
     A segment has the ids of its documents, the place of each one's first word, its terms
-    and for each term a part of ``places``. Ids are long.
+    (separated by spaces) and for each term a part of ``places``. Ids are long.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("id"),
                        F.col(text_column).alias("text"))
@@ -138,7 +146,7 @@ def _search(window: int, slop: int):
                     items = row["items"]
                     known = _phrases(items.as_py(), window)
                 doc_starts, starts, places = (row[c].values.to_numpy() for c in ("doc_starts", "term_starts", "places"))
-                here = {term: n for n, term in enumerate(row["terms"].values.to_pylist()) if term in known[0]}
+                here = {term: n for n, term in enumerate(row["terms"].as_py().split()) if term in known[0]}
                 numbers = np.array([here.get(term, -1) for term in known[0]], np.int64)
                 matches: dict[int, list] = {}
                 for phrases, owners in known[1].values():

@@ -24,7 +24,7 @@ SAMPLE_ROWS = 20_000
 #: Number of trees; share of a node's vectors on either side of its median that go both ways.
 TREES, OVERLAP = 6, 0.1
 #: Vectors for which a leaf is meant, and that a task compares at once.
-LEAF_ROWS, TASK_ROWS = 1000, 4000
+LEAF_ROWS, TASK_ROWS = 600, 2500
 
 
 def grow_tree(vectors: np.ndarray, depth: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
