@@ -217,8 +217,9 @@ def ingest_csv_files_job(spark: SparkSession, folder: str, out_dir: str | None =
                                  reject_batches=files_with_bad_width(scanned))
     all_files = files.select(F.col("file_name").alias("batch_id"))
     zero = F.lit(0).cast("long")
+    # A file without records is in no batch report: it loads nothing, and nothing is wrong with it.
     report = all_files.join(result.batches, "batch_id", "left")
-    return report.select("batch_id", F.coalesce(F.col("accepted"), F.lit(False)).alias("accepted"),
+    return report.select("batch_id", F.coalesce(F.col("accepted"), F.lit(True)).alias("accepted"),
                          *[F.coalesce(F.col(c), zero).alias(c) for c in
                            ["lines_loaded", "orders_added", "orders_skipped", "customers_added",
                             "products_added", "channels_added"]])

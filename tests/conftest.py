@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import decimal
+import io
 import os
 import tempfile
 import time
@@ -14,6 +16,12 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 
+def split_records(body: str) -> list[list]:
+    """Records of a CSV text after its header, by Python's own reader; for small texts."""
+    rows = csv.reader(io.StringIO(body, newline=""), quoting=csv.QUOTE_NOTNULL)
+    return [row for row in rows if row][1:]
+
+
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:

@@ -17,8 +17,8 @@ from cartwright.plans import reports as R
 from cartwright.plans.ingest import plan_load
 from cartwright.plans.staging import batch_acceptance, typed_staging
 from cartwright.schemas import EXPORT_FIELDS, RAW_EXPORT_SCHEMA
-from cartwright.sources.csv_files import split_records
 from cartwright.sources.tables import empty_store
+from conftest import split_records
 
 LOAD_TIME = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 HEADER = ",".join(EXPORT_FIELDS)
