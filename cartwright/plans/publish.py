@@ -187,18 +187,24 @@ def _read_log(spark: SparkSession, log_path: str) -> DataFrame | None:
 
 def restart_safe_ingest(spark: SparkSession, store: Store, export_lines: DataFrame, state_dir: str,
                         batches_per_commit: int | None = None, stop_after: int | None = None,
-                        load_time: dt.datetime | None = None, replay_safe: bool = True) -> Store:
+                        load_time: dt.datetime | None = None, replay_safe: bool = True,
+                        expected_lines: DataFrame | None = None) -> Store:
     """Load batches so that redeliveries, re-exports and restarts never count lines twice.
 
     Batches are taken in ascending id order in commits of ``batches_per_commit`` (all
     remaining ones by default). Each commit loads replay-safely (loaded batches are
     skipped, a batch adds lines only for orders it adds, and an address only when not
     stored), writes the six tables to a new folder and then appends one row per loaded
-    batch to the commit log ``<state_dir>/log`` (seq, tables folder, batch_id). A restart
+    batch to the commit log ``<state_dir>/log`` (seq, tables folder, batch_id, lines). The
+    rows of a commit are one file, which appears whole or not at all. A restart
     reads the newest commit from the log and resumes with the first batch not in it; a
     commit whose log rows were never written is simply redone in a new folder.
     ``stop_after`` ends the run after that many commits. With ``replay_safe=False`` the
     batches follow the default load rules (the log still keeps each batch to one load).
+
+    With ``expected_lines`` (``batch_id``, ``lines``) only batches with that many lines are
+    loaded; the others wait. A loaded batch that has more lines than were loaded raises an
+    error: its other lines must not be lost silently, and loading it again would repeat some.
     """
     base = state_dir.rstrip("/")
     log_path = f"{base}/log"
@@ -206,11 +212,19 @@ def restart_safe_ingest(spark: SparkSession, store: Store, export_lines: DataFra
     if log is not None and log.take(1):
         last = log.orderBy(F.col("seq").desc()).select("seq", "tables").first()
         seq, current = last.seq + 1, read_written_store(spark, last.tables)
-        loaded = log.select("batch_id")
+        loaded = log.select("batch_id", "lines")
     else:
         seq, current = 0, store
-        loaded = spark.createDataFrame([], "batch_id string")
-    pending = export_lines.select("batch_id").distinct().join(loaded, "batch_id", "left_anti")
+        loaded = spark.createDataFrame([], "batch_id string, lines long")
+    arrived = export_lines.groupBy("batch_id").agg(F.count_distinct("line_no").alias("lines"))
+    late = (arrived.join(loaded.withColumnRenamed("lines", "loaded"), "batch_id")
+            .where(F.col("lines") > F.col("loaded")).orderBy("batch_id").first())
+    if late:
+        raise ValueError(f"batch {late.batch_id} was loaded with {late.loaded} lines and now has {late.lines}; "
+                         "name its number of lines in expected_lines so that it is loaded when complete")
+    pending = arrived.join(loaded, "batch_id", "left_anti")
+    if expected_lines is not None:
+        pending = pending.join(expected_lines.select("batch_id", "lines"), ["batch_id", "lines"], "left_semi")
     total = pending.count()
     step = batches_per_commit or max(total, 1)
     numbered = number_rows(pending, [F.col("batch_id")], "_n")
@@ -219,15 +233,15 @@ def restart_safe_ingest(spark: SparkSession, store: Store, export_lines: DataFra
     for chunk in range(chunks):
         if stop_after is not None and chunk >= stop_after:
             break
-        chunk_ids = numbered.where(F.col("_chunk") == chunk).select("batch_id")
+        chunk_ids = numbered.where(F.col("_chunk") == chunk).select("batch_id", "lines")
         lines = export_lines.join(chunk_ids, "batch_id", "left_semi")
-        result = plan_load(current, lines, load_time, replay_safe=replay_safe, skip_batches=loaded)
+        result = plan_load(current, lines, load_time, replay_safe=replay_safe, skip_batches=loaded.select("batch_id"))
         tables = f"{base}/tables/{seq:08d}-{uuid.uuid4().hex}"
         write_store(result.store, tables)
-        (chunk_ids.select(F.lit(seq).cast("long").alias("seq"), F.lit(tables).alias("tables"), "batch_id")
+        (chunk_ids.select(F.lit(seq).cast("long").alias("seq"), F.lit(tables).alias("tables"), "batch_id", "lines").coalesce(1)
          .write.mode("append").parquet(log_path))
         current = read_written_store(spark, tables)
-        loaded = spark.read.parquet(log_path).select("batch_id")
+        loaded = spark.read.parquet(log_path).select("batch_id", "lines")
         seq += 1
     return current
 

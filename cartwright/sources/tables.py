@@ -7,6 +7,7 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartwright.schemas import RAW_EXPORT_SCHEMA, STORE_SCHEMAS, STORE_TABLES
 
@@ -16,6 +17,19 @@ def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def stream_parquet_table(spark: SparkSession, folder: str, name: str, schema: StructType,
+                         files_per_trigger: int | None = None) -> DataFrame:
+    """``<folder>/<name>.parquet`` as a stream, whether it is one file or a folder of files.
+
+    The path is a pattern that only this name matches: a stream takes a single file by
+    pattern only. Files added to a folder later are picked up.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(f"{folder.rstrip('/')}/[{name[0]}]{name[1:]}.parquet")
+
+
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Select a store table's columns in schema order, cast to the declared types."""
     schema = STORE_SCHEMAS[table]

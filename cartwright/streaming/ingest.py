@@ -7,10 +7,11 @@ lines not landed before are appended to the landing table, which is partitioned
 micro-batch therefore lands nothing twice.
 
 Batch verdicts are computed from the landing table with the same rules as the batch
-job. Loading waits until a batch is complete: a triggered run (``availableNow``)
-reads every file available when it starts, and the batches it landed are loaded at
-its end, in ascending id order, through the commit log of the restartable load, so a
-restart neither loses nor repeats a batch.
+job. A batch is loaded once, through the commit log of the restartable load, which also
+keeps the number of lines loaded. With the number of lines that each batch should have, a
+batch is held back until all of them have landed. Without it, what has landed when a
+triggered run (``availableNow``) ends is taken as complete, and lines of a loaded batch
+that land later stop the next run with an error instead of being left out.
 """
 
 from __future__ import annotations
@@ -19,20 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.schemas import RAW_EXPORT_SCHEMA
+from cartwright.sources.tables import stream_parquet_table
 
 
-def export_lines_stream(spark: SparkSession, path: str, name_glob: str | None = None,
-                        files_per_trigger: int | None = None) -> DataFrame:
-    """Export lines read as a stream of Parquet files arriving in a folder.
-
-    ``name_glob`` restricts the stream to file names matching it (``pathGlobFilter``).
-    """
-    reader = spark.readStream.schema(RAW_EXPORT_SCHEMA)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
+def export_lines_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The ``export_lines`` table of a folder as a stream."""
+    return stream_parquet_table(spark, folder, "export_lines", RAW_EXPORT_SCHEMA, files_per_trigger)
 
 
 def read_landing(spark: SparkSession, landing: str) -> DataFrame | None:
@@ -54,7 +47,7 @@ def land_new_lines(landing: str):
             touched = fresh.select("batch_id").distinct()
             seen = landed.join(touched, "batch_id", "left_semi").select("batch_id", "line_no")
             fresh = fresh.join(seen, ["batch_id", "line_no"], "left_anti")
-        (fresh.select(*RAW_EXPORT_SCHEMA.fieldNames())
+        (fresh.select(*RAW_EXPORT_SCHEMA.fieldNames()).repartition("batch_id")
          .write.mode("append").partitionBy("batch_id").parquet(landing))
     return sink
 

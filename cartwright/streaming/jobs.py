@@ -22,7 +22,7 @@ from cartwright.streaming import reports as SR
 def streamed_monthly_revenue(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
     """Monthly paid revenue and growth, maintained from a stream of order headers."""
     state_dir = state_dir or fresh_dir(spark, "stream_monthly_revenue")
-    orders = SR.orders_stream(spark, folder, "shop_orders.parquet")
+    orders = SR.orders_stream(spark, folder)
     SR.run_totals_stream(SR.monthly_totals_stream(orders), state_dir).awaitTermination()
     return SR.monthly_report_from_totals(spark, state_dir)
 
@@ -30,7 +30,7 @@ def streamed_monthly_revenue(spark: SparkSession, folder: str, state_dir: str |
 def streamed_channel_performance(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
     """Channel revenue report, maintained from a stream of order headers."""
     state_dir = state_dir or fresh_dir(spark, "stream_channel_performance")
-    orders = SR.orders_stream(spark, folder, "shop_orders.parquet")
+    orders = SR.orders_stream(spark, folder)
     SR.run_totals_stream(SR.channel_totals_stream(orders), state_dir).awaitTermination()
     return SR.channel_report_from_totals(spark, state_dir, read_store(spark, folder).channels)
 
@@ -38,7 +38,7 @@ def streamed_channel_performance(spark: SparkSession, folder: str, state_dir: st
 def streamed_batch_acceptance(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
     """Verdict per export batch from streamed lines; rejected batches' lines are quarantined."""
     state_dir = state_dir or fresh_dir(spark, "stream_batch_acceptance")
-    lines = SI.export_lines_stream(spark, folder, "export_lines.parquet")
+    lines = SI.export_lines_stream(spark, folder)
     SI.run_landing_stream(lines, state_dir).awaitTermination()
     landed = SI.read_landing(spark, f"{state_dir}/landing")
     verdicts = batch_acceptance(landed)
@@ -47,18 +47,22 @@ def streamed_batch_acceptance(spark: SparkSession, folder: str, state_dir: str |
 
 
 def streamed_ingest_orders(spark: SparkSession, folder: str, state_dir: str | None = None,
-                           batches_per_commit: int | None = None) -> DataFrame:
+                           batches_per_commit: int | None = None,
+                           expected_lines: DataFrame | None = None) -> DataFrame:
     """Load streamed export lines batch by batch; returns the orders table afterwards.
 
+    ``expected_lines`` (``batch_id``, ``lines``) tells how many lines each batch has; a
+    batch of which fewer have arrived, or that it doesn't name, waits for a later run.
+
     Complete batches are loaded in ascending id order through the commit log of the
     restartable load, which writes the six tables after every ``batches_per_commit``
     batches (by default once for all batches a run completed).
     """
     state_dir = state_dir or fresh_dir(spark, "stream_ingest")
-    lines = SI.export_lines_stream(spark, folder, "export_lines.parquet")
+    lines = SI.export_lines_stream(spark, folder)
     SI.run_landing_stream(lines, state_dir).awaitTermination()
     landed = SI.read_landing(spark, f"{state_dir}/landing")
     store = restart_safe_ingest(spark, read_store(spark, folder), landed, f"{state_dir}/store",
                                 load_time=REPORT_LOAD_TIME, replay_safe=False,
-                                batches_per_commit=batches_per_commit)
+                                batches_per_commit=batches_per_commit, expected_lines=expected_lines)
     return orders_with_names(store)

@@ -20,20 +20,12 @@ from pyspark.sql import functions as F
 from cartwright.functions.money import mean_money, utc_month
 from cartwright.plans.reports import MONEY_SUM, growth_over_previous, paid_orders
 from cartwright.schemas import STORE_SCHEMAS
+from cartwright.sources.tables import stream_parquet_table
 
 
-def orders_stream(spark: SparkSession, path: str, name_glob: str | None = None,
-                  files_per_trigger: int | None = None) -> DataFrame:
-    """Order headers read as a stream of Parquet files arriving in a folder.
-
-    ``name_glob`` restricts the stream to file names matching it (``pathGlobFilter``).
-    """
-    reader = spark.readStream.schema(STORE_SCHEMAS["orders"])
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
+def orders_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The ``shop_orders`` table of a folder as a stream of order headers."""
+    return stream_parquet_table(spark, folder, "shop_orders", STORE_SCHEMAS["orders"], files_per_trigger)
 
 
 def _append_changes(path: str):

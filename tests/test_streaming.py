@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartwright import jobs
 from cartwright.plans import reports as R
+from cartwright.plans.publish import restart_safe_ingest
 from cartwright.plans.staging import batch_acceptance
 from cartwright.sources.tables import read_export_lines, read_store
 from cartwright.streaming import jobs as SJ
@@ -22,13 +24,13 @@ def test_monthly_stream_with_late_orders_and_restart(spark):
     src = tempfile.mkdtemp(prefix="orders-arriving-")
     state = tempfile.mkdtemp(prefix="stream-state-")
     # Later months arrive first; the earlier (late) orders arrive in a second run.
-    orders.where("order_date >= '2025-01-01'").write.parquet(os.path.join(src, "part1"))
-    stream = SR.orders_stream(spark, src + "/*")
+    orders.where("order_date >= '2025-01-01'").write.parquet(os.path.join(src, "shop_orders.parquet"))
+    stream = SR.orders_stream(spark, src)
     SR.run_totals_stream(SR.monthly_totals_stream(stream), state).awaitTermination()
     first = SR.monthly_report_from_totals(spark, state)
     assert first.where("month < '2025-01'").count() == 0
-    orders.where("order_date < '2025-01-01'").write.parquet(os.path.join(src, "part2"))
-    stream = SR.orders_stream(spark, src + "/*")
+    orders.where("order_date < '2025-01-01'").write.mode("append").parquet(os.path.join(src, "shop_orders.parquet"))
+    stream = SR.orders_stream(spark, src)
     SR.run_totals_stream(SR.monthly_totals_stream(stream), state).awaitTermination()
     assert_same_rows(rows_of_spark(SR.monthly_report_from_totals(spark, state)),
                      rows_of_spark(R.monthly_revenue_growth(orders)), ordered=True)
@@ -52,6 +54,36 @@ def test_streamed_load_equals_batch_load(spark):
                      rows_of_spark(jobs.orders_after_load(spark, folder)))
 
 
+def test_a_batch_waits_until_all_its_lines_have_arrived(spark):
+    """The tables are folders of part files; half of one batch comes in a second run."""
+    source = os.path.join(data_root(), "sf0.001")
+    folder, state = tempfile.mkdtemp(prefix="arriving-"), tempfile.mkdtemp(prefix="stream-state-")
+    for name in ("channels", "customers", "addresses", "products", "orders", "order_items"):
+        spark.read.parquet(f"{source}/shop_{name}.parquet").repartition(2).write.parquet(f"{folder}/shop_{name}.parquet")
+    lines = read_export_lines(spark, source)
+    counts = lines.groupBy("batch_id").agg(F.count_distinct("line_no").alias("lines")).orderBy("batch_id")
+    parted = counts.join(batch_acceptance(lines).where("accepted"), "batch_id").orderBy("batch_id").first().batch_id
+    late = (F.col("batch_id") == parted) & (F.col("line_no") % 2 == 0)
+    lines.where(~late).repartition(3).write.parquet(f"{folder}/export_lines.parquet")
+    SJ.streamed_ingest_orders(spark, folder, state, expected_lines=counts)
+    log = spark.read.parquet(f"{state}/store/log")
+    assert log.where(F.col("batch_id") == parted).count() == 0 and log.count() == counts.count() - 1
+    lines.where(late).write.mode("append").parquet(f"{folder}/export_lines.parquet")
+    SJ.streamed_ingest_orders(spark, folder, state, expected_lines=counts)
+    tables = spark.read.parquet(f"{state}/store/log").orderBy(F.desc("seq")).first().tables
+    assert spark.read.parquet(f"{tables}/order_items").count() == \
+        jobs.table_sizes_after_load(spark, source).where("table_name = 'order_items'").first().row_count
+
+
+def test_late_lines_of_a_loaded_batch_are_an_error(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    store, lines, state = read_store(spark, folder), read_export_lines(spark, folder), tempfile.mkdtemp(prefix="late-")
+    one = lines.where(F.col("batch_id") == lines.agg(F.min("batch_id")).first()[0])
+    restart_safe_ingest(spark, store, one.where("line_no % 2 = 0"), state)
+    with pytest.raises(ValueError, match="now has"):
+        restart_safe_ingest(spark, store, one, state)
+
+
 def test_landing_twice_adds_nothing(spark):
     from cartwright.streaming import ingest as SI
 
@@ -59,7 +91,7 @@ def test_landing_twice_adds_nothing(spark):
     state = tempfile.mkdtemp(prefix="landing-")
     for _ in range(2):
         checkpoint_state = tempfile.mkdtemp(prefix="landing-checkpoint-")
-        lines = SI.export_lines_stream(spark, folder, "export_lines.parquet")
+        lines = SI.export_lines_stream(spark, folder)
         writer = (lines.writeStream.option("checkpointLocation", checkpoint_state)
                   .foreachBatch(SI.land_new_lines(f"{state}/landing")).trigger(availableNow=True).start())
         writer.awaitTermination()
