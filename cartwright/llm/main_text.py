@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -121,10 +121,20 @@ def visible_text(page: str | None) -> str:
     return "\n".join(text for text, _, _ in page_lines(page or "", with_asides=True))
 
 
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = pa.array((main_text(page.as_py()) for page in batch.column(2)), pa.string())
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), texts], ["id", "url", "text"])
+def _apply(extract: Callable[[str | None], str]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pa.array((extract(page.as_py()) for page in batch.column(2)), pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), texts], ["id", "url", "text"])
+    return run
+
+
+def _texts_of(pages: DataFrame, extract: Callable[[str | None], str], id_column: str, url_column: str,
+              html_column: str) -> DataFrame:
+    kind = pages.schema[id_column].dataType.simpleString()
+    return (pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"))
+            .mapInArrow(_apply(extract), f"id {kind}, url string, text string")
+            .withColumnsRenamed({"id": id_column, "url": url_column}))
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
@@ -135,7 +145,10 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
     A page that is null or has no article text gives an empty text. Repeated rows and
     null ids or URLs are kept; other columns are ignored. Pages are read whole.
     """
-    kind = pages.schema[id_column].dataType.simpleString()
-    return (pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"))
-            .mapInArrow(_extract, f"id {kind}, url string, text string")
-            .withColumnsRenamed({"id": id_column, "url": url_column}))
+    return _texts_of(pages, main_text, id_column, url_column, html_column)
+
+
+def extract_visible_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
+                         html_column: str = "html") -> DataFrame:
+    """The id, URL and all ``text`` of every page, as :func:`extract_main_text` returns them."""
+    return _texts_of(pages, visible_text, id_column, url_column, html_column)

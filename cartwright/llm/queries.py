@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.llm.main_text import extract_main_text, visible_text
+from cartwright.llm.main_text import extract_main_text, extract_visible_text
 from cartwright.llm.mixing import mix_sources
 from cartwright.llm.near_duplicates import near_duplicates
 from cartwright.llm.personal_data import BASE_KINDS, find_personal_data
@@ -56,9 +56,7 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def pages_without_site_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The text of every page without the lines that its host repeats on many pages."""
-    as_text = F.udf(visible_text, "string", useArrow=True)
-    pages = read_parquet_table(spark, folder, "pages").select("page_id", "url", as_text("html").alias("text"))
-    return drop_site_lines(pages)
+    return drop_site_lines(extract_visible_text(read_parquet_table(spark, folder, "pages")))
 
 
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
