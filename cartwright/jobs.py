@@ -19,9 +19,10 @@ from cartwright.plans import audits as A
 from cartwright.plans import publish as P
 from cartwright.plans import reports as R
 from cartwright.plans.approx import approx_spend_deciles
-from cartwright.plans.ingest import land, plan_load
+from cartwright.plans.customers import merge_customers
+from cartwright.plans.ingest import added_order_headers, land, plan_load
 from cartwright.plans.staging import (
-    accepted_staging, batch_acceptance, batch_violations, staged_with_violations, typed_staging)
+    accepted_staging, batch_acceptance, batch_violations, staged_with_violation_counts, typed_staging)
 from cartwright.session import fresh_dir
 from cartwright.sources.csv_files import (
     files_with_bad_width, scan_export_bodies, scanned_to_export_lines, write_export_csv)
@@ -41,7 +42,7 @@ def _lines(spark, folder):
 
 
 def _accepted(spark, folder):
-    return accepted_staging(staged_with_violations(_lines(spark, folder)))
+    return accepted_staging(staged_with_violation_counts(_lines(spark, folder)))
 
 
 def _loaded(spark, folder, **kwargs):
@@ -79,6 +80,12 @@ def channel_monthly_revenue_report(spark: SparkSession, folder: str) -> DataFram
     return R.channel_monthly_revenue(s.channels, s.orders)
 
 
+def cohort_retention_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers of each first-purchase month who buy again in later months, and their spend."""
+    s = _store(spark, folder)
+    return R.cohort_retention(s.customers, s.orders)
+
+
 def clv_decile_summary_report(spark: SparkSession, folder: str) -> DataFrame:
     """Size and spend range of each customer spend decile."""
     s = _store(spark, folder)
@@ -101,8 +108,8 @@ def approx_clv_deciles_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def channel_performance_after_load(spark: SparkSession, folder: str) -> DataFrame:
     """Channel performance on the store after loading every accepted export batch."""
-    s = _loaded(spark, folder, tables=["channels", "orders"]).store
-    return R.channel_performance(s.channels, s.orders)
+    s = _store(spark, folder)
+    return R.channel_performance(s.channels, s.orders, added_order_headers(s.orders, _accepted(spark, folder)))
 
 
 def customer_lifetime_value_after_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,13 +126,20 @@ def product_sales_after_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_revenue_after_load(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue growth on the store after loading, late orders included in their own months."""
-    return R.monthly_revenue_growth(_loaded(spark, folder, tables=["orders"]).store.orders)
+    return R.monthly_revenue_growth(_dated_orders_after_load(spark, folder))
+
+
+def _dated_orders_after_load(spark, folder):
+    """What the monthly reports need of every order, stored or added by the load."""
+    orders = _store(spark, folder).orders
+    used = ["order_date", "financial_status", "total_price"]
+    return orders.select(*used).unionByName(added_order_headers(orders, _accepted(spark, folder)).select(*used))
 
 
 def months_restated_by_load(spark: SparkSession, folder: str) -> DataFrame:
     """Months whose paid order count or revenue the load changes."""
     before = R.monthly_revenue_growth(_store(spark, folder).orders)
-    after = R.monthly_revenue_growth(_loaded(spark, folder, tables=["orders"]).store.orders)
+    after = R.monthly_revenue_growth(_dated_orders_after_load(spark, folder))
     return A.restated_months(before, after)
 
 
@@ -334,6 +348,22 @@ def stale_statuses(spark: SparkSession, folder: str) -> DataFrame:
     return A.stale_order_statuses(_accepted(spark, folder), _store(spark, folder).orders)
 
 
+def update_statuses(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load all batches, bring order statuses up to date, write the orders; effect on monthly revenue."""
+    out_dir = out_dir or fresh_dir(spark, "updated_orders")
+    loaded = _loaded(spark, folder, tables=["orders"])
+    updated = land(A.with_latest_statuses(loaded.store.orders, loaded.staged), spark, "order_statuses")
+    updated.drop("status_before").write.parquet(f"{out_dir}/orders")
+    return A.revenue_restated_by_status(updated)
+
+
+def merge_equal_customers(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load all batches, merge customers whose emails differ only by case or outer spaces; one row per person."""
+    out_dir = out_dir or fresh_dir(spark, "merged_customers")
+    loaded = _loaded(spark, folder, tables=["customers", "addresses", "orders"]).store
+    return merge_customers(loaded, out_dir)
+
+
 def price_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """SKUs sold at several prices in accepted batches, beside the stored price."""
     return A.sku_price_conflicts(_accepted(spark, folder), _store(spark, folder).products)

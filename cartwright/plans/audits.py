@@ -8,9 +8,11 @@ of a file count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwright.functions.money import utc_month
+from cartwright.plans.reports import MONEY_SUM, PAID
 from cartwright.plans.staging import dedupe_lines
 
 HEADER_COLUMNS = ["email", "first_name", "last_name", "phone", "address1", "address2", "city",
@@ -48,9 +50,14 @@ def header_disagreements(export_lines: DataFrame) -> DataFrame:
     """Orders whose lines in one file disagree on fields that should repeat on every line.
 
     A column disagrees when it holds two different values, or NULL beside a value; that
-    is decided from min, max and non-NULL counts, so no group's values are collected.
+    is decided from min, max and non-NULL counts, so no group's values are collected. Only
+    orders with two different headers are looked at; repeated deliveries add none.
     """
-    lines = dedupe_lines(export_lines).where(F.col("order_name").isNotNull())
+    order = ["batch_id", "order_name"]
+    headers = (export_lines.where(F.col("order_name").isNotNull()).select(*order, *HEADER_COLUMNS)
+               .repartition(*order).distinct())
+    several = headers.groupBy(*order).count().where("count > 1").select(*order)
+    lines = headers.join(several, order, "left_semi")
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for c in HEADER_COLUMNS:
         aggs += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}"), F.count(c).alias(f"_n_{c}")]
@@ -65,15 +72,22 @@ def header_disagreements(export_lines: DataFrame) -> DataFrame:
 
 def order_name_collisions(export_lines: DataFrame) -> DataFrame:
     """Order names used with two or more channels or emails across all export files."""
-    lines = dedupe_lines(export_lines).where(F.col("order_name").isNotNull())
-    per_name = (lines.groupBy("order_name")
+    used = ["order_name", "sales_channel", "email", "batch_id"]
+    lines = dedupe_lines(export_lines.where(F.col("order_name").isNotNull()).select(*used, "line_no"))
+    uses = lines.groupBy(*used).agg(F.count(F.lit(1)).alias("_lines"))
+    per_name = (uses.groupBy("order_name")
                 .agg(F.count_distinct("sales_channel").alias("channels"),
                      F.count_distinct("email").alias("emails"),
                      F.count_distinct("batch_id").alias("batches"),
-                     F.count(F.lit(1)).alias("lines")))
+                     F.sum("_lines").alias("lines")))
     return per_name.where((F.col("channels") >= 2) | (F.col("emails") >= 2))
 
 
+def normal_email(email: Column) -> Column:
+    """An email without white space around it, in lower case."""
+    return F.lower(F.regexp_replace(email, r"(?U)^\s+|\s+$", ""))
+
+
 def email_case_collisions(customers: DataFrame, export_lines: DataFrame) -> DataFrame:
     """Emails kept as separate customers that differ only by letter case or surrounding spaces.
 
@@ -83,8 +97,7 @@ def email_case_collisions(customers: DataFrame, export_lines: DataFrame) -> Data
     stored = customers.select("email", F.lit(1).alias("_stored")).where(F.col("email").isNotNull())
     exported = export_lines.select("email", F.lit(0).alias("_stored")).where(F.col("email").isNotNull())
     raw = stored.unionByName(exported).groupBy("email").agg(F.max("_stored").alias("_stored"))
-    normal = F.lower(F.regexp_replace(F.col("email"), r"(?U)^\s+|\s+$", ""))
-    return (raw.groupBy(normal.alias("normalized_email"))
+    return (raw.groupBy(normal_email(F.col("email")).alias("normalized_email"))
             .agg(F.count(F.lit(1)).alias("variants"), F.sum("_stored").cast("long").alias("stored_variants"))
             .where(F.col("variants") >= 2))
 
@@ -133,6 +146,38 @@ def latest_export_per_order(acc: DataFrame) -> DataFrame:
                     F.col("_l.s").alias("exported_status")))
 
 
+def with_latest_statuses(orders: DataFrame, acc: DataFrame) -> DataFrame:
+    """Orders with both statuses from their latest export, and ``status_before``, the payment status they had.
+
+    The latest export of a name is its line in the greatest accepted batch, latest
+    ``created_at``, then smallest line number. Orders that were never exported stay as they are.
+    """
+    latest = F.max(F.struct(F.col("batch_id").alias("b"), F.unix_micros("created_at").alias("t"),
+                            (-F.col("line_no")).alias("n"), "financial_status", "fulfillment_status"))
+    exported = acc.groupBy(F.col("order_name").alias("shopify_order_name")).agg(latest.alias("_latest"))
+
+    def current(c: str):
+        return F.when(F.col("_latest").isNotNull(), F.col(f"_latest.{c}")).otherwise(F.col(c)).alias(c)
+
+    statuses = ["financial_status", "fulfillment_status"]
+    return orders.join(exported, "shopify_order_name", "left").select(
+        *[current(c) if c in statuses else F.col(c) for c in orders.columns],
+        F.col("financial_status").alias("status_before"))
+
+
+def revenue_restated_by_status(orders: DataFrame) -> DataFrame:
+    """Paid revenue per UTC month before and after a status update (see :func:`with_latest_statuses`)."""
+    before = F.coalesce(F.col("status_before") == PAID, F.lit(False))
+    after = F.coalesce(F.col("financial_status") == PAID, F.lit(False))
+
+    def revenue(paid):
+        return F.sum(F.when(paid, F.col("total_price")).otherwise(0)).cast(MONEY_SUM)
+
+    return (orders.where(before | after).groupBy(utc_month(F.col("order_date")).alias("month"))
+            .agg(revenue(before).alias("revenue_before"), revenue(after).alias("revenue_after"),
+                 F.count_if(after & ~before).alias("became_paid"), F.count_if(before & ~after).alias("no_longer_paid")))
+
+
 def stale_order_statuses(acc: DataFrame, orders: DataFrame) -> DataFrame:
     """Stored orders whose latest export shows another payment status, which the load keeps."""
     latest = latest_export_per_order(acc)

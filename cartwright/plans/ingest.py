@@ -175,6 +175,22 @@ def new_orders(orders: DataFrame, per_name: DataFrame) -> DataFrame:
     return _anti(per_name, orders, "shopify_order_name", "shopify_order_name")
 
 
+# Columns of an order and where :func:`per_order_rows` holds their values.
+_ORDER_VALUES = {"order_date": "f_created_at", "financial_status": "f_financial_status",
+                 "fulfillment_status": "f_fulfillment_status", "subtotal": "f_subtotal", "tax_amount": "f_tax",
+                 "shipping_fee": "f_shipping", "total_discount": "f_discount", "total_price": "f_total"}
+
+
+def added_order_headers(orders: DataFrame, acc: DataFrame) -> DataFrame:
+    """The orders that accepted lines add, with their channel's name and without any ids.
+
+    Enough for reports by channel or date, which so need no numbering and no lookups.
+    """
+    return new_orders(orders, per_order_rows(acc)).select(
+        "shopify_order_name", F.col("f_sales_channel").alias("channel_name"),
+        *[F.col(source).alias(c) for c, source in _ORDER_VALUES.items()])
+
+
 def new_address_tuples(addresses: DataFrame, customers: DataFrame, acc: DataFrame,
                        replay_safe: bool = False) -> DataFrame:
     """Each batch's distinct (email, six address fields) tuples, NULLs equal.
@@ -347,12 +363,7 @@ def plan_load(store: Store, export_lines: DataFrame, load_time: dt.datetime | No
                                       "channel_name", "channel_id", "f_sales_channel")
     or_new = join_lookup(or_new, channel_ids, "f_sales_channel")
     or_new = or_new.select("order_id", "shopify_order_name", "customer_id", "channel_id",
-                           F.col("f_created_at").alias("order_date"),
-                           F.col("f_financial_status").alias("financial_status"),
-                           F.col("f_fulfillment_status").alias("fulfillment_status"),
-                           F.col("f_subtotal").alias("subtotal"), F.col("f_tax").alias("tax_amount"),
-                           F.col("f_shipping").alias("shipping_fee"), F.col("f_discount").alias("total_discount"),
-                           F.col("f_total").alias("total_price"))
+                           *[F.col(source).alias(c) for c, source in _ORDER_VALUES.items()])
     orders = store.orders.unionByName(conform(or_new, "orders"))
 
     it_new = numbered_rows(numbered, "order_items", "order_item_id")

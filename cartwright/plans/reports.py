@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwright.functions.money import growth_percentage, mean_money, utc_month
+from cartwright.functions.money import growth_percentage, mean_money, round_ratio, utc_month
 from cartwright.operators.sequence import ntile_of_position, with_global_position
 
 PAID = "paid"
@@ -25,18 +25,24 @@ def paid_orders(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("financial_status") == PAID)
 
 
-def channel_performance(channels: DataFrame, orders: DataFrame) -> DataFrame:
+def _channel_sums(orders: DataFrame, key: str) -> DataFrame:
+    return (paid_orders(orders).where(F.col(key).isNotNull()).groupBy(key)
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.sum("total_price").alias("revenue"),
+                 F.sum("total_discount").alias("discounts")))
+
+
+def channel_performance(channels: DataFrame, orders: DataFrame, added: DataFrame | None = None) -> DataFrame:
     """Paid orders, revenue, average order value and discounts per sales channel.
 
-    Orders with a NULL or unknown channel drop out. Sorted by revenue descending,
-    then channel name.
+    Orders with a NULL or unknown channel drop out. ``added`` holds further orders, which
+    carry their ``channel_name`` instead of an id. Sorted by revenue descending, then
+    channel name.
     """
-    per_channel = (paid_orders(orders).where(F.col("channel_id").isNotNull())
-                   .groupBy("channel_id")
-                   .agg(F.count("order_id").alias("n"),
-                        F.sum("total_price").alias("revenue"),
-                        F.sum("total_discount").alias("discounts")))
-    named = per_channel.join(channels.select("channel_id", "channel_name"), "channel_id")
+    named = (_channel_sums(orders, "channel_id").join(channels.select("channel_id", "channel_name"), "channel_id")
+             .drop("channel_id"))
+    if added is not None:
+        named = named.unionByName(_channel_sums(added, "channel_name"))
     out = (named.groupBy("channel_name")
            .agg(F.sum("n").alias("total_orders"),
                 F.sum("revenue").cast(MONEY_SUM).alias("total_revenue"),
@@ -116,7 +122,7 @@ def product_sales_performance(products: DataFrame, order_items: DataFrame,
 def monthly_totals(orders: DataFrame) -> DataFrame:
     """Paid order count and revenue per UTC calendar month ('yyyy-MM')."""
     return (paid_orders(orders).groupBy(utc_month(F.col("order_date")).alias("month"))
-            .agg(F.count("order_id").alias("total_orders"),
+            .agg(F.count(F.lit(1)).alias("total_orders"),
                  F.sum("total_price").cast(MONEY_SUM).alias("monthly_revenue")))
 
 
@@ -157,6 +163,34 @@ def channel_monthly_revenue(channels: DataFrame, orders: DataFrame) -> DataFrame
             .orderBy("channel_name", "month"))
 
 
+def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """How many customers of each first-purchase month buy again in later months, and what they spend.
+
+    Orders are summed per customer and month first, so a customer with very many orders
+    costs no more than any other. Customers that are not stored don't count.
+    """
+    per_month = (paid_orders(orders).where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+                 .groupBy("customer_id", utc_month(F.col("order_date")).alias("month"))
+                 .agg(F.sum("total_price").alias("revenue"))
+                 .join(customers.select("customer_id"), "customer_id", "left_semi"))
+    cohort = F.min("month").over(Window.partitionBy("customer_id"))
+    totals = (per_month.withColumn("cohort_month", cohort).groupBy("cohort_month", "month")
+              .agg(F.count(F.lit(1)).alias("active_customers"), F.sum("revenue").cast(MONEY_SUM).alias("revenue")))
+
+    def months(label: str):
+        return F.split_part(label, F.lit("-"), F.lit(1)).cast("int") * 12 + F.split_part(label, F.lit("-"), F.lit(2)).cast("int")
+
+    # All customers of a cohort are active in its first month.
+    size = F.max(F.when(F.col("month") == F.col("cohort_month"), F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month"))
+    sized = totals.withColumn("cohort_size", size)
+    return sized.select(
+        "cohort_month", (months("month") - months("cohort_month")).alias("months_since"), "cohort_size",
+        "active_customers", "revenue",
+        round_ratio(F.col("active_customers"), F.col("cohort_size"), numerator_scale=0, factor=100)
+        .cast("decimal(5,2)").alias("retention_percentage"))
+
+
 def clv_decile_summary(clv: DataFrame) -> DataFrame:
     """Size and spend range of each spend decile of a customer lifetime value report."""
     return (clv.groupBy("clv_decile")
