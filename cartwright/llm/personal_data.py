@@ -76,7 +76,7 @@ def _base_spans(text: str) -> Iterator[tuple[int, int, str]]:
     for start, end in _emails(text):
         yield start, end, "email"
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        if all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in m[0].split(".")):
             yield m.start(), m.end(), "ip"
     for m in _CARD.finditer(text):
         if len(m[0]) >= 12 and 12 <= len(digits := m[0].replace(" ", "").replace("-", "")) <= 19 and luhn_valid(digits):

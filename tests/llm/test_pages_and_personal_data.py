@@ -67,6 +67,7 @@ def test_checksums_context_and_long_runs():
     assert kinds("pay GB82 WEST 1234 5698 7654 32 now") == ["iban"]
     assert kinds("call 020 7946 0018") == ["local_phone"] and kinds("item 020 7946 0018") == []
     assert personal_spans("a" * 300_000 + " " + "1" * 300_000 + "@") == []
+    assert [s[2] for s in personal_spans("0" * 5000 + "1.2.3.4")] == ["ip"]
 
 
 def test_personal_data_table(spark, make_docs, odd_rows):
