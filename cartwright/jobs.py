@@ -15,18 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.operators import integrity as I
+from cartwright.operators.lookup import landed_lookup
+from cartwright.operators.merge import column_defaults
 from cartwright.plans import audits as A
 from cartwright.plans import publish as P
 from cartwright.plans import reports as R
 from cartwright.plans.approx import approx_spend_deciles
+from cartwright.plans.commits import commit_changes
 from cartwright.plans.customers import merge_customers
 from cartwright.plans.ingest import added_order_headers, land, plan_load
 from cartwright.plans.staging import (
     accepted_staging, batch_acceptance, batch_violations, staged_with_violation_counts, typed_staging)
+from cartwright.schemas import FEED_DEFAULTS, RAW_EXPORT_SCHEMA
 from cartwright.session import fresh_dir
 from cartwright.sources.csv_files import (
     files_with_bad_width, scan_export_bodies, scanned_to_export_lines, write_export_csv)
-from cartwright.sources.tables import read_export_lines, read_parquet_table, read_store
+from cartwright.sources.tables import Store, read_export_lines, read_parquet_table, read_store
 
 # One fixed load instant for jobs that only report on a load, so repeated runs give
 # identical rows.
@@ -175,8 +179,7 @@ def customers_after_load(spark: SparkSession, folder: str) -> DataFrame:
 def addresses_after_load(spark: SparkSession, folder: str) -> DataFrame:
     """The addresses table after loading, each address with its customer's email."""
     s = _loaded(spark, folder, tables=["addresses"]).store
-    emails = s.customers.where(F.col("customer_id").isNotNull()).groupBy("customer_id") \
-        .agg(F.min("email").alias("email"))
+    emails = landed_lookup(s.customers, "customer_id", "email")
     return s.addresses.join(emails, "customer_id", "left").select(
         "address_id", "email", "address1", "address2", "city", "province_code", "country_code", "zip_code")
 
@@ -193,10 +196,8 @@ def orders_after_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def orders_with_names(store) -> DataFrame:
     """Orders with the customer's email and the channel's name in place of their ids."""
-    emails = store.customers.where(F.col("customer_id").isNotNull()).groupBy("customer_id") \
-        .agg(F.min("email").alias("email"))
-    names = store.channels.where(F.col("channel_id").isNotNull()).groupBy("channel_id") \
-        .agg(F.min("channel_name").alias("channel_name"))
+    emails = landed_lookup(store.customers, "customer_id", "email")
+    names = landed_lookup(store.channels, "channel_id", "channel_name")
     return (store.orders.join(emails, "customer_id", "left").join(names, "channel_id", "left")
             .select("shopify_order_name", "email", "channel_name", "order_date", "financial_status",
                     "fulfillment_status", "subtotal", "tax_amount", "shipping_fee", "total_discount",
@@ -220,6 +221,29 @@ def ingest_export_batches_job(spark: SparkSession, folder: str, out_dir: str | N
     return result.batches
 
 
+def commit_store_changes_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load all batches by writing only new and changed rows; how many rows changed per table and natural key."""
+    out_dir = out_dir or fresh_dir(spark, "store_changes")
+    return commit_changes(spark, _loaded(spark, folder), out_dir)
+
+
+def load_partial_feed(spark: SparkSession, store: Store, feed: DataFrame, out_dir: str,
+                      load_time: dt.datetime | None = None) -> DataFrame:
+    """Load export lines that lack columns and write the six tables; returns the orders this adds.
+
+    Missing columns take the defaults of the store, a NULL in a column that is there stays.
+    Each order comes with the number of its lines and their revenue less discounts.
+    """
+    lines = column_defaults(feed, FEED_DEFAULTS, RAW_EXPORT_SCHEMA)
+    result, written = P.ingest_batches(spark, store, lines, out_dir, load_time)
+    added = land(result.added["orders"].drop("natural_key"), spark, "added_orders")
+    revenue = F.col("quantity") * F.col("unit_price") - F.coalesce("item_discount", F.lit(0))
+    per_order = (written.order_items.groupBy("order_id")
+                 .agg(F.count(F.lit(1)).alias("line_count"), F.sum(revenue).cast("decimal(22,2)").alias("net_revenue")))
+    totals = added.select("order_id", "shopify_order_name").join(per_order, "order_id", "left").drop("order_id")
+    return orders_with_names(written.replace(orders=added)).join(totals, "shopify_order_name")
+
+
 def ingest_csv_files_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Parse raw CSV files, load each as one all-or-nothing batch, write the six tables."""
     out_dir = out_dir or fresh_dir(spark, "store")
@@ -262,7 +286,7 @@ def publish_reports_job(spark: SparkSession, folder: str, out_dir: str | None =
 def export_flat_csv_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the store back out as the flat 26-column CSV export; returns its text rows."""
     out_dir = out_dir or fresh_dir(spark, "flat_export")
-    flat = P.flat_export(_store(spark, folder))
+    flat = land(P.flat_export(_store(spark, folder)), spark, "flat_rows")
     write_export_csv(flat, out_dir)
     return flat
 

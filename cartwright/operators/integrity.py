@@ -111,8 +111,8 @@ def delete_orders(store: Store, doomed_orders: DataFrame) -> Store:
 
 def deletable_customers(store: Store, candidates: DataFrame) -> DataFrame:
     """Candidate customer ids that no order names (orders restrict customer deletes)."""
-    return candidates.select("customer_id").join(
-        store.orders.select("customer_id").where(F.col("customer_id").isNotNull()), "customer_id", "left_anti")
+    buyers = store.orders.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    return candidates.select("customer_id").join(buyers, "customer_id", "left_anti")
 
 
 def delete_customers(store: Store, candidates: DataFrame) -> Store:

@@ -1,34 +1,25 @@
-"""Key lookups whose broadcast is decided by a measured size."""
+"""Lookups from a key to one value, for joins whose facts may repeat a key very often.
+
+Spark splits the rows of a frequent key in a join only if both sides come straight from
+a shuffle. A lookup is an aggregate, so it is written to the work folder before the join;
+its real size also decides whether it is broadcast.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# With ``measure=True`` a lookup is broadcast only when it has at most this many rows;
-# beyond that the join shuffles both sides and AQE splits skewed partitions.
-BROADCAST_ROW_LIMIT = 1_000_000
+from cartwright.session import fresh_dir
 
 
-def smallest_id_per_key(table: DataFrame, key: str, id_col: str, key_alias: str | None = None) -> DataFrame:
+def smallest_id_per_key(table: DataFrame, key: str, id_col: str) -> DataFrame:
     """One row per non-NULL key with its smallest id (a key stored twice resolves to one id)."""
-    return (table.where(F.col(key).isNotNull()).groupBy(key)
-            .agg(F.min(id_col).alias(id_col))
-            .withColumnRenamed(key, key_alias or key))
-
-
-def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "left",
-                measure: bool = False, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a fact table to a lookup table; the lookup is broadcast only when proven small.
-
-    By default the size check is AQE's: the lookup is an aggregation, so its shuffle
-    output is measured at run time, and only when it is below
-    ``spark.sql.adaptive.autoBroadcastJoinThreshold`` does the join switch to a
-    broadcast; otherwise it stays a shuffle join and skewed partitions are split. With
-    ``measure=True`` the lookup's rows are counted first (one extra job) and it is
-    broadcast when at most ``row_limit`` rows.
-    """
-    if measure:
-        side = F.broadcast(lookup) if lookup.count() <= row_limit else lookup
-        return facts.join(side, on, how)
-    return facts.join(lookup, on, how)
+    return table.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(id_col).alias(id_col))
+
+
+def landed_lookup(table: DataFrame, key: str, value: str) -> DataFrame:
+    """One row per non-NULL key with its smallest value, as a table in the work folder."""
+    path = fresh_dir(table.sparkSession, f"lookup_{value}")
+    smallest_id_per_key(table, key, value).write.parquet(path)
+    return table.sparkSession.read.parquet(path)

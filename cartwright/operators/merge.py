@@ -8,6 +8,8 @@ a large share of the rows costs no more than any other.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,22 +41,28 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, keys: list[str]) -> Da
     return target.unionByName(new.select(*target.columns))
 
 
-def upsert_columns(target: DataFrame, batch: DataFrame, keys: list[str],
-                   update_cols: list[str]) -> DataFrame:
-    """Insert new keys; on a match overwrite ``update_cols`` with the batch's value, NULL included.
+def overwrite_columns(target: DataFrame, batch: DataFrame, keys: list[str], update_cols: list[str],
+                      changed: str | None = None) -> DataFrame:
+    """Rows of ``target`` with the batch's values of ``update_cols`` where it has the key, NULL included.
 
-    ``batch`` must hold one row per key (see :func:`pick_per_key`). The presence flag of
-    the batch side decides, so a NULL in the batch replaces a stored value.
+    ``batch`` must hold one row per key (see :func:`pick_per_key`). With ``changed`` a column
+    of that name tells which rows got another value than they had.
     """
-    b = batch.select(*keys, *update_cols, F.lit(True).alias("_in_batch"))
-    b = b.select(*keys, "_in_batch", *[F.col(c).alias(f"_new_{c}") for c in update_cols])
-    joined = target.join(b, keys, "left")
-    updated = joined.select(*[
-        (F.when(F.col("_in_batch"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
-         if c in update_cols else F.col(c))
-        for c in target.columns])
-    new = batch.join(target.select(*keys), keys, "left_anti")
-    return updated.unionByName(new.select(*target.columns))
+    joined = target.join(batch.select(*keys, F.struct(*update_cols).alias(_PICK)), keys, "left")
+    found = F.col(_PICK).isNotNull()
+    out = [F.when(found, F.col(f"{_PICK}.{c}")).otherwise(F.col(c)).alias(c) if c in update_cols else F.col(c)
+           for c in target.columns]
+    if changed:
+        differs = [~F.col(c).eqNullSafe(F.col(f"{_PICK}.{c}")) for c in update_cols]
+        out.append((found & reduce(Column.__or__, differs)).alias(changed))
+    return joined.select(*out)
+
+
+def upsert_columns(target: DataFrame, batch: DataFrame, keys: list[str],
+                   update_cols: list[str]) -> DataFrame:
+    """Insert new keys; on a match overwrite ``update_cols`` with the batch's value, NULL included."""
+    updated = overwrite_columns(target, batch, keys, update_cols)
+    return insert_if_absent(updated, batch, keys)
 
 
 def column_defaults(df: DataFrame, defaults: dict[str, object], schema) -> DataFrame:

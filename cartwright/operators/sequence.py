@@ -24,24 +24,29 @@ def _partition_count(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def _ranged(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
+    """The rows range partitioned and sorted by ``order``, with each one's partition and place in it.
+
+    They are checkpointed into the session's checkpoint folder so that the counting pass
+    and the numbering pass see the same partitions, and lineage stops there.
+    """
+    work_dir(df.sparkSession)  # make sure the checkpoint folder is configured
+    part = F.spark_partition_id()
+    return (df.repartitionByRange(_partition_count(df, partitions), *order)
+            .sortWithinPartitions(*order)
+            .withColumn(_PART, part)
+            # monotonically_increasing_id is (partition << 33) + row index in the partition
+            .withColumn(_IDX, F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33))
+            .checkpoint(eager=True))
+
+
 def with_global_position(df: DataFrame, order: list[Column], name: str = "position",
                          total_name: str | None = None, partitions: int | None = None) -> DataFrame:
     """Add the 0-based position of each row in ``order`` (which should be a total order).
 
-    With ``total_name`` the row count of the whole input is added as well. The ranged
-    rows are checkpointed into the session's checkpoint folder so that the counting
-    pass and the numbering pass see the same partitions, and lineage stops there.
+    With ``total_name`` the row count of the whole input is added as well.
     """
-    spark = df.sparkSession
-    work_dir(spark)  # make sure the checkpoint folder is configured
-    n = _partition_count(df, partitions)
-    part = F.spark_partition_id()
-    ranged = (df.repartitionByRange(n, *order)
-              .sortWithinPartitions(*order)
-              .withColumn(_PART, part)
-              # monotonically_increasing_id is (partition << 33) + row index in the partition
-              .withColumn(_IDX, F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)))
-    ranged = ranged.checkpoint(eager=True)
+    ranged = _ranged(df, order, partitions)
     counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
@@ -54,6 +59,19 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     return out.drop(_PART, _IDX, "_offset", "_total")
 
 
+def with_totals_before(df: DataFrame, order: list[Column], columns: list[str],
+                       partitions: int | None = None) -> DataFrame:
+    """Add ``<column>_before``, the sum of each count column over all earlier rows in ``order``."""
+    ranged = _ranged(df, order, partitions)
+    parts = ranged.groupBy(_PART).agg(*[F.sum(c).alias(c) for c in columns])
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(_PART, *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_offset_{c}") for c in columns])
+    inside = Window.partitionBy(_PART).orderBy(_IDX).rowsBetween(Window.unboundedPreceding, -1)
+    return ranged.join(F.broadcast(offsets), _PART).select(*df.columns, *[
+        (F.col(f"_offset_{c}") + F.coalesce(F.sum(c).over(inside), F.lit(0))).cast("long").alias(f"{c}_before")
+        for c in columns])
+
+
 def number_rows(df: DataFrame, order: list[Column], name: str, start: Column | int = 0,
                 partitions: int | None = None) -> DataFrame:
     """Number rows ``start + 1``, ``start + 2``, ... in ``order``, without gaps."""

@@ -15,10 +15,10 @@ at once instead of batch by batch:
 
 Each of these is one aggregation over the accepted lines, keyed by the natural key,
 with ``min``/``max`` over structs (partially aggregated before the shuffle). Stored
-rows keep their ids. New rows of all six tables get ids after each table's stored
-maximum, in a fixed order (first batch, then natural key; lines by batch and line
-number), from a single range-partitioned numbering pass over the union of the new
-rows; references (customer, channel, order, product) are resolved after it.
+rows keep their ids. New rows get ids after their table's stored maximum, ordered by
+first batch, then natural key (lines by line number). A batch is one export file, so its
+rows are numbered by a window of their own; only one row of counts per batch takes part
+in a total order over all batches.
 """
 
 from __future__ import annotations
@@ -27,19 +27,26 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwright.operators.lookup import join_lookup, smallest_id_per_key
-from cartwright.operators.sequence import with_global_position
+from cartwright.operators.lookup import smallest_id_per_key
+from cartwright.operators.merge import overwrite_columns
+from cartwright.operators.sequence import with_totals_before
 from cartwright.plans.staging import accepted_staging, batch_summary, staged_with_violation_counts
-from cartwright.schemas import ID_COLUMN
+from cartwright.schemas import ID_COLUMN, STORE_SCHEMAS
 from cartwright.session import fresh_dir
 from cartwright.sources.tables import Store, conform
 
+#: Tables in the order in which a batch is applied to them.
+LOAD_ORDER = ["channels", "customers", "addresses", "products", "orders", "order_items"]
 ADDRESS_FIELDS = ["address1", "address2", "city", "province_code", "country_code", "zip"]
+#: The column of the rows to append that tells people what each is about.
+NATURAL_KEY = {"channels": "channel_name", "customers": "email", "addresses": "email", "products": "sku",
+               "orders": "shopify_order_name", "order_items": "order_name"}
 STORE_ADDRESS_FIELDS = ["address1", "address2", "city", "province_code", "country_code", "zip_code"]
 
+
 @dataclass
 class LoadResult:
     """Everything one load produces; all DataFrames are lazy unless noted."""
@@ -47,6 +54,8 @@ class LoadResult:
     store: Store               # the six tables after the last accepted batch
     batches: DataFrame         # one row per batch: verdict and what it changed
     staged: DataFrame          # typed lines of accepted batches (landed as a table)
+    added: dict[str, DataFrame]    # per table: rows the load appends, with their natural_key
+    changed: dict[str, DataFrame]  # stored customers and products with new values, likewise
     new_customers: DataFrame   # email, customer_id, batch_id of customers the load adds
     load_time: dt.datetime
 
@@ -100,11 +109,9 @@ def _anti(df: DataFrame, stored: DataFrame, key: str, stored_key: str) -> DataFr
     return df.join(stored.select(F.col(stored_key).alias(key)), key, "left_anti")
 
 
-def new_channels(channels: DataFrame, acc: DataFrame) -> DataFrame:
-    """Channel names of accepted batches not stored yet, with the first batch naming each."""
-    names = (acc.groupBy(F.col("sales_channel").alias("channel_name"))
-             .agg(F.min("batch_id").alias("first_batch")))
-    return _anti(names, channels, "channel_name", "channel_name")
+def per_channel_rows(acc: DataFrame) -> DataFrame:
+    """Per channel name: the first batch naming it."""
+    return acc.groupBy(F.col("sales_channel").alias("channel_name")).agg(F.min("batch_id").alias("first_batch"))
 
 
 _ORDER_PAYLOAD = ["email", "sales_channel", "created_at", "financial_status", "fulfillment_status",
@@ -128,42 +135,27 @@ def per_order_rows(acc: DataFrame) -> DataFrame:
                           "shopify_order_name", _ORDER_PAYLOAD, [])
 
 
-def customer_changes(customers: DataFrame, per_email: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Stored customers with names overwritten, and the new customers (without ids).
+def with_stored_ids(per_key: DataFrame, stored: DataFrame, key: str, id_column: str) -> DataFrame:
+    """Add whether each key is ``stored`` and the smallest id it is stored under, as ``stored_id``."""
+    known = smallest_id_per_key(stored, key, id_column).select(
+        key, F.col(id_column).alias("stored_id"), F.lit(True).alias("stored"))
+    return per_key.join(known, key, "left").withColumn("stored", F.coalesce("stored", F.lit(False)))
 
-    A new customer takes email, names and phone from the first batch that names it;
-    any later batch overwrites the names (NULL included), so the final names are the
-    last batch's. Phone, id and ``shopify_customer_id`` of stored rows stay.
-    """
-    upd = per_email.select("email", F.lit(True).alias("_seen"),
-                           F.col("l_first_name").alias("_first"), F.col("l_last_name").alias("_last"))
-    stored = customers.join(upd, "email", "left").select(
-        "customer_id", "shopify_customer_id", "email",
-        F.when(F.col("_seen"), F.col("_first")).otherwise(F.col("first_name")).alias("first_name"),
-        F.when(F.col("_seen"), F.col("_last")).otherwise(F.col("last_name")).alias("last_name"),
-        "phone", "created_at")
-    new = _anti(per_email, customers, "email", "email").select(
-        "email", "first_batch", F.col("l_first_name").alias("first_name"),
-        F.col("l_last_name").alias("last_name"), F.col("f_phone").alias("phone"))
-    return stored, new
-
-
-def product_changes(products: DataFrame, per_sku: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Stored products with prices overwritten, and the new SKUs (without ids).
-
-    A new product takes title, variant and price from the first batch naming the SKU;
-    later batches overwrite only the price, so the final price is the last batch's. A
-    SKU stored twice has the price replaced on every stored row.
+
+#: What a load overwrites in stored rows: the key, and the columns with the source of their values.
+#: Names and prices are those of the last batch that has the key, NULL included.
+OVERWRITTEN = {"customers": ("email", {"first_name": "l_first_name", "last_name": "l_last_name"}),
+               "products": ("sku", {"unit_price": "l_line_price"})}
+
+
+def updated_rows(stored: DataFrame, per_key: DataFrame, table: str) -> DataFrame:
+    """Stored customers or products after the load, and whether each is ``changed``.
+
+    A key stored under several ids is overwritten in each of its rows.
     """
-    upd = per_sku.select("sku", F.lit(True).alias("_seen"), F.col("l_line_price").alias("_price"))
-    stored = products.join(upd, "sku", "left").select(
-        "product_id", "sku", "title", "variant_title",
-        F.when(F.col("_seen"), F.col("_price")).otherwise(F.col("unit_price")).alias("unit_price"),
-        "created_at")
-    new = _anti(per_sku, products, "sku", "sku").select(
-        "sku", "first_batch", F.col("f_line_title").alias("title"),
-        F.col("f_line_variant").alias("variant_title"), F.col("l_line_price").alias("unit_price"))
-    return stored, new
+    key, columns = OVERWRITTEN[table]
+    last = per_key.where("stored").select(key, *[F.col(source).alias(c) for c, source in columns.items()])
+    return overwrite_columns(stored, last, [key], list(columns), changed="changed")
 
 
 def new_orders(orders: DataFrame, per_name: DataFrame) -> DataFrame:
@@ -222,51 +214,30 @@ def new_line_rows(acc: DataFrame, added_orders: DataFrame | None = None) -> Data
     return lines
 
 
-# Tables numbered together, in this order; each new row is placed by (first batch, sort keys).
-_TAGS = ["channels", "customers", "addresses", "products", "orders", "order_items"]
+# Tables that hold a natural key once: the key and how its rows follow from accepted lines.
+_KEYED = {"channels": ("channel_name", per_channel_rows), "customers": ("email", per_email_rows),
+          "products": ("sku", per_sku_rows), "orders": ("shopify_order_name", per_order_rows)}
 
 
-def assign_ids(new_rows: dict[str, tuple[DataFrame, list, str | None]], start: dict[str, int]) -> DataFrame:
-    """Number the new rows of every table in one pass; returns (tag, batch, id, payload...).
-
-    ``new_rows[table]`` is (rows with ``first_batch``, text sort keys, numeric sort key).
-    Row ids continue after ``start[table]`` without gaps, in (first batch, keys) order.
-    The union is range partitioned once; each table's numbers are its global positions
-    minus the position of its first row.
-    """
-    payload_types = {}
-    branches = []
-    for tag, table in enumerate(_TAGS):
-        df, keys, number = new_rows[table]
-        payload = F.struct(*[F.col(c) for c in df.columns if c != "first_batch"])
-        payload_types[table] = df.select(payload.alias("p")).schema["p"].dataType
-        branches.append((tag, table, df, keys, number, payload))
+def additions_per_batch(added: dict[str, DataFrame]) -> DataFrame:
+    """Per ``batch_id`` and table: the rows it adds (``<table>``) and those of all batches before (``<table>_before``)."""
     union = None
-    for tag, table, df, keys, number, payload in branches:
-        cols = [F.lit(tag).alias("_tag"), F.col("first_batch").alias("_batch"),
-                F.array(*[F.col(k).cast("string") for k in keys]).cast("array<string>").alias("_keys"),
-                (F.col(number).cast("long") if number else F.lit(None).cast("long")).alias("_n")]
-        for other in _TAGS:
-            cols.append((payload if other == table else F.lit(None).cast(payload_types[other])).alias(other))
-        part = df.select(*cols)
+    for table, rows in added.items():
+        part = rows.select(F.col("first_batch").alias("batch_id"), F.lit(table).alias("_table"))
         union = part if union is None else union.unionByName(part)
-    order = [F.col("_tag"), F.col("_batch"), F.col("_keys").asc_nulls_first(), F.col("_n")]
-    numbered = with_global_position(union, order, name="_pos")
-    firsts = numbered.groupBy("_tag").agg(F.min("_pos").alias("_first"))
-    starts = F.create_map(*[x for tag, t in enumerate(_TAGS) for x in (F.lit(tag), F.lit(start[t]))])
-    return (numbered.join(F.broadcast(firsts), "_tag")
-            .withColumn("_id", (starts[F.col("_tag")] + F.col("_pos") - F.col("_first") + 1).cast("long"))
-            .drop("_pos", "_first", "_keys", "_n"))
-
+    counts = union.groupBy("batch_id").agg(*[F.count_if(F.col("_table") == t).alias(t) for t in added])
+    return with_totals_before(counts, [F.col("batch_id")], list(added))
 
-def numbered_rows(numbered: DataFrame, table: str, id_col: str) -> DataFrame:
-    """The new rows of one table with their ids and first batch."""
-    return numbered.where(F.col("_tag") == _TAGS.index(table)).select(
-        F.col("_id").alias(id_col), F.col("_batch").alias("batch_id"), f"{table}.*")
 
+def with_new_ids(rows: DataFrame, totals: DataFrame, table: str, order: list[str], start: int) -> DataFrame:
+    """Number rows after ``start`` without gaps, by first batch and then by ``order``.
 
-def _keys(stored: DataFrame, new: DataFrame, key: str, id_col: str) -> DataFrame:
-    return stored.select(key, id_col).unionByName(new.select(key, id_col))
+    Each batch is sorted on its own and continues after the rows of the batches before it.
+    """
+    before = totals.select(F.col("batch_id").alias("first_batch"), F.col(f"{table}_before").alias("_before"))
+    place = F.row_number().over(Window.partitionBy("first_batch").orderBy(*[F.col(c).asc_nulls_first() for c in order]))
+    return (rows.join(before, "first_batch")
+            .withColumn(ID_COLUMN[table], (F.lit(start) + F.col("_before") + place).cast("long")).drop("_before"))
 
 
 # Tables whose new rows refer to rows of other tables.
@@ -297,7 +268,7 @@ def plan_load(store: Store, export_lines: DataFrame, load_time: dt.datetime | No
     ``tables`` limits the work to the tables a caller needs (and the tables their new
     rows refer to); the others are None in the result and count 0 in the batch report.
     """
-    wanted = _with_dependencies(tables or _TAGS)
+    wanted = [t for t in LOAD_ORDER if t in _with_dependencies(tables or LOAD_ORDER)]
     spark = export_lines.sparkSession
     load_time = load_time or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     stamp = F.lit(load_time).cast("timestamp")
@@ -311,94 +282,93 @@ def plan_load(store: Store, export_lines: DataFrame, load_time: dt.datetime | No
         summary = (summary.join(forced, "batch_id", "left")
                    .withColumn("accepted", F.col("accepted") & F.col("_forced").isNull())
                    .drop("_forced"))
+    summary = land(summary, spark, "batches")
     acc = accepted_staging(staged, summary)
 
-    # The per-key rows feed both the numbering and the table writes: land them once,
-    # the three side by side.
-    per_key = [(per_email_rows, "customers"), (per_sku_rows, "products"), (per_order_rows, "orders")]
-
-    def rows_for(item):
-        build, table = item
-        return land(build(acc), spark, f"per_key_{table}") if table in wanted else build(acc)
-
-    with ThreadPoolExecutor(max_workers=len(per_key)) as pool:
-        per_email, per_sku, per_name = pool.map(rows_for, per_key)
-    customers_kept, customers_new = customer_changes(store.customers, per_email)
-    products_kept, products_new = product_changes(store.products, per_sku)
-    orders_new = new_orders(store.orders, per_name)
-    added = orders_new.select("shopify_order_name", "first_batch") if replay_safe else None
-    new_rows = {
-        "channels": (new_channels(store.channels, acc), ["channel_name"], None),
-        "customers": (customers_new, ["email"], None),
-        "addresses": (new_address_tuples(store.addresses, store.customers, acc, replay_safe),
-                      ["email", *ADDRESS_FIELDS], None),
-        "products": (products_new, ["sku"], None),
-        "orders": (orders_new, ["shopify_order_name"], None),
-        "order_items": (new_line_rows(acc, added), [], "line_no"),
-    }
-    new_rows = {t: (rows if t in wanted else rows.where(F.lit(False)), keys, number)
-                for t, (rows, keys, number) in new_rows.items()}
-    start = _max_ids(store, [t for t in _TAGS if t in wanted])
-    start.update({t: 0 for t in _TAGS if t not in wanted})
-    numbered = assign_ids(new_rows, start)
-
-    ch_new = numbered_rows(numbered, "channels", "channel_id").withColumn("created_at", stamp)
-    channels = store.channels.unionByName(conform(ch_new, "channels"))
-    cu_new = (numbered_rows(numbered, "customers", "customer_id")
-              .withColumn("shopify_customer_id", F.lit(None).cast("string")).withColumn("created_at", stamp))
-    customers = customers_kept.unionByName(conform(cu_new, "customers"))
-    pr_new = numbered_rows(numbered, "products", "product_id").withColumn("created_at", stamp)
-    products = products_kept.unionByName(conform(pr_new, "products"))
-
-    # Lookups need only (key, id): stored rows plus the numbered new rows, so resolving a
-    # reference never recomputes the upserts of the merged tables.
-    customer_ids = smallest_id_per_key(_keys(store.customers, cu_new, "email", "customer_id"),
-                                       "email", "customer_id")
-    ad_new = join_lookup(numbered_rows(numbered, "addresses", "address_id"), customer_ids, "email")
-    addresses = store.addresses.unionByName(conform(ad_new.withColumnRenamed("zip", "zip_code"), "addresses"))
-
-    or_new = numbered_rows(numbered, "orders", "order_id")
-    or_new = join_lookup(or_new, customer_ids.withColumnRenamed("email", "f_email"), "f_email")
-    channel_ids = smallest_id_per_key(_keys(store.channels, ch_new, "channel_name", "channel_id"),
-                                      "channel_name", "channel_id", "f_sales_channel")
-    or_new = join_lookup(or_new, channel_ids, "f_sales_channel")
-    or_new = or_new.select("order_id", "shopify_order_name", "customer_id", "channel_id",
-                           *[F.col(source).alias(c) for c, source in _ORDER_VALUES.items()])
-    orders = store.orders.unionByName(conform(or_new, "orders"))
-
-    it_new = numbered_rows(numbered, "order_items", "order_item_id")
-    order_ids = smallest_id_per_key(_keys(store.orders, or_new, "shopify_order_name", "order_id"),
-                                    "shopify_order_name", "order_id", "order_name")
-    product_ids = smallest_id_per_key(_keys(store.products, pr_new, "sku", "product_id"),
-                                      "sku", "product_id", "line_sku")
-    it_new = it_new.join(order_ids, "order_name", "left")
-    it_new = join_lookup(it_new, product_ids, "line_sku")
-    it_new = it_new.select("order_item_id", "order_id", "product_id", F.col("line_quantity").alias("quantity"),
-                           F.col("line_price").alias("unit_price"), F.col("line_discount").alias("item_discount"))
-    items = store.order_items.unionByName(conform(it_new, "order_items"))
-
-    added_per_batch = (numbered.groupBy("_batch").pivot("_tag", list(range(len(_TAGS))))
-                       .agg(F.count(F.lit(1)))
-                       .select(F.col("_batch").alias("batch_id"),
-                               *[F.col(str(i)).alias(f"{t}_added") for i, t in enumerate(_TAGS)]))
-    counts = summary.select("batch_id", "accepted", "lines", "orders").join(added_per_batch, "batch_id", "left")
-    zero = F.lit(0).cast("long")
+    # What the batches hold of each table. Independent tables are landed side by side.
+    def landed_rows(table):
+        if table == "addresses":
+            found = new_address_tuples(store.addresses, store.customers, acc, replay_safe)
+        else:
+            key, build = _KEYED[table]
+            found = with_stored_ids(build(acc), store.table(table), key, ID_COLUMN[table])
+        return land(found, spark, f"batch_{table}")
+
+    with ThreadPoolExecutor(max_workers=len(LOAD_ORDER)) as pool:
+        largest = pool.submit(_max_ids, store, wanted)
+        first = [t for t in wanted if t != "order_items"]
+        rows = dict(zip(first, pool.map(landed_rows, first), strict=True))
+        start = largest.result()
+    added = {t: df.where("NOT stored") if t in _KEYED else df for t, df in rows.items()}
+    if "order_items" in wanted:
+        added["order_items"] = new_line_rows(acc, added["orders"] if replay_safe else None)
+    totals = land(additions_per_batch(added), spark, "additions")
+
+    # Every key of the batches with its id. As tables of their own, these lookups let Spark
+    # measure them and split the rows of a frequent key when it joins them.
+    def landed_ids(table):
+        key, _ = _KEYED[table]
+        new = with_new_ids(added[table], totals, table, [key], start[table])
+        known = rows[table].where("stored").withColumn(ID_COLUMN[table], F.col("stored_id"))
+        return land(known.unionByName(new), spark, f"numbered_{table}")
+
+    keyed = [t for t in wanted if t in _KEYED]
+    with ThreadPoolExecutor(max_workers=len(_KEYED)) as pool:
+        numbered = dict(zip(keyed, pool.map(landed_ids, keyed), strict=True))
+
+    def ids(table, name):
+        key, _ = _KEYED[table]
+        return numbered[table].select(F.col(key).alias(name), ID_COLUMN[table])
+
+    def new_rows(table):
+        if table == "addresses":
+            tuples = with_new_ids(added[table], totals, table, ["email", *ADDRESS_FIELDS], start[table])
+            return tuples.join(ids("customers", "email"), "email", "left").withColumnRenamed("zip", "zip_code")
+        if table == "order_items":
+            items = with_new_ids(added[table], totals, table, ["line_no"], start[table])
+            items = items.join(ids("orders", "order_name"), "order_name", "left")
+            return items.join(ids("products", "line_sku"), "line_sku", "left").withColumnsRenamed(
+                {"line_quantity": "quantity", "line_price": "unit_price", "line_discount": "item_discount"})
+        new = numbered[table].where("NOT stored").withColumn("created_at", stamp)
+        if table == "customers":
+            return new.withColumns({"shopify_customer_id": F.lit(None), "first_name": F.col("l_first_name"),
+                                    "last_name": F.col("l_last_name"), "phone": F.col("f_phone")})
+        if table == "products":
+            return new.withColumnsRenamed(
+                {"f_line_title": "title", "f_line_variant": "variant_title", "l_line_price": "unit_price"})
+        if table == "orders":
+            new = new.join(ids("customers", "f_email"), "f_email", "left")
+            new = new.join(ids("channels", "f_sales_channel"), "f_sales_channel", "left")
+            return new.withColumnsRenamed({source: c for c, source in _ORDER_VALUES.items()})
+        return new
+
+    def with_key(df, table):
+        fields = [F.col(f.name).cast(f.dataType).alias(f.name) for f in STORE_SCHEMAS[table]]
+        return df.select(*fields, F.col(NATURAL_KEY[table]).alias("natural_key"))
+
+    appended = {t: with_key(new_rows(t), t) for t in wanted}
+    updated = {t: updated_rows(store.table(t), numbered[t], t) for t in wanted if t in OVERWRITTEN}
+    kept = {t: updated[t].drop("changed") if t in updated else store.table(t) for t in wanted}
+    result = Store(**{t: kept[t].unionByName(conform(appended[t], t)) if t in wanted else None for t in LOAD_ORDER})
+
+    counts = summary.withColumnRenamed("orders", "orders_named").join(totals, "batch_id", "left")
 
     def when_ok(c):
-        return F.when(F.col("accepted"), F.coalesce(c, zero)).otherwise(zero).cast("long")
+        return F.when(F.col("accepted"), F.coalesce(c, F.lit(0))).otherwise(0).cast("long")
+
+    def count(table):
+        return F.col(table) if table in wanted else F.lit(0)
 
-    loaded = F.col("order_items_added") if replay_safe else F.col("lines")
     report = counts.select(
         "batch_id", "accepted",
-        when_ok(loaded).alias("lines_loaded"),
-        when_ok(F.col("orders_added")).alias("orders_added"),
-        when_ok(F.col("orders") - F.coalesce(F.col("orders_added"), zero)).alias("orders_skipped"),
-        when_ok(F.col("customers_added")).alias("customers_added"),
-        when_ok(F.col("products_added")).alias("products_added"),
-        when_ok(F.col("channels_added")).alias("channels_added"))
-    built = dict(channels=channels, customers=customers, addresses=addresses,
-                 products=products, orders=orders, order_items=items)
-    result_store = Store(**{t: (df if t in wanted else None) for t, df in built.items()})
-    return LoadResult(store=result_store, batches=report, staged=acc,
-                      new_customers=cu_new.select("email", "customer_id", "batch_id"),
-                      load_time=load_time)
+        when_ok(count("order_items") if replay_safe else F.col("lines")).alias("lines_loaded"),
+        when_ok(count("orders")).alias("orders_added"),
+        when_ok(F.col("orders_named") - F.coalesce(count("orders"), F.lit(0))).alias("orders_skipped"),
+        *[when_ok(count(t)).alias(f"{t}_added") for t in ["customers", "products", "channels"]])
+    new_customers = None
+    if "customers" in wanted:
+        new_customers = numbered["customers"].where("NOT stored").select(
+            "email", "customer_id", F.col("first_batch").alias("batch_id"))
+    return LoadResult(store=result, batches=report, staged=acc, added=appended,
+                      changed={t: with_key(df.where("changed"), t) for t, df in updated.items()},
+                      new_customers=new_customers, load_time=load_time)

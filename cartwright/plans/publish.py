@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.money import utc_month, utc_text
-from cartwright.operators.lookup import join_lookup
+from cartwright.operators.lookup import landed_lookup
 from cartwright.operators.sequence import number_rows
-from cartwright.operators.skew import salted_join
+from cartwright.operators.skew import hot_keys, salted_join
 from cartwright.plans import reports as R
 from cartwright.plans.ingest import LoadResult, plan_load
 from cartwright.schemas import REPORT_VIEWS
@@ -107,15 +107,14 @@ def flat_export(store: Store) -> DataFrame:
                      .select("customer_id", *[F.col(f"_a.{c}").alias(c) for c in
                                               ["address1", "address2", "city", "province_code",
                                                "country_code", "zip_code"]]))
+    customers = store.customers.select("customer_id", "email", "first_name", "last_name", "phone").join(
+        first_address, "customer_id")
     lines = store.order_items.withColumnRenamed("unit_price", "line_unit_price").join(store.orders, "order_id")
     lines = lines.join(store.products.select("product_id", "sku", "title", "variant_title"), "product_id")
     # A few customers (a marketplace relay) hold a large share of all orders: split them.
-    lines = salted_join(lines, store.customers.select("customer_id", "email", "first_name", "last_name", "phone"),
-                        "customer_id", spread_by=[F.col("order_item_id")])
-    lines = lines.join(first_address, "customer_id")
-    # Channels are few, but nothing caps their number: count them before broadcasting.
-    lines = join_lookup(lines, store.channels.select("channel_id", "channel_name"), "channel_id", "inner",
-                        measure=True)
+    lines = salted_join(lines, customers, "customer_id", spread_by=[F.col("order_item_id")],
+                        hot=hot_keys(store.orders, "customer_id"))
+    lines = lines.join(store.channels.select("channel_id", "channel_name"), "channel_id")
 
     def money(c):
         return F.col(c).cast("decimal(10,2)").cast("string")
@@ -248,11 +247,7 @@ def restart_safe_ingest(spark: SparkSession, store: Store, export_lines: DataFra
 
 def order_lines_by_name(store: Store) -> DataFrame:
     """Every order line with its order's name and its product's SKU (NULL when unknown)."""
-    orders = store.orders.select("order_id", "shopify_order_name").where(F.col("order_id").isNotNull()) \
-        .groupBy("order_id").agg(F.min("shopify_order_name").alias("shopify_order_name"))
-    products = store.products.select("product_id", "sku").where(F.col("product_id").isNotNull()) \
-        .groupBy("product_id").agg(F.min("sku").alias("sku"))
+    orders = landed_lookup(store.orders, "order_id", "shopify_order_name")
+    products = landed_lookup(store.products, "product_id", "sku")
     return (store.order_items.join(orders, "order_id", "left").join(products, "product_id", "left")
             .select("shopify_order_name", "sku", "quantity", "unit_price", "item_discount"))
-
-

@@ -58,16 +58,6 @@ RAW_EXPORT_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType()) for c in EXPORT_FIELDS])
 
 
-def _typed(kind: str) -> T.DataType:
-    return {"text": T.StringType(), "timestamp": T.TimestampType(), "money": MONEY,
-            "int": T.IntegerType()}[kind]
-
-
-STAGING_SCHEMA = T.StructType(
-    [T.StructField("batch_id", T.StringType()), T.StructField("line_no", T.LongType())]
-    + [T.StructField(c, _typed(kind)) for c, _, kind, _ in EXPORT_COLUMNS]
-    + [T.StructField("bad_columns", T.ArrayType(T.StringType()))])
-
 # The six store tables. The first column of each is its id.
 STORE_SCHEMAS = {
     "channels": T.StructType([
@@ -166,12 +156,9 @@ FOREIGN_KEYS = [
     ("order_items", "product_id", "products", "product_id", "restrict"),
 ]
 
-# Values the store fills in when a load omits a column.
-DEFAULTS = {
-    "orders": {"financial_status": "pending", "fulfillment_status": "unfulfilled",
-               "tax_amount": "0.00", "shipping_fee": "0.00", "total_discount": "0.00"},
-    "order_items": {"item_discount": "0.00"},
-}
+# Texts that stand for columns which a feed of export lines lacks: the defaults of the store.
+FEED_DEFAULTS = {"financial_status": "pending", "fulfillment_status": "unfulfilled",
+                 "tax": "0.00", "shipping": "0.00", "discount": "0.00", "line_discount": "0.00"}
 
 # Names under which the four revenue reports are registered.
 REPORT_VIEWS = {

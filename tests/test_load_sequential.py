@@ -2,7 +2,8 @@
 
 The brute-force side runs in DuckDB: for each accepted batch in ascending id order it
 inserts and updates the six tables exactly as a transactional store would, numbering
-new rows after the current maximum id. The Spark load computes all batches at once.
+new rows after the current maximum id, and counts what the batch added. The Spark load
+computes all batches at once.
 """
 
 from __future__ import annotations
@@ -77,11 +78,21 @@ def sequential_load(folder: str, accepted_rows):
     con.execute("CREATE TABLE staged AS SELECT * FROM staged_df")
     batches = [r[0] for r in con.execute("SELECT DISTINCT batch_id FROM staged ORDER BY batch_id").fetchall()]
     steps = STEPS.replace("$lt", "TIMESTAMPTZ '2026-07-01 00:00:00+00'")
+    counted = ["orders", "customers", "products", "channels"]
+
+    def sizes():
+        return [con.execute(f"SELECT count(*) FROM {t}").fetchone()[0] for t in counted]
+
+    report = []
     for batch in batches:
         con.execute("CREATE OR REPLACE TEMP TABLE b AS SELECT * FROM staged WHERE batch_id = ?", [batch])
+        before = sizes()
         for stmt in [s for s in steps.split(";") if s.strip()]:
             con.execute(stmt)
-    return con
+        orders, *others = [after - b for after, b in zip(sizes(), before, strict=True)]
+        lines, names = con.execute("SELECT count(*), count(DISTINCT order_name) FROM b").fetchone()
+        report.append((batch, True, lines, orders, names - orders, *others))
+    return con, report
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
@@ -89,11 +100,15 @@ def test_set_based_load_equals_batch_by_batch(spark, folder_name):
     folder = os.path.join(data_root(), folder_name)
     result = plan_load(read_store(spark, folder), read_export_lines(spark, folder), LOAD_TIME)
     accepted = result.staged.toPandas()
-    con = sequential_load(folder, accepted)
+    con, report = sequential_load(folder, accepted)
     for table, df in result.store.items():
         expected = [tuple(norm(v) for v in r) for r in con.execute(f"SELECT * FROM {table}").fetchall()]
         actual = [tuple(norm(v) for v in r) for r in df.collect()]
         assert_same_rows(actual, expected)
+    batches = [tuple(r) for r in result.batches.orderBy("batch_id").collect()]
+    assert [r for r in batches if r[1]] == report
+    assert all(r[2:] == (0,) * 6 for r in batches if not r[1])
+    assert len(batches) == read_export_lines(spark, folder).select("batch_id").distinct().count()
 
 
 def test_partial_load_builds_the_same_tables(spark):

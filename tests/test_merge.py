@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cartwright.operators.merge import (
     column_defaults, distinct_rows, insert_if_absent, pick_per_key, upsert_columns)
-from cartwright.schemas import DEFAULTS, STORE_SCHEMAS
+from cartwright.schemas import FEED_DEFAULTS, RAW_EXPORT_SCHEMA
 
 ROWS = [("a", 1, "x"), ("a", 3, "y"), ("a", 3, "y"), ("b", None, None), ("b", 2, "z"), (None, 5, "n"),
         (None, 5, "n")]
@@ -40,8 +40,7 @@ def test_insert_if_absent_and_upsert(spark):
 
 
 def test_column_defaults_fill_only_omitted_columns(spark):
-    schema = STORE_SCHEMAS["orders"]
-    given = spark.createDataFrame([(1, "#1", None)], "order_id long, shopify_order_name string, tax_amount decimal(10,2)")
-    row = column_defaults(given, DEFAULTS["orders"], schema).first()
-    assert row.tax_amount is None
-    assert (row.financial_status, row.fulfillment_status, str(row.shipping_fee)) == ("pending", "unfulfilled", "0.00")
+    given = spark.createDataFrame([("#1", None)], "order_name string, tax string")
+    row = column_defaults(given, FEED_DEFAULTS, RAW_EXPORT_SCHEMA).first()
+    assert row.tax is None
+    assert (row.financial_status, row.fulfillment_status, row.shipping, row.email) == ("pending", "unfulfilled", "0.00", None)
