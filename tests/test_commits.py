@@ -64,7 +64,8 @@ def test_feed_without_columns_takes_defaults(spark):
 def test_load_splits_a_product_that_holds_a_third_of_all_lines(spark):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
                 "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k", "spark.sql.shuffle.partitions": "40",
-                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k"}
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     old = {name: spark.conf.get(name, None) for name in settings}
     rows = [{"order_name": f"#{n}", "line_sku": "S" if n % 3 == 0 else f"S{n}"} for n in range(6000)]
     lines = _lines(spark, rows).repartition(8)
