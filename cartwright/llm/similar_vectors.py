@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by a forest of random-projection trees.
 
-Each tree splits the space again and again at the median of a random direction. Vectors
-near a split go to both sides, so that neighbours are rarely parted, and hardly ever in
-all trees. Vectors are compared within leaves only; each pair is checked exactly.
+Each tree splits the space again and again along random directions. Vectors near a cut go
+to both sides, as many as it takes for a pair at the link distance to stay together in
+most trees, however deep they are. Groups too dense to be cut that way stay whole.
+Vectors are compared within leaves only; each pair is checked exactly.
 """
 
 from __future__ import annotations
@@ -21,41 +22,66 @@ from cartwright.llm.storage import land
 
 #: Vectors from which the trees' medians are taken, at most.
 SAMPLE_ROWS = 20_000
-#: Number of trees; share of a node's vectors on either side of its median that go both ways.
-TREES, OVERLAP = 6, 0.1
+#: Number of trees, and how often one of them may part a pair at the link distance.
+TREES, PARTED = 6, 0.5
+#: Directions tried for a cut; comparisons left by a cut that is taken at once, and by one that is still worth it.
+DIRECTIONS, GOOD_CUT, LEAST_CUT = 8, 0.7, 0.85
 #: Vectors for which a leaf is meant, and that a task compares at once.
-LEAF_ROWS, TASK_ROWS = 600, 2500
-
-
-def grow_tree(vectors: np.ndarray, depth: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Directions and the two bounds of the overlap of each inner node, the children of k being 2k+1 and 2k+2."""
-    nodes = 2**depth - 1
-    directions = random.standard_normal((nodes, vectors.shape[1]))
-    bounds = np.zeros((nodes, 2))
-    members = {0: np.arange(len(vectors))}
-    for node in range(nodes):
-        mine = members.pop(node)
-        if len(mine):
-            along = vectors[mine] @ directions[node]
-            bounds[node] = np.quantile(along, [0.5 - OVERLAP, 0.5 + OVERLAP])
-            half = along <= np.median(along)
-            members[2 * node + 1], members[2 * node + 2] = mine[half], mine[~half]
-        else:
-            members[2 * node + 1] = members[2 * node + 2] = mine
-    return directions, bounds
-
-
-def leaves_of(vectors: np.ndarray, tree: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+LEAF_ROWS, TASK_ROWS = 600, 5000
+#: Rows of a leaf compared with all others at once.
+PIECE = 500
+
+#: Direction and the two bounds of the overlap of each inner node, the children of k being 2k+1 and 2k+2.
+Tree = dict[int, tuple[np.ndarray, float, float]]
+
+
+def _best_cut(vectors: np.ndarray, distance: float, parted: float, random: np.random.Generator):
+    """A direction and an overlap that part at most a share ``parted`` of the pairs at ``distance``; None if all go both ways.
+
+    Along a random direction the ends of such a pair lie a normal variable times
+    ``distance`` apart, and their middles are spread a little less than the vectors.
+    """
+    best, least = None, LEAST_CUT
+    for _ in range(DIRECTIONS):
+        direction = random.standard_normal(vectors.shape[1])
+        along = vectors @ direction
+        shrink = math.sqrt(max(0.0, 1 - distance**2 / 4 / max(along.var(), 1e-12)))
+        reach = np.abs(random.standard_normal((max(1, 400 // len(along)), len(along)))) * distance / 2
+        for at in np.quantile(along, [0.5, 0.25, 0.75]):
+            overlap = max(0.0, np.quantile(reach - shrink * np.abs(along - at), 1 - parted))
+            work = np.mean(along <= at + overlap) ** 2 + np.mean(along >= at - overlap) ** 2
+            if work < least:
+                best, least = (direction, at - overlap, at + overlap), work
+            if least <= GOOD_CUT:
+                return best
+    return best
+
+
+def grow_tree(vectors: np.ndarray, leaf_rows: float, distance: float, random: np.random.Generator) -> Tree:
+    """Cut a sample of vectors until its parts have ``leaf_rows`` or can't be cut without parting close pairs."""
+    tree: Tree = {}
+    depth = 2 + math.ceil(1.3 * math.log2(max(1.0, len(vectors) / leaf_rows)))
+    waiting = [(0, 0, np.arange(len(vectors)))]
+    while waiting:
+        node, level, mine = waiting.pop()
+        if len(mine) > leaf_rows and level < depth and (cut := _best_cut(vectors[mine], distance, PARTED / depth, random)):
+            tree[node] = cut
+            along = vectors[mine] @ cut[0]
+            waiting += [(2 * node + 1, level + 1, mine[along <= cut[2]]), (2 * node + 2, level + 1, mine[along >= cut[1]])]
+    return tree
+
+
+def leaves_of(vectors: np.ndarray, tree: Tree) -> Iterator[tuple[int, np.ndarray]]:
     """Every leaf that vectors fall into, with their row numbers."""
-    directions, bounds = tree
     waiting = [(0, np.arange(len(vectors)))]
     while waiting:
         node, mine = waiting.pop()
-        if node >= len(directions):
+        if node not in tree:
             yield node, mine
         elif len(mine):
-            along = vectors[mine] @ directions[node]
-            waiting += [(2 * node + 1, mine[along <= bounds[node, 1]]), (2 * node + 2, mine[along >= bounds[node, 0]])]
+            direction, low, high = tree[node]
+            along = vectors[mine] @ direction
+            waiting += [(2 * node + 1, mine[along <= high]), (2 * node + 2, mine[along >= low])]
 
 
 def _unit(column: pa.ListArray) -> np.ndarray:
@@ -79,6 +105,18 @@ def _plant(forest):
     return run
 
 
+def _earlier_leaves(lists: list[list[int]], leaf: int) -> np.ndarray:
+    """Which leaves before ``leaf`` hold each row, for those that hold several rows."""
+    rows = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
+    values = np.fromiter((v for x in lists for v in x), np.int64, len(rows))
+    rows, values = rows[values < leaf], values[values < leaf]
+    _, place, sizes = np.unique(values, return_inverse=True, return_counts=True)
+    several = sizes > 1
+    held = np.zeros((len(lists), int(several.sum())), np.float32)
+    held[rows[several[place]], (np.cumsum(several) - 1)[place[several[place]]]] = 1
+    return held
+
+
 def _link_leaf(least: float):
     """Number of links of each vector, and links that connect what is linked, in one task.
 
@@ -88,29 +126,28 @@ def _link_leaf(least: float):
         table = table.sort_by([("leaf", "ascending"), ("id", "ascending")]).combine_chunks()
         ids, leaf, own, blocks, copies = (table[c].to_numpy() for c in ("id", "leaf", "_own", "_blocks", "copies"))
         vectors = _unit(table["vector"].combine_chunks())
-        lists = table["leaves"].to_pylist()
-        shared = np.full((len(ids), max(map(len, lists), default=0)), -1, np.int64)
-        for row, values in enumerate(lists):
-            shared[row, :len(values)] = values
         out_a, out_b, out_n = [], [], []
         starts = np.flatnonzero(np.r_[True, leaf[1:] != leaf[:-1]]) if len(ids) else []
         for first, end in zip(starts, [*starts[1:], len(ids)], strict=True):
-            linked = vectors[first:end] @ vectors[first:end].T >= least
+            here = vectors[first:end]
+            linked = np.vstack([here[at:at + PIECE] @ here.T >= least for at in range(0, len(here), PIECE)])
             np.fill_diagonal(linked, False)
-            counted = np.zeros(end - first, np.int64)
-            rows, columns = np.nonzero(np.triu(linked))
-            for at in range(0, len(rows), 20_000):
-                i, j = first + rows[at:at + 20_000], first + columns[at:at + 20_000]
-                before = np.where(shared[i] < leaf[first], shared[i], -1)
-                new = ~((before[:, :, None] == shared[j][:, None, :]) & (before[:, :, None] >= 0)).any(axis=(1, 2))
-                if blocks[first] > 1:  # members of one block meet in all its tasks, and count in one
-                    ends = {int(table["_first"][first].as_py()), int(table["_second"][first].as_py())}
-                    here = np.array([{b, (b + 1) % int(blocks[first])} == ends for b in range(int(blocks[first]))])
-                    new &= (own[i] != own[j]) | here[own[i]]
-                np.add.at(counted, i[new] - first, copies[j[new]])
-                np.add.at(counted, j[new] - first, copies[i[new]])
-            for row in np.flatnonzero(counted).tolist():
-                out_a.append(ids[first + row]), out_b.append(None), out_n.append(counted[row])
+            some = np.flatnonzero(linked.any(axis=1))
+            if not len(some):
+                continue
+            held = _earlier_leaves(table["leaves"].take(pa.array(first + some)).to_pylist(), leaf[first])
+            block, weight = own[first + some], copies[first + some].astype(np.float64)
+            if blocks[first] > 1:  # members of one block meet in all its tasks, and count in one
+                ends = {int(table["_first"][first].as_py()), int(table["_second"][first].as_py())}
+                counts_here = np.array([{b, (b + 1) % int(blocks[first])} == ends for b in range(int(blocks[first]))])[block]
+            for at in range(0, len(some), PIECE):
+                piece = slice(at, at + PIECE)
+                new = linked[np.ix_(some[piece], some)] & (held[piece] @ held.T == 0)
+                if blocks[first] > 1:
+                    new &= (block[piece, None] != block) | counts_here[piece, None]
+                counted = (new @ weight).astype(np.int64)
+                for row in np.flatnonzero(counted).tolist():
+                    out_a.append(ids[first + some[at + row]]), out_b.append(None), out_n.append(counted[row])
             left = linked.any(axis=1)
             while left.any():
                 seed = int(np.argmax(left))
@@ -153,9 +190,9 @@ def similar_vectors(table: DataFrame, id_column: str = "vec_id", vector_column:
                    "vector_classes").select("id", "copies", "vector")
 
     sample = classes.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("vector").toArrow()["vector"].combine_chunks()
-    depth = max(0, math.ceil(math.log2(max(1, min(classes.count() / LEAF_ROWS, len(sample) / 8)))))
-    random = np.random.default_rng(4)
-    forest = [grow_tree(_unit(sample), depth, random) for _ in range(TREES)] if len(sample) else []
+    leaf_rows = max(8.0, LEAF_ROWS * len(sample) / max(1, classes.count()))
+    distance, random = math.sqrt(max(0.0, 2 - 2 * least_cosine)), np.random.default_rng(4)
+    forest = [grow_tree(_unit(sample), leaf_rows, distance, random) for _ in range(TREES)] if len(sample) else []
     planted = classes.mapInArrow(_plant(table.sparkSession.sparkContext.broadcast(forest)),
                                  "id long, copies long, vector array<double>, leaves array<long>")
     members = land(planted.select("*", F.explode("leaves").alias("leaf"), F.lit(1).alias("weight")), "leaf_members")

@@ -30,5 +30,18 @@ def test_links_equal_all_pairs(spark, monkeypatch):
     assert all((r.n_links, r.component_id, r.kept) == (0, r.vec_id, True) for r in got if r.vec_id is None or r.vec_id >= 1000)
 
 
+def test_links_within_a_dense_group_are_found_at_any_depth(spark, monkeypatch):
+    monkeypatch.setattr(sv, "LEAF_ROWS", 10)  # as deep as for a table of many more rows
+    monkeypatch.setattr(sv, "TASK_ROWS", 700)
+    random = np.random.default_rng(5)
+    centre, around = random.standard_normal(64), random.standard_normal((1000, 64))
+    vectors = np.vstack([0.96 * centre / np.linalg.norm(centre) + 0.28 * around / 8, random.standard_normal((2000, 64))])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    got = sv.similar_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>"))
+    links = np.array([r.n_links for r in got.orderBy("vec_id").collect()])
+    assert (links <= expected).all() and links.sum() >= 0.99 * expected.sum() > 0
+
+
 def test_empty_table(spark):
     assert sv.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
