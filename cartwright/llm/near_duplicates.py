@@ -23,10 +23,10 @@ from cartwright.llm.blocks import TASK, comparison_tasks
 from cartwright.llm.components import connected_components
 from cartwright.llm.storage import land
 
-#: Bands of this many minima. At a similarity of 0.85, a pair shares no band once in 100,000 times.
+#: Bands of this many minima. A pair shares no band once in 100,000 times at a similarity of 0.85, 4 times in 10,000 at 0.8.
 BANDS, ROWS = 20, 5
 #: Pairs whose signatures agree in a smaller share of the minima are not compared in full.
-#: That is seven standard deviations below a true similarity of 0.85.
+#: That is five standard deviations below a true similarity of 0.8.
 LEAST_AGREEMENT = 0.6
 #: Shingles held by one comparison task.
 TASK_SHINGLES = 1_000_000

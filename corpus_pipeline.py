@@ -24,6 +24,8 @@ from cartwright.llm.storage import land
 from cartwright.sources.tables import read_parquet_table
 
 SHARDS = 8
+#: Share of common word sequences, in percent, from which documents are near-duplicates.
+DUPLICATE_PERCENT = 80
 
 
 def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:
@@ -38,7 +40,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def keep_one_of_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    single = _without(docs, near_duplicates(docs).where("NOT kept"))
+    single = _without(docs, near_duplicates(docs, percent=DUPLICATE_PERCENT).where("NOT kept"))
     repeated = land(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated_ids")
     once = single.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
     return single.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
