@@ -3,7 +3,8 @@
 The markup is stripped, each block element becoming a line. Text lengths without links
 are summed over a sliding window of lines: the sum surges where the article begins and
 dives where it ends. Parts that say by their tag, class or id that they aren't article
-text (menus, adverts, comments and the like) are left out first.
+text (menus, adverts, comments and the like) are left out first. Where a page marks its
+article, all lines of it are taken and the windows decide nothing.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,6 +39,10 @@ ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "
                "consent", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation",
                "newsletter", "notice", "popup", "promo", "related", "share", "sidebar", "social", "sponsored",
                "subscribe"}
+#: Elements with a title.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Elements that hold parts of a page together.
+CONTAINERS = {"div", "section", "td"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
@@ -49,12 +55,24 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     return bool(names) and any(w.lower() in ASIDE_NAMES for w in _WORDS.findall(names))
 
 
-def page_lines(page: str, with_asides: bool = False) -> list[tuple[str, int, bool]]:
-    """Lines of a page: text, characters outside links, whether in an article element.
+class Line(NamedTuple):
+    """A line of a page."""
+
+    text: str
+    own: int  # characters outside links
+    marked: bool  # in an article element
+    heading: bool
+    container: int  # number of the innermost container, 0 for the page
+
+
+def page_lines(page: str, with_asides: bool = False) -> tuple[list[Line], list[int]]:
+    """Lines of a page, and for each container the last one that was opened inside it.
 
     Text of asides is left out unless it is asked for.
     """
-    lines: list[tuple[str, int, bool]] = []
+    lines: list[Line] = []
+    inside, around = [0], [("", 0)]
+    heading = False
     parts: list[str] = []
     linked = position = 0
     opened: list[str] = []  # open elements that are an article, an aside or a link
@@ -64,7 +82,7 @@ def page_lines(page: str, with_asides: bool = False) -> list[tuple[str, int, boo
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            lines.append((text, max(0, len(text) - linked), "article" in kinds))
+            lines.append(Line(text, max(0, len(text) - linked), "article" in kinds, heading, around[-1][1]))
         parts.clear()
         linked = 0
 
@@ -76,15 +94,23 @@ def page_lines(page: str, with_asides: bool = False) -> list[tuple[str, int, boo
             linked += len(text) if "link" in kinds else 0
         if not m:
             end_line()
-            return lines
+            for _, number in around:
+                inside[number] = len(inside) - 1
+            return lines, inside
         position = m.end()
         tag = (m[2] or "").lower()
         if not tag:
             continue
         if tag in BLOCKS:
             end_line()
+            heading = tag in HEADINGS and not m[1]
         elif tag in ("br", "td", "th"):
             parts.append(" ")
+        if tag in CONTAINERS and not m[1]:
+            around.append((tag, len(inside)))
+            inside.append(len(inside))
+        elif tag in CONTAINERS and around[-1][0] == tag:
+            inside[around.pop()[1]] = len(inside) - 1
         if m[1]:
             if tag in opened:
                 last = len(opened) - 1 - opened[::-1].index(tag)
@@ -103,22 +129,35 @@ def page_lines(page: str, with_asides: bool = False) -> list[tuple[str, int, boo
 
 def main_text(page: str | None) -> str:
     """The article of a page: one line per block, white space made single spaces."""
-    lines = page_lines(page or "")
-    marked = [line for line in lines if line[2]]
-    lines, least = (marked, 1) if marked else (lines, SURGE)
-    lengths = [own for _, own, _ in lines]
-    sums = [sum(lengths[i:i + WINDOW]) for i in range(len(lengths))]
-    full = [i for i, total in enumerate(sums) if total >= least]
+    lines, inside = page_lines(page or "")
+    if any(line.marked for line in lines):
+        return "\n".join(line.text for line in lines if line.marked)
+    sums = [sum(line.own for line in lines[i:i + WINDOW]) for i in range(len(lines))]
+    full = [i for i, total in enumerate(sums) if total >= SURGE]
     if not full:
         return ""
-    surge = next(i for i in range(full[0], len(lengths)) if lengths[i])
-    dive = max(i for i in range(full[-1], min(full[-1] + WINDOW, len(lengths))) if lengths[i])
-    return "\n".join(text for text, _, _ in lines[surge:dive + 1])
+    surge = next(i for i in range(full[0], len(lines)) if lines[i].own)
+    dive = max(i for i in range(full[-1], min(full[-1] + WINDOW, len(lines))) if lines[i].own)
+
+    def together(line: Line, other: Line) -> bool:
+        """Whether a line stands in the container of another one, or deeper if that isn't the whole page."""
+        return line.container == other.container or 0 < other.container <= line.container <= inside[other.container]
+
+    first = max(range(surge, min(surge + WINDOW, len(lines))), key=lambda i: lines[i].own)
+    last = max(range(max(dive - WINDOW + 1, 0), dive + 1), key=lambda i: lines[i].own)
+    before = surge - 1
+    while before >= 0 and (lines[before].own or lines[before].heading):
+        if lines[before].heading or (surge == before + 1 and together(lines[before], lines[first])):
+            surge = before  # what stands between a heading and the text belongs to them
+        before -= 1
+    while dive + 1 < len(lines) and lines[dive + 1].own and together(lines[dive + 1], lines[last]):
+        dive += 1
+    return "\n".join(line.text for line in lines[surge:dive + 1])
 
 
 def visible_text(page: str | None) -> str:
     """All text of a page, menus and notices included: one line per block."""
-    return "\n".join(text for text, _, _ in page_lines(page or "", with_asides=True))
+    return "\n".join(line.text for line in page_lines(page or "", with_asides=True)[0])
 
 
 def _apply(extract: Callable[[str | None], str]):

@@ -23,6 +23,15 @@ def test_main_text_of_marked_and_unmarked_pages():
     assert main_text("<article>" + "<p>word</p>" * 50_000) == "\n".join(["word"] * 50_000)
 
 
+def test_all_lines_of_an_article_are_kept():
+    text = "A sentence of the article that is long enough to stand out, and then some more of it."
+    assert main_text(f"<article><h1><a>Title</a></h1><p>{text}</p><p><a>Source</a></p></article>") == f"Title\n{text}\nSource"
+    assert main_text("<main><p><a>One</a><p><a>Two</a></main>") == "One\nTwo"
+    items = "".join(f"<li>item {i}</li>" for i in range(6))
+    page = f"<div><a>Home</a></div><div><h1>Title</h1><p>By A. B.</p><p>May 1</p><p>4 min</p><p>{text}</p><ul>{items}</ul></div><div>(c) us</div>"
+    assert main_text(page).split("\n") == ["Title", "By A. B.", "May 1", "4 min", text, *(f"item {i}" for i in range(6))]
+
+
 def test_page_tables(spark):
     pages = spark.createDataFrame([(1, "http://a.b/c", PAGE, "x"), (None, None, None, "y")], "page_id long, url string, html string, text string")
     got = extract_main_text(pages).collect()
