@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 WINDOW, SURGE = 3, 80
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|<[!?/][^>]*>""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Elements whose content is no text.
@@ -39,20 +39,31 @@ ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "
                "consent", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation",
                "newsletter", "notice", "popup", "promo", "related", "share", "sidebar", "social", "sponsored",
                "subscribe"}
-#: Elements with a title.
+#: Words that may stand beside these in a name, as in "share-buttons"; with any other word it may mean something else.
+PART_NAMES = {"area", "articles", "bar", "block", "bottom", "box", "buttons", "container", "content", "form", "global", "icons",
+              "inner", "items", "left", "links", "list", "main", "media", "page", "posts", "primary", "right", "secondary",
+              "section", "signup", "site", "slot", "stories", "thread", "top", "unit", "widget", "wrap", "wrapper"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Elements whose end tag may be left out, and those of the same kind that end them; any block ends a paragraph.
+ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "p": BLOCKS}
 #: Elements that hold parts of a page together.
 CONTAINERS = {"div", "section", "td"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in ("html", "body", "main"):
+    if tag in ("html", "body", "main", "article"):
         return False
     if tag in ASIDE and not (tag == "header" and in_article):
         return True
-    names = " ".join(filter(None, (x for m in _NAMES.finditer(attributes) for x in m.groups())))
-    return bool(names) and any(w.lower() in ASIDE_NAMES for w in _WORDS.findall(names))
+    for m in _NAMES.finditer(attributes):
+        if tag in HEADINGS and m[1].lower() == "id":
+            continue  # the anchor of a section, named by its title
+        for name in (m[2] or m[3] or m[4] or "").split():
+            words = {w.lower() for w in _WORDS.findall(name) if len(w) > 1}
+            if words & ASIDE_NAMES and words <= ASIDE_NAMES | PART_NAMES:
+                return True
+    return False
 
 
 class Line(NamedTuple):
@@ -65,6 +76,23 @@ class Line(NamedTuple):
     container: int  # number of the innermost container, 0 for the page
 
 
+def _end_omitted(tag: str, closing: bool, opened: list[str], kinds: list[str]) -> None:
+    """Close elements without an end tag that end where ``tag`` begins, or where it ends around them."""
+    last = len(opened)
+    if closing:
+        if tag not in ENDED_BY and tag not in HEADINGS and "aside" in kinds and opened[kinds.index("aside")] in ENDED_BY:
+            last = kinds.index("aside")
+    elif any(x in opened for x in ENDED_BY):
+        for k in range(len(opened) - 1, -1, -1):
+            if tag in ENDED_BY.get(opened[k], ()):
+                last = k
+                if opened[k] != "p" or tag not in ("li", "dd", "dt"):
+                    break
+            elif opened[k] in BLOCKS - {"address", "div", "p"} or opened[k] == "button":
+                break
+    del opened[last:], kinds[last:]
+
+
 def page_lines(page: str, with_asides: bool = False) -> tuple[list[Line], list[int]]:
     """Lines of a page, and for each container the last one that was opened inside it.
 
@@ -104,6 +132,8 @@ def page_lines(page: str, with_asides: bool = False) -> tuple[list[Line], list[i
         if tag in BLOCKS:
             end_line()
             heading = tag in HEADINGS and not m[1]
+            if not m[1] or tag not in opened:
+                _end_omitted(tag, bool(m[1]), opened, kinds)
         elif tag in ("br", "td", "th"):
             parts.append(" ")
         if tag in CONTAINERS and not m[1]:

@@ -32,6 +32,20 @@ def test_all_lines_of_an_article_are_kept():
     assert main_text(page).split("\n") == ["Title", "By A. B.", "May 1", "4 min", text, *(f"item {i}" for i in range(6))]
 
 
+def test_only_whole_names_make_an_aside():
+    for name in ("post has-sidebar", "post no-comments", "comments"):
+        assert main_text(f'<article class="{name}"><p>Text</article>') == "Text"
+    assert main_text('<article><h2 id="related">Related</h2><section id="social-policy">Policy</section></article>') == "Related\nPolicy"
+    assert main_text('<article><div class="x share-buttons">Share</div><div id="cookieBanner">OK?</div>Text</article>') == "Text"
+
+
+def test_asides_without_an_end_tag_end_with_the_next_element():
+    assert main_text('<article><p class="notice">Old<p>Next<p>Last</article>') == "Next\nLast"
+    assert main_text('<article><p class="notice">Old<div>Next</div></article>') == "Next"
+    assert main_text('<article><ul><li class="ad">Buy<ul><li>now</ul><li>One</ul><ul><li class="ad">Buy</ul>Two</article>') == "One\nTwo"
+    assert main_text('<article><dl><dt class="ad">Buy<dd>One</dl></article>') == "One"
+
+
 def test_page_tables(spark):
     pages = spark.createDataFrame([(1, "http://a.b/c", PAGE, "x"), (None, None, None, "y")], "page_id long, url string, html string, text string")
     got = extract_main_text(pages).collect()
