@@ -27,10 +27,17 @@ _BEFORE_AT = re.compile(r"[A-Za-z0-9._%+-]+")
 _IP = re.compile(r"[0-9](?<![0-9].)[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN = re.compile(r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?: ?[A-Z0-9]){11,30}")
 _LOCAL_PHONE = re.compile(r"[(0](?<![\w+.-].)(?:(?<=\()[0-9]{2,5}\) ?)?[0-9](?:[ /.-]?[0-9]){5,11}(?![\w-])")
 _IDENTITY = re.compile(r"[0-9](?<![\w.-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])")
 
+#: Length of bank account numbers by country; other countries may have any.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+
 #: Words that make a number of weak form personal, and the distance in characters at which they count.
 CONTEXT = {
     "local_phone": re.compile(r"\b(?:phone|tel|telephone|mobile|cell|call|fax|telefon|mobil|téléphone|teléfono|móvil)\b", re.I),
@@ -55,6 +62,21 @@ def iban_valid(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Valid bank accounts; words or numbers that follow one after a space don't belong to it."""
+    position = 0
+    while m := _IBAN.search(text, position):
+        position = m.start() + 1
+        for end in range(m.end(), m.start() + 14, -1):
+            if text[end - 1] == " " or (text[end:end + 1].isascii() and text[end:end + 1].isalnum()):
+                continue
+            account = text[m.start():end].replace(" ", "")
+            if len(account) >= 15 and IBAN_LENGTHS.get(account[:2], len(account)) == len(account) and iban_valid(account):
+                yield m.start(), end
+                position = end
+                break
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Each address begins where the run of allowed characters before its @ begins."""
     free, at = 0, text.find("@")
@@ -95,14 +117,13 @@ def personal_spans(text: str | None, least_score: float = 0.6) -> list[tuple[int
     text = text or ""
     found = [(*span, 1.0) for span in _base_spans(text)]
     taken = sorted(found)
-    for kind, pattern in (("iban", _IBAN), ("local_phone", _LOCAL_PHONE), ("identity_number", _IDENTITY)):
-        for m in pattern.finditer(text):
-            if kind == "iban" and not iban_valid(m[0].replace(" ", "")):
-                continue
-            near = text[max(0, m.start() - CONTEXT_DISTANCE):m.end() + CONTEXT_DISTANCE]
+    for kind, spans in (("iban", _accounts(text)), ("local_phone", map(re.Match.span, _LOCAL_PHONE.finditer(text))),
+                        ("identity_number", map(re.Match.span, _IDENTITY.finditer(text)))):
+        for start, end in spans:
+            near = text[max(0, start - CONTEXT_DISTANCE):end + CONTEXT_DISTANCE]
             score = FORM_SCORE[kind] + CONTEXT_SCORE * bool(CONTEXT[kind].search(near))
-            if score >= least_score and not any(a < m.end() and m.start() < b for a, b, *_ in taken):
-                found.append((m.start(), m.end(), kind, score))
+            if score >= least_score and not any(a < end and start < b for a, b, *_ in taken):
+                found.append((start, end, kind, score))
     kinds = BASE_KINDS + OTHER_KINDS
     return sorted(found, key=lambda s: (s[0], kinds.index(s[2])))
 

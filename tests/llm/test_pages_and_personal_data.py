@@ -88,6 +88,9 @@ def test_checksums_context_and_long_runs():
         return [s[2] for s in personal_spans(text)]
 
     assert kinds("pay GB82 WEST 1234 5698 7654 32 now") == ["iban"]
+    for after in (" BIC", " 500", " DE89 3704 0044 0532 0130 00"):
+        text = "GB82 WEST 1234 5698 7654 32" + after
+        assert [text[a:b] for a, b, kind, _ in personal_spans(text) if kind == "iban"] == [text[:27], *[after[1:]] * (len(after) > 5)]
     assert kinds("call 020 7946 0018") == ["local_phone"] and kinds("item 020 7946 0018") == []
     assert personal_spans("a" * 300_000 + " " + "1" * 300_000 + "@") == []
     assert [s[2] for s in personal_spans("0" * 5000 + "1.2.3.4")] == ["ip"]
