@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.llm.storage import land
 
+#: The host of a lower-case URL: what follows "//" and a user name, or a name with a dot at the very beginning.
+_HOST = (r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?|(?=[^/?#:@\s]+\.[^/?#:@\s]+(?:[/?#]|:[0-9]|\s*$)))"
+         r"(\[[^\]/?#]*\]|[^/?#:]+)")
+
+
+def host_of(url: str) -> Column:
+    """The host of a URL column in lower case, also of URLs that aren't well-formed; null if there is none."""
+    return F.nullif(F.trim(F.regexp_extract(F.lower(url), _HOST, 1)), F.lit(""))
+
 
 def drop_site_lines(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", text_column: str = "text",
                     most_share: float = 0.2, least_pages: int = 3) -> DataFrame:
@@ -24,7 +33,7 @@ def drop_site_lines(pages: DataFrame, id_column: str = "page_id", url_column: st
     lines = F.filter(F.transform(F.split(F.coalesce(text_column, F.lit("")), "\n"), lambda x: F.trim(x)), lambda x: x != "")
     rows = land(pages.select(
         F.monotonically_increasing_id().alias("_row"), F.col(id_column), F.col(url_column),
-        F.lower(F.try_parse_url(F.col(url_column), F.lit("HOST"))).alias("_host"), lines.alias("_lines")), "page_lines")
+        host_of(url_column).alias("_host"), lines.alias("_lines")), "page_lines")
     held = land(rows.where("_host IS NOT NULL").select("_row", "_host", F.explode(F.array_distinct(
         F.transform("_lines", lambda x: F.xxhash64(x)))).alias("_line")), "lines_of_hosts")
     totals = rows.where("_host IS NOT NULL").groupBy("_host").agg(F.count(F.lit(1)).alias("_pages"))

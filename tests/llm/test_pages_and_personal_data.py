@@ -62,6 +62,15 @@ def test_site_lines_are_judged_by_host(spark):
     assert sorted((r.page_id, r.text, r.n_lines, r.n_dropped) for r in got) == sorted(expected)
 
 
+def test_hosts_of_urls_that_are_not_well_formed(spark):
+    # The user name and password are made up for the test.
+    urls = ["http://my_site.example.com/{}", "HTTP://My_Site.example.com/a b|{}%", "my_site.example.com/{}", "//me:pw@my_site.example.com:80?{}"]
+    rows = [(i, url.format(i), f"menu\nown {i}") for i, url in enumerate(urls)]
+    rows += [(10 + i, url, "menu") for i, url in enumerate(["/a/b", "mailto:a@my_site.example.com", "about:blank", "file:///x", ""])]
+    got = drop_site_lines(spark.createDataFrame(rows, "page_id long, url string, text string")).collect()
+    assert sorted((r.page_id, r.text) for r in got) == [(i, f"own {i}") for i in range(4)] + [(i, "menu") for i in range(10, 15)]
+
+
 def plain_spans(text):
     found = [(m.start(), m.end(), "email") for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
     found += [(m.start(), m.end(), "ip") for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text)
