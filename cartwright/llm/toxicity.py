@@ -25,8 +25,6 @@ from cartwright.llm.storage import land
 ORDER, DISCOUNT = 6, 0.75
 #: Labelled documents that the class counts and the calibration use at most.
 SAMPLE_ROWS = 30_000
-#: Letter sequences in the model that each worker holds, at most (about 100 MB).
-MODEL_ROWS = 4_000_000
 #: A word is judged as if it had this many letters at least; so many words speak for a document.
 SHORT_WORD, TOP_WORDS = 7, 3
 #: Bytes of text worked on at once.
@@ -119,10 +117,7 @@ def _shared_backoff(sequences: DataFrame) -> DataFrame:
 
 def _class_model(counts: DataFrame, backoff: DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     """Log-likelihood ratio of each sequence seen in a class, and of an unseen byte after each context."""
-    least, seen = 1, counts.where("toxic + ordinary > 0")
-    while seen.where(F.col("toxic") + F.col("ordinary") >= least).count() > MODEL_ROWS:
-        least *= 2
-    seen = seen.where(F.col("toxic") + F.col("ordinary") >= least).withColumn("before", F.shiftright("code", 8))
+    seen = counts.where("toxic + ordinary > 0").withColumn("before", F.shiftright("code", 8))
     kinds = [F.sum(F.col(c)).alias(f"{c}_total") for c in ("toxic", "ordinary")]
     kinds += [F.sum((F.col(c) > 0).cast("int")).alias(f"{c}_kinds") for c in ("toxic", "ordinary")]
     contexts = land(seen.groupBy("before").agg(*kinds), "class_contexts")
@@ -175,6 +170,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
 
     ``labels`` holds 1 for toxic and 0 for ordinary documents. A sample of at most
     ``SAMPLE_ROWS`` of them teaches the two classes; the backoff counts cover all texts.
+    Every worker holds all letter sequences of the sample, at about 25 bytes each.
 
     Null and empty texts have no evidence and get the score of a text without any toxic
     word. Repeated rows are scored alike, a null id is kept. Without labels of both classes

@@ -7,7 +7,7 @@ import random
 import pytest
 
 from cartwright.llm.quality import STATISTICS, Condition, score_quality, tree_rules
-from cartwright.llm.toxicity import letter_sequences, score_toxicity
+from cartwright.llm.toxicity import _class_model, letter_sequences, score_toxicity
 from .texts import words
 
 LABELS = "doc_id long, quality int, toxic int"
@@ -53,6 +53,13 @@ def test_rules_of_a_tree():
     assert set(tree_rules(tree)) == {(low,), (high,), *(tuple(sorted((low, s))) for s in second)}
 
 
+def test_rare_letter_sequences_stay_in_large_models(spark):
+    n = 4_100_000
+    counts = spark.range(n).selectExpr("id AS code", "1L AS toxic", "0L AS ordinary")
+    known, _ = _class_model(counts, spark.range(n).selectExpr("id AS suffix", "0.1D AS lower"))
+    assert len(known) == n
+
+
 def test_letter_sequences_stop_at_the_word():
     codes, starts = letter_sequences(b"ab  c ")
     texts = [int(c).to_bytes(8, "big").lstrip(b"\0") for c in codes]
