@@ -18,16 +18,19 @@ from cartwright.llm.quality import score_quality
 from cartwright.llm.sharding import shard_documents
 from cartwright.llm.similar_vectors import similar_vectors
 from cartwright.llm.site_lines import drop_site_lines
+from cartwright.llm.source_divergence import source_divergence
+from cartwright.llm.text_likelihood import score_likelihood
 from cartwright.llm.toxicity import score_toxicity
+from cartwright.llm.word_runs import collapse_runs
 from cartwright.sources.tables import read_parquet_table
 
 #: Scores from which a document counts as good and as toxic.
 GOOD, TOXIC = 0.3, 0.5
 
 
-def held_out(id_column: str = "doc_id") -> Column:
-    """Whether a document's label is kept for testing: a fifth of the ids, by their CRC-32."""
-    return F.crc32(F.col(id_column).cast("string").cast("binary")) % 5 == 0
+def held_out(id_column: str = "doc_id", parts: int = 5) -> Column:
+    """Whether a document is kept for testing: one in ``parts`` (a fifth) of the ids, by their CRC-32."""
+    return F.crc32(F.col(id_column).cast("string").cast("binary")) % parts == 0
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,3 +104,28 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of every document."""
     return near_duplicates(read_parquet_table(spark, folder, "documents"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Likelihood of every document by a model of nine tenths of them, and by word frequencies."""
+    kept_out = held_out(parts=10)
+    scored = score_likelihood(read_parquet_table(spark, folder, "documents"), ~kept_out)
+    return scored.select("doc_id", kept_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_runs(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, the one with most repeats, and hashes of all runs and of the collapsed text."""
+    found = collapse_runs(docs)
+    # An exact comparison of length / period: both runs' lengths times the other's period.
+    best = F.reduce("runs", F.get("runs", F.lit(0)), lambda most, run: F.when(
+        run["length"] * most["period"] > most["length"] * run["period"], run).otherwise(most))
+    listed = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.call_function("div", F.col("best.length") * 1000, F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def source_word_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and the typical terms of each."""
+    return source_divergence(read_parquet_table(spark, folder, "documents"))
