@@ -6,6 +6,10 @@ differ from what the next shorter state predicts by more than chance explains. A
 distribution is smoothed by that of its parent, and each letter of a text is scored in
 the state of the longest suffix before it.
 
+The tree grows with the corpus, so it stays a table: each sequence of letters that occurs
+in a text has a row with the likelihood of its last letter. Workers hold the frequent
+sequences only, and rare ones are looked up by a join.
+
 The plain likelihood by word frequencies is returned beside it, to compare texts with.
 """
 
@@ -18,16 +22,15 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwright.llm.storage import land
 
 #: Letters (bytes) in the longest context, and the absolute discount of its counts.
 LONGEST, DISCOUNT = 6, 0.75
-#: Contexts, letters after them and words that make up a smaller share of the corpus are not held by the
-#: workers. They hold at most 1 / LEAST_LETTERS entries for each length of context and 1 / LEAST_WORDS
-#: words, however large the corpus is. Rarer words are looked up by a join.
+#: Letter sequences and words that make up a smaller share of the corpus are not held by the workers but looked
+#: up by a join. So workers hold at most 1 / LEAST_LETTERS sequences and 1 / LEAST_WORDS words at any size.
 LEAST_LETTERS, LEAST_WORDS = 2e-7, 1e-6
 #: Added to each word's count in the likelihood by word frequencies.
 ADDED = 0.1
@@ -46,8 +49,8 @@ def _words(texts: pa.Array) -> Iterator[list[bytes]]:
 
 
 def _letters(words: list[bytes]) -> bytes:
-    """A text's words, each followed by a space, and its end. No letter is a zero byte."""
-    return b" ".join([*words, END.encode()]).replace(b"\0", b"\1")
+    """A text's words, with spaces between them. No letter is a zero byte."""
+    return b" ".join(words).replace(b"\0", b"\1")
 
 
 def _windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -64,12 +67,12 @@ def _windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return codes[letters > 0], starts
 
 
-def _pieces(texts: pa.Array) -> Iterator[tuple[list[bytes], int]]:
-    """Letters of consecutive texts, about ``PIECE`` bytes at a time, and the number of texts before them."""
+def _pieces(texts: pa.Array) -> Iterator[tuple[list[list[bytes]], int]]:
+    """Words of consecutive texts, about ``PIECE`` bytes at a time, and the number of texts before them."""
     held, size, done = [], 0, 0
     for words in _words(texts):
-        held.append(_letters(words))
-        size += len(held[-1])
+        held.append([*words, END.encode()])
+        size += sum(map(len, words)) + len(words)
         if size > PIECE:
             yield held, done
             held, size, done = [], 0, done + len(held)
@@ -79,9 +82,13 @@ def _pieces(texts: pa.Array) -> Iterator[tuple[list[bytes], int]]:
 
 def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for texts, _ in _pieces(batch.column(0)):
+        lesson = batch.column(1).to_numpy(zero_copy_only=False)
+        for words, first in _pieces(batch.column(0)):
+            texts = [_letters(w) for w in words]
             places, codes = pd.factorize(_windows(texts)[0])
-            yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(np.bincount(places, minlength=len(codes)))], ["code", "n"])
+            taught = np.repeat(lesson[first:first + len(texts)], [len(text) for text in texts])
+            counts = np.bincount(places, taught, len(codes)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], ["code", "n"])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,94 +107,71 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield totals(counts)
 
 
-class SuffixTree:
-    """The states of the tree and the likelihood of letters in them."""
-
-    def __init__(self) -> None:
-        #: By length of context: windows with their log10 likelihood, and states with the log10 share left to their parent.
-        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
-
-    def grow(self, windows: pd.DataFrame, contexts: pd.DataFrame) -> None:
-        """Add the states whose contexts are one letter longer than the longest so far.
-
-        ``windows`` holds the count ``n`` of each context with a letter after it, ``contexts``
-        that of each context. Both may lack rare ones.
-        """
-        codes, seen = windows["code"].to_numpy(), windows["n"].to_numpy() - DISCOUNT
-        before, total = pd.Index(contexts["code"].to_numpy()), contexts["n"].to_numpy()
-        at = before.get_indexer(codes >> 8)
-        lower = 10 ** self.score(codes)
-        spare = 1 - np.bincount(at, seen, len(total)) / total
-        chance = seen / total[at] + spare[at] * lower
-        divergence = np.bincount(at, chance * np.log(chance / lower), len(total))
-        divergence += spare * np.log(spare) * (1 - np.bincount(at, lower, len(total)))
-        # The gain in likelihood must exceed the price of one parameter for each letter told apart.
-        state = total * divergence > np.bincount(at, minlength=len(total)) * np.log(total) / 2
-        self.levels.append((codes, np.log10(np.where(state[at], chance, lower)),
-                            before.to_numpy()[state], np.log10(spare[state])))
-
-    def score(self, codes: np.ndarray) -> np.ndarray:
-        """Log10 likelihood of the last letter of each window after the letters before it."""
-        out, left = np.zeros(len(codes)), np.arange(len(codes))
-        for size in range(len(self.levels), 0, -1):
-            windows, chance, states, spare = self._indexed(size)
-            here = codes[left] & ((1 << (8 * size)) - 1)
-            at = windows.get_indexer(here)
-            out[left[at >= 0]] += chance[at[at >= 0]]
-            left, here = left[at < 0], here[at < 0]
-            at = states.get_indexer(here >> 8)
-            out[left[at >= 0]] += spare[at[at >= 0]]
-        out[left] -= np.log10(_LETTERS)
-        return out
-
-    def _indexed(self, size: int):
-        held = self.__dict__.setdefault("_indexes", {})
-        if size not in held:
-            codes, chance, states, spare = self.levels[size - 1]
-            held[size] = pd.Index(codes), chance, pd.Index(states), spare
-        return held[size]
-
-    def __getstate__(self):
-        return {"levels": self.levels}
-
-
-def learn_suffix_tree(texts: DataFrame) -> SuffixTree:
-    """The tree of a table with one column of texts. Counts cover all texts in full."""
+def _grow(windows: DataFrame, shorter: DataFrame, size: int) -> DataFrame:
+    """Likelihood of the last letter of each window of ``size`` letters.
+
+    ``shorter`` has that of the windows without their first letter, which is what the next
+    shorter state predicts. A context and the letters after it are at most 256 rows.
+    """
+    after = Window.partitionBy(F.shiftright("code", 8))
+    seen = F.col("n") > 0
+    total, kinds = F.greatest(F.sum("n").over(after), F.lit(1)), F.sum(seen.cast("int")).over(after)
+    spare = DISCOUNT * F.col("kinds") / F.col("total")
+    # Both sums are over the letters seen after the context; all others share what is left.
+    gain = F.sum(F.when(seen, F.col("chance") * F.ln(F.col("chance") / F.col("lower")))).over(after)
+    rest = spare * F.ln(spare) * (1 - F.sum(F.when(seen, F.col("lower"))).over(after))
+    # The gain in likelihood must exceed the price of one parameter for each letter told apart. It is null if none was seen.
+    state = F.col("total") * (gain + rest) > F.col("kinds") * F.ln("total") / 2
+    return (windows.where(F.col("size") == size).select("code", "n", F.expr(f"code & {(1 << 8 * (size - 1)) - 1}L").alias("suffix"))
+            .join(shorter.select(F.col("code").alias("suffix"), F.col("chance").alias("lower")), "suffix")
+            .withColumns({"total": total, "kinds": kinds})
+            .withColumn("chance", F.greatest(F.col("n") - DISCOUNT, F.lit(0)) / F.col("total") + spare * F.col("lower"))
+            .withColumn("state", state)
+            .select("code", "n", F.when(F.col("state"), F.col("chance")).otherwise(F.col("lower")).alias("chance")))
+
+
+def letter_likelihoods(texts: DataFrame) -> DataFrame:
+    """The suffix tree of a table of texts, each with a flag whether to learn from it.
+
+    Returns each sequence of ``LONGEST`` + 1 letters in any text as ``code``, how often it occurs
+    in the texts to learn from as ``n``, and the likelihood of its last letter as ``chance``.
+    """
     windows = land(texts.mapInArrow(_count_windows, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")), "windows")
     sizes = F.explode(F.sequence(F.lit(1), F.lit(LONGEST + 1))).alias("size")
-    shorter = (windows.select("code", "n", sizes)
-               .withColumn("code", F.col("code").bitwiseAND(F.expr("shiftleft(1L, 8 * size) - 1")))
-               .groupBy("size", "code").agg(F.sum("n").alias("n")))
-    shorter = land(shorter, "shorter_windows")
-    contexts = shorter.groupBy("size", F.shiftright("code", 8).alias("code")).agg(F.sum("n").alias("n"))
-    least = max((windows.agg(F.sum("n")).first()[0] or 0) * LEAST_LETTERS, 1)
-    frequent, before = (t.where(F.col("n") >= least).toArrow().to_pandas() for t in (shorter, contexts))  # at most 1 / LEAST_LETTERS a size
-    tree = SuffixTree()
+    windows = land(windows.select("code", "n", sizes)
+                   .withColumn("code", F.col("code").bitwiseAND(F.expr("shiftleft(1L, 8 * size) - 1")))
+                   .groupBy("size", "code").agg(F.sum("n").alias("n")), "shorter_windows")
+    tree = texts.sparkSession.range(1).select(F.col("id").alias("code"), F.lit(1 / _LETTERS).alias("chance"))
     for size in range(1, LONGEST + 2):
-        tree.grow(frequent[frequent["size"] == size], before[before["size"] == size])
-    return tree
+        tree = _grow(windows, tree, size)
+    return land(tree, "suffix_tree")
 
 
 def _score(model):
-    """Both likelihoods of each text, but for the words that the workers don't hold: these are listed."""
+    """Both likelihoods of each text, but for words and letter sequences that the workers don't hold: these are listed."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, words, chances = model.value
-        known = dict(zip(words, chances.tolist(), strict=True))
+        codes, letter_chances, words, word_chances = model.value
+        held, letter_chances = pd.Index(codes), np.r_[letter_chances, 0]  # the last is for those not held, at -1
+        known = dict(zip(words, word_chances.tolist(), strict=True))
         for batch in batches:
-            frequent, n_frequent, rare = [], [], []
-            for words in _words(batch.column("text")):
-                values = np.fromiter(map(known.get, [*words, END.encode()], repeat(np.nan)), np.float64, len(words) + 1)
-                missing = np.flatnonzero(np.isnan(values))
-                frequent.append(float(np.nansum(values)))
-                n_frequent.append(len(values) - len(missing))
-                rare.append([words[k] if k < len(words) else END.encode() for k in missing])
-            score = np.zeros(len(rare))
+            rows, ids = batch.column("row"), batch.column("id")
             for texts, first in _pieces(batch.column("text")):
-                codes, starts = _windows(texts)
-                score[first:first + len(texts)] = np.add.reduceat(tree.score(codes), starts)
-            yield pa.RecordBatch.from_pydict({
-                "row": batch.column("row"), "id": batch.column("id"), "score": score, "frequent_score": pa.array(frequent, pa.float64()),
-                "n_frequent": pa.array(n_frequent, pa.int64()), "rare": pa.array(rare, pa.list_(pa.binary())).cast(pa.list_(pa.string()))})
+                frequent, n_frequent, rare = [], [], []
+                for words in texts:
+                    values = np.fromiter(map(known.get, words, repeat(np.nan)), np.float64, len(words))
+                    missing = np.flatnonzero(np.isnan(values))
+                    frequent.append(float(np.nansum(values)))
+                    n_frequent.append(len(values) - len(missing))
+                    rare.append([words[k] for k in missing])
+                codes, starts = _windows([_letters(words) for words in texts])
+                at = held.get_indexer(codes)
+                lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(np.add.reduceat(at < 0, starts, dtype=np.int64))], pa.int32()),
+                                                 pa.array(codes[at < 0]))
+                yield pa.RecordBatch.from_pydict({
+                    "row": rows.slice(first, len(texts)), "id": ids.slice(first, len(texts)),
+                    "score": np.add.reduceat(letter_chances[at], starts), "rare_letters": lists,
+                    "base_score": pa.array(frequent, pa.float64()), "n_known": pa.array(n_frequent, pa.int64()),
+                    "rare_words": pa.array(rare, pa.list_(pa.binary())).cast(pa.list_(pa.string()))})
     return run
 
 
@@ -204,24 +188,35 @@ def score_likelihood(docs: DataFrame, training: Column, id_column: str = "doc_id
     kept. Where ``training`` is null or holds for no row, nothing is learned from the row, or all
     letters are equally likely. Other columns are ignored; texts are read whole.
     """
-    lessons = docs.where(training).select(F.col(text_column).alias("text"))
-    counts = land(lessons.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
+    text, lesson = F.col(text_column).alias("text"), F.coalesce(training, F.lit(False)).alias("lesson")
+    counts = land(docs.where(training).select(text).mapInArrow(_count_words, "word string, n long")
+                  .groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    least = max(total * LEAST_WORDS, 1)
-    frequent = counts.where(F.col("n") >= least).toArrow().to_pandas()  # at most 1 / LEAST_WORDS words
-    share = total + ADDED * (kinds + 1)
-    model = docs.sparkSession.sparkContext.broadcast((
-        learn_suffix_tree(lessons), [w.encode() for w in frequent["word"]], np.log10((frequent["n"].to_numpy() + ADDED) / share)))
-
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    least_word, share = max(total * LEAST_WORDS, 1), total + ADDED * (kinds + 1)
+    word_chance = F.log10((F.coalesce("n", F.lit(0)) + ADDED) / share)
+    tree = letter_likelihoods(docs.select(text, lesson)).select("code", "n", F.log10("chance").alias("chance"))
+    least_letters = max((tree.agg(F.sum("n")).first()[0] or 0) * LEAST_LETTERS, 1)
+    # At most 1 / LEAST_LETTERS and 1 / LEAST_WORDS rows.
+    letters = tree.where(F.col("n") >= least_letters).select("code", "chance").toArrow()
+    words = counts.where(F.col("n") >= least_word).select(F.col("word").cast("binary"), word_chance.alias("chance")).toArrow()
+    model = docs.sparkSession.sparkContext.broadcast((letters["code"].to_numpy(), letters["chance"].to_numpy(),
+                                                      words["word"].to_pylist(), words["chance"].to_numpy()))
+
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), text)
     kind = docs.schema[id_column].dataType.simpleString()
-    scored = land(rows.mapInArrow(_score(model), f"row long, id {kind}, score double, frequent_score double, n_frequent long, "
-                                                 "rare array<string>"), "likelihoods")
-    chance = F.log10((F.coalesce("n", F.lit(0)) + ADDED) / share)
-    rare = (scored.select("row", F.explode("rare").alias("word"))
-            .join(counts.where(F.col("n") < least), "word", "left")
-            .groupBy("row").agg(F.sum(chance).alias("rare_score"), F.count("n").alias("n_rare")))
+    scored = land(rows.mapInArrow(_score(model), f"row long, id {kind}, score double, rare_letters array<long>, "
+                                                 "base_score double, n_known long, rare_words array<string>"), "likelihoods")
+    rare_words = (scored.select("row", F.explode("rare_words").alias("word"))
+                  .join(counts.where(F.col("n") < least_word), "word", "left")
+                  .select("row", word_chance.alias("word"), F.col("n").isNotNull().cast("long").alias("known"), F.lit(0.0).alias("letter")))
+    rare_letters = (scored.select("row", F.explode("rare_letters").alias("code"))
+                    .join(tree.where(F.col("n") < least_letters), "code")
+                    .select("row", F.lit(0.0).alias("word"), F.lit(0).cast("long").alias("known"), F.col("chance").alias("letter")))
+    rare = rare_words.unionByName(rare_letters).groupBy("row").agg(*(F.sum(c).alias(c) for c in ("word", "known", "letter")))
+
+    def plus(column: str, rest: str) -> Column:
+        return (F.col(column) + F.coalesce(rest, F.lit(0))).alias(column)
+
     return scored.join(rare, "row", "left").select(
-        F.col("id").alias(id_column), (F.col("n_frequent") + F.size("rare")).alias("n_tokens"), (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("frequent_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score")
+        F.col("id").alias(id_column), (F.col("n_known") + F.size("rare_words")).alias("n_tokens"), plus("n_known", "known"),
+        F.lit(total).cast("long").alias("train_tokens"), plus("base_score", "word"), plus("score", "letter"))

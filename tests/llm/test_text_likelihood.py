@@ -1,17 +1,18 @@
-"""Likelihoods of texts: word frequencies by a plain count, the suffix tree by its own laws."""
+"""Likelihoods of texts against plain versions of both models."""
 
 from __future__ import annotations
 
 import math
-from collections import Counter
+import random
+from collections import Counter, defaultdict
+from functools import cache
+from itertools import product
 
-import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from cartwright.llm import text_likelihood
-from cartwright.llm.text_likelihood import SuffixTree, learn_suffix_tree, score_likelihood
+from cartwright.llm.text_likelihood import DISCOUNT, END, LONGEST, score_likelihood
 
 from .texts import words
 
@@ -37,31 +38,56 @@ def test_word_frequencies_of_odd_texts(make_docs, odd_rows, monkeypatch, share):
     assert all(r.score < 0 and math.isfinite(r.score) for r in got)
 
 
+def prose(seed, n):
+    """Text of n words from a small vocabulary."""
+    chance, known = random.Random(seed), words(0, 60)
+    return " ".join(chance.choice(known) for _ in range(n))
+
+
 def test_texts_like_the_lessons_are_likelier(make_docs):
-    texts = [(k, " ".join(words(k, 300))) for k in range(1, 80)]
-    strange = " ".join(w[::-1] for w in texts[3][1].split())
-    got = {r.doc_id: r for r in score_likelihood(make_docs([*texts, (400, strange)]), F.expr(LESSON)).collect()}
-    held_out = [r for i, r in got.items() if i % 4 == 0 and i != 400]
-    assert sum(r.score for r in held_out) > got[400].score * len(held_out) * 0.8
-
-
-def test_likelihoods_of_all_next_letters_add_up_to_one(make_docs):
-    docs = make_docs([(k, " ".join(words(k, 200))) for k in range(1, 30)])
-    tree = learn_suffix_tree(docs.select("text"))
-    for context in (b"\0\0\0\0\0\0", b"a b ca", b" of th", b"zzzzzz", "äöü".encode()):
-        after = (int.from_bytes(context, "big") << 8) + np.arange(256)
-        assert (10 ** tree.score(after)).sum() == pytest.approx(1)
-
-
-def test_a_context_that_changes_nothing_is_no_state():
-    tree = SuffixTree()
-    letters = {97: 600, 98: 400}
-    tree.grow(pd.DataFrame({"code": letters.keys(), "n": letters.values()}), pd.DataFrame({"code": [0], "n": [1000]}))
-    # After a, letters are as frequent as ever; after b, only a follows.
-    pairs = {(97, 97): 360, (97, 98): 240, (98, 97): 400}
-    tree.grow(pd.DataFrame({"code": [a * 256 + b for a, b in pairs], "n": pairs.values()}),
-              pd.DataFrame({"code": [97, 98], "n": [600, 400]}))
-    assert tree.levels[1][2].tolist() == [98]
+    strange = " ".join(w[::-1] for w in prose(3, 300).split())
+    rows = [*((k, prose(k, 300)) for k in range(1, 80)), (400, strange)]
+    got = {r.doc_id: r for r in score_likelihood(make_docs(rows), F.expr(LESSON)).collect()}
+    assert min(r.score for i, r in got.items() if i != 400) > got[400].score * 0.6
+
+
+class PlainTree:
+    """The likelihood of a letter after a context, from its definition."""
+
+    def __init__(self, texts):
+        self.after = defaultdict(Counter)
+        for text in texts:
+            padded = bytes(LONGEST) + text
+            for k, size in product(range(LONGEST, len(padded)), range(LONGEST + 1)):
+                self.after[padded[k - size:k]][padded[k]] += 1
+
+    @cache
+    def chances(self, context):
+        if context is None:
+            return [1 / 256] * 256
+        lower, counts = self.chances(context[1:] if context else None), self.after.get(context)
+        if not counts:
+            return lower
+        total = sum(counts.values())
+        spare = DISCOUNT * len(counts) / total
+        own = [max(counts[x] - DISCOUNT, 0) / total + spare * lower[x] for x in range(256)]
+        divergence = sum(p * math.log(p / q) for p, q in zip(own, lower, strict=True))
+        return own if total * divergence > len(counts) * math.log(total) / 2 else lower
+
+    def score(self, text):
+        padded = bytes(LONGEST) + text
+        return sum(math.log10(self.chances(padded[k - LONGEST:k])[padded[k]]) for k in range(LONGEST, len(padded)))
+
+
+@pytest.mark.parametrize("share", [1e-7, 1e-3])
+def test_equals_a_plain_suffix_tree(make_docs, monkeypatch, share):
+    monkeypatch.setattr(text_likelihood, "LEAST_LETTERS", share)  # the greater share makes most letters take the join
+    rows = [(k, prose(k, 40) + " é"[:k % 3]) for k in range(1, 40)]
+    texts = {k: " ".join([*text.split(), END]).encode() for k, text in rows}
+    tree = PlainTree([text for k, text in texts.items() if k % 4])
+    assert all(sum(tree.chances(texts[k][:LONGEST])) == pytest.approx(1) for k in texts)
+    got = score_likelihood(make_docs(rows), F.expr(LESSON)).collect()
+    assert {r.doc_id: r.score for r in got} == {k: pytest.approx(tree.score(text)) for k, text in texts.items()}
 
 
 def test_without_lessons_all_letters_are_alike(make_docs):
