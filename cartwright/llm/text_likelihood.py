@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from cartwright.llm.storage import land
 
 #: Letters (bytes) in the longest context, and the absolute discount of its counts.
-LONGEST, DISCOUNT = 6, 0.75
+LONGEST, DISCOUNT = 5, 0.75
 #: Letter sequences and words that make up a smaller share of the corpus are not held by the workers but looked
 #: up by a join. So workers hold at most 1 / LEAST_LETTERS sequences and 1 / LEAST_WORDS words at any size.
 LEAST_LETTERS, LEAST_WORDS = 2e-7, 1e-6
