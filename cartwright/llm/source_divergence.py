@@ -7,7 +7,7 @@ compared pair by pair. All arithmetic is on whole numbers.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +30,16 @@ BLOCK = 8192
 #: Terms reported for each source.
 TOP_TERMS = 50
 
-#: Runs of letters A-Z, a-z and characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Terms are runs of letters A-Z, a-z and characters beyond ASCII. Letters A-Z become small, all other bytes a space.
+_TERM_BYTES = bytes(x + 32 if 65 <= x <= 90 else x if 97 <= x <= 122 or x > 127 else 32 for x in range(256))
 
 
-def _terms(text: Column) -> Column:
-    """The terms of a text, and the empty term, so that no language's vocabulary is empty."""
-    return F.concat(F.array(F.lit("")), F.regexp_extract_all(F.translate(text, _UPPER, _LOWER), F.lit(TERM), F.lit(0)))
+def _join_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The terms of each text as one string, which is stored faster than a list of them."""
+    for batch in batches:
+        terms = [b" ".join(text.as_py().translate(_TERM_BYTES).split()) for text in batch.column(2).cast(pa.binary())]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(terms, pa.binary()).cast(pa.string())],
+                                         ["lang", "source", "terms"])
 
 
 def _count_terms(docs: DataFrame, lang_no: int) -> tuple[DataFrame, DataFrame, int]:
@@ -157,10 +159,12 @@ def _union(tables: list[DataFrame], none: DataFrame) -> DataFrame:
 def _tokens_by_language(plain: DataFrame, groups: DataFrame, numbers: DataFrame) -> Callable[[int], DataFrame]:
     """Write the terms of each document into a folder for its language; returns a reader of one language."""
     path = fresh_dir(plain.sparkSession, "terms_by_language")
-    keys = groups.join(numbers, "lang").select("lang", "source", "group_no", "lang_no")
-    (plain.join(keys, ["lang", "source"]).select("group_no", "lang_no", _terms(F.col("text")).alias("terms"))
-     .write.partitionBy("lang_no").parquet(path))
-    return lambda k: plain.sparkSession.read.schema("group_no long, terms array<string>").parquet(f"{path}/lang_no={k}")
+    keys = land(groups.join(numbers, "lang").select("lang", "source", "group_no", "lang_no"), "numbered_groups")
+    (plain.select("lang", "source", "text").mapInArrow(_join_terms, "lang string, source string, terms string")
+     .join(keys, ["lang", "source"]).select("group_no", "lang_no", "terms").write.partitionBy("lang_no").parquet(path))
+    # All documents also get the empty term, so that no language's vocabulary is empty.
+    terms = F.split(F.concat(F.lit(" "), "terms"), " ").alias("terms")
+    return lambda k: plain.sparkSession.read.schema("group_no long, terms string").parquet(f"{path}/lang_no={k}").select("group_no", terms)
 
 
 def _pairs(rates: DataFrame, groups: DataFrame) -> DataFrame:
