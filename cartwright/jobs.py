@@ -24,6 +24,7 @@ from cartwright.plans.approx import approx_spend_deciles
 from cartwright.plans.commits import commit_changes
 from cartwright.plans.customers import merge_customers
 from cartwright.plans.ingest import added_order_headers, land, plan_load
+from cartwright.plans.migration import migrate_store
 from cartwright.plans.staging import (
     accepted_staging, batch_acceptance, batch_violations, staged_with_violation_counts, typed_staging)
 from cartwright.schemas import FEED_DEFAULTS, RAW_EXPORT_SCHEMA
@@ -328,6 +329,12 @@ def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     return I.check_foreign_keys(_store(spark, folder), prefix="shop_")
 
 
+def migrate_store_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Move the store into tables that keep all rules; the refused rows and the rules they break."""
+    out_dir = out_dir or fresh_dir(spark, "migrated_store")
+    return migrate_store(_store(spark, folder), out_dir, prefix="shop_")
+
+
 def delete_blockers(spark: SparkSession, folder: str) -> DataFrame:
     """For every customer, channel and product, whether deleting it must be refused."""
     return I.blocked_deletes(_store(spark, folder))

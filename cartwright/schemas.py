@@ -139,6 +139,20 @@ UNIQUE = {
     "order_items": ["order_item_id"],
 }
 
+# Length limits of the store's text columns: those of the export columns that fill them.
+STORE_TEXT_LIMITS = {
+    table: {column: TEXT_LIMITS[source] for column, source in columns.items()} for table, columns in {
+        "channels": {"channel_name": "sales_channel"},
+        "customers": {"email": "email", "first_name": "first_name", "last_name": "last_name", "phone": "phone"},
+        "addresses": {"address1": "address1", "address2": "address2", "city": "city", "province_code": "province_code",
+                      "country_code": "country_code", "zip_code": "zip"},
+        "products": {"sku": "line_sku", "title": "line_title", "variant_title": "line_variant"},
+        "orders": {"shopify_order_name": "order_name", "financial_status": "financial_status",
+                   "fulfillment_status": "fulfillment_status"},
+        "order_items": {},
+    }.items()}
+STORE_TEXT_LIMITS["customers"]["shopify_customer_id"] = 50  # no export column fills it
+
 # Money columns that must be 0 or more, and the quantity that must be above 0.
 NON_NEGATIVE = {
     "products": ["unit_price"],
