@@ -25,6 +25,7 @@ from cartwright.plans.commits import commit_changes
 from cartwright.plans.customers import merge_customers
 from cartwright.plans.ingest import added_order_headers, land, plan_load
 from cartwright.plans.migration import migrate_store
+from cartwright.plans.round_trip import export_round_trip
 from cartwright.plans.staging import (
     accepted_staging, batch_acceptance, batch_violations, staged_with_violation_counts, typed_staging)
 from cartwright.schemas import FEED_DEFAULTS, RAW_EXPORT_SCHEMA
@@ -192,17 +193,7 @@ def products_after_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def orders_after_load(spark: SparkSession, folder: str) -> DataFrame:
     """The orders table after loading, with customer email and channel name; stored names are skipped."""
-    return orders_with_names(_loaded(spark, folder, tables=["orders"]).store)
-
-
-def orders_with_names(store) -> DataFrame:
-    """Orders with the customer's email and the channel's name in place of their ids."""
-    emails = landed_lookup(store.customers, "customer_id", "email")
-    names = landed_lookup(store.channels, "channel_id", "channel_name")
-    return (store.orders.join(emails, "customer_id", "left").join(names, "channel_id", "left")
-            .select("shopify_order_name", "email", "channel_name", "order_date", "financial_status",
-                    "fulfillment_status", "subtotal", "tax_amount", "shipping_fee", "total_discount",
-                    "total_price"))
+    return P.orders_with_names(_loaded(spark, folder, tables=["orders"]).store)
 
 
 def order_lines_after_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,7 +233,7 @@ def load_partial_feed(spark: SparkSession, store: Store, feed: DataFrame, out_di
     per_order = (written.order_items.groupBy("order_id")
                  .agg(F.count(F.lit(1)).alias("line_count"), F.sum(revenue).cast("decimal(22,2)").alias("net_revenue")))
     totals = added.select("order_id", "shopify_order_name").join(per_order, "order_id", "left").drop("order_id")
-    return orders_with_names(written.replace(orders=added)).join(totals, "shopify_order_name")
+    return P.orders_with_names(written.replace(orders=added)).join(totals, "shopify_order_name")
 
 
 def ingest_csv_files_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -292,6 +283,12 @@ def export_flat_csv_job(spark: SparkSession, folder: str, out_dir: str | None =
     return flat
 
 
+def export_round_trip_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the store as CSV files, load them into empty tables and compare both stores table by table."""
+    out_dir = out_dir or fresh_dir(spark, "round_trip")
+    return export_round_trip(_store(spark, folder), out_dir, REPORT_LOAD_TIME)
+
+
 def layout_orders_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite orders partitioned by UTC month, sorted by customer and date; returns the rows as written."""
     out_dir = out_dir or fresh_dir(spark, "orders_by_month")

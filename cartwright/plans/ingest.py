@@ -16,9 +16,9 @@ at once instead of batch by batch:
 Each of these is one aggregation over the accepted lines, keyed by the natural key,
 with ``min``/``max`` over structs (partially aggregated before the shuffle). Stored
 rows keep their ids. New rows get ids after their table's stored maximum, ordered by
-first batch, then natural key (lines by line number). A batch is one export file, so its
-rows are numbered by a window of their own; only one row of counts per batch takes part
-in a total order over all batches.
+first batch, then natural key (lines by line number). A batch is one export file as a
+rule, so its rows are numbered by a window of their own; only one row of counts per batch
+takes part in a total order over all batches. A very large batch is numbered in ranges.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from cartwright.operators.lookup import smallest_id_per_key
 from cartwright.operators.merge import overwrite_columns
-from cartwright.operators.sequence import with_totals_before
+from cartwright.operators.sequence import number_rows, with_totals_before
 from cartwright.plans.staging import accepted_staging, batch_summary, staged_with_violation_counts
 from cartwright.schemas import ID_COLUMN, STORE_SCHEMAS
 from cartwright.session import fresh_dir
@@ -41,6 +41,8 @@ from cartwright.sources.tables import Store, conform
 #: Tables in the order in which a batch is applied to them.
 LOAD_ORDER = ["channels", "customers", "addresses", "products", "orders", "order_items"]
 ADDRESS_FIELDS = ["address1", "address2", "city", "province_code", "country_code", "zip"]
+#: Rows of one batch and table that a single task may sort to number them.
+BATCH_ROWS = 1_000_000
 #: The column of the rows to append that tells people what each is about.
 NATURAL_KEY = {"channels": "channel_name", "customers": "email", "addresses": "email", "products": "sku",
                "orders": "shopify_order_name", "order_items": "order_name"}
@@ -229,13 +231,17 @@ def additions_per_batch(added: dict[str, DataFrame]) -> DataFrame:
     return with_totals_before(counts, [F.col("batch_id")], list(added))
 
 
-def with_new_ids(rows: DataFrame, totals: DataFrame, table: str, order: list[str], start: int) -> DataFrame:
+def with_new_ids(rows: DataFrame, totals: DataFrame, table: str, order: list[str], start: int, most: int = 0) -> DataFrame:
     """Number rows after ``start`` without gaps, by first batch and then by ``order``.
 
-    Each batch is sorted on its own and continues after the rows of the batches before it.
+    Each batch is sorted on its own and continues after the rows of the batches before it. If a
+    batch has more than ``BATCH_ROWS`` rows (``most`` is the largest), all are sorted in ranges instead.
     """
+    order = [F.col(c).asc_nulls_first() for c in order]
+    if most > BATCH_ROWS:
+        return number_rows(rows, [F.col("first_batch").asc(), *order], ID_COLUMN[table], start)
     before = totals.select(F.col("batch_id").alias("first_batch"), F.col(f"{table}_before").alias("_before"))
-    place = F.row_number().over(Window.partitionBy("first_batch").orderBy(*[F.col(c).asc_nulls_first() for c in order]))
+    place = F.row_number().over(Window.partitionBy("first_batch").orderBy(*order))
     return (rows.join(before, "first_batch")
             .withColumn(ID_COLUMN[table], (F.lit(start) + F.col("_before") + place).cast("long")).drop("_before"))
 
@@ -303,12 +309,13 @@ def plan_load(store: Store, export_lines: DataFrame, load_time: dt.datetime | No
     if "order_items" in wanted:
         added["order_items"] = new_line_rows(acc, added["orders"] if replay_safe else None)
     totals = land(additions_per_batch(added), spark, "additions")
+    most = totals.agg(*[F.coalesce(F.max(t), F.lit(0)).alias(t) for t in added]).first()
 
     # Every key of the batches with its id. As tables of their own, these lookups let Spark
     # measure them and split the rows of a frequent key when it joins them.
     def landed_ids(table):
         key, _ = _KEYED[table]
-        new = with_new_ids(added[table], totals, table, [key], start[table])
+        new = with_new_ids(added[table], totals, table, [key], start[table], most[table])
         known = rows[table].where("stored").withColumn(ID_COLUMN[table], F.col("stored_id"))
         return land(known.unionByName(new), spark, f"numbered_{table}")
 
@@ -322,10 +329,10 @@ def plan_load(store: Store, export_lines: DataFrame, load_time: dt.datetime | No
 
     def new_rows(table):
         if table == "addresses":
-            tuples = with_new_ids(added[table], totals, table, ["email", *ADDRESS_FIELDS], start[table])
+            tuples = with_new_ids(added[table], totals, table, ["email", *ADDRESS_FIELDS], start[table], most[table])
             return tuples.join(ids("customers", "email"), "email", "left").withColumnRenamed("zip", "zip_code")
         if table == "order_items":
-            items = with_new_ids(added[table], totals, table, ["line_no"], start[table])
+            items = with_new_ids(added[table], totals, table, ["line_no"], start[table], most[table])
             items = items.join(ids("orders", "order_name"), "order_name", "left")
             return items.join(ids("products", "line_sku"), "line_sku", "left").withColumnsRenamed(
                 {"line_quantity": "quantity", "line_price": "unit_price", "line_discount": "item_discount"})

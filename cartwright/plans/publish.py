@@ -94,18 +94,19 @@ def layout_orders_by_month(orders: DataFrame, out_dir: str, partitions: int | No
     return laid
 
 
-def flat_export(store: Store) -> DataFrame:
+def flat_export(store: Store, ids: tuple[str, ...] = ()) -> DataFrame:
     """The store as the flat 26-column export: one text row per order line.
 
     Lines whose order, product, customer or channel is missing are left out, as are
     customers without an address; a customer's address is the one with the smallest
     id. Money is written with two decimals, times in UTC as 'yyyy-MM-dd HH:mm:ss'.
+    ``ids`` names id columns of the store's tables to add to the rows.
     """
     first_address = (store.addresses.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
                      .agg(F.min(F.struct("address_id", "address1", "address2", "city", "province_code",
                                          "country_code", "zip_code")).alias("_a"))
                      .select("customer_id", *[F.col(f"_a.{c}").alias(c) for c in
-                                              ["address1", "address2", "city", "province_code",
+                                              ["address_id", "address1", "address2", "city", "province_code",
                                                "country_code", "zip_code"]]))
     customers = store.customers.select("customer_id", "email", "first_name", "last_name", "phone").join(
         first_address, "customer_id")
@@ -120,7 +121,7 @@ def flat_export(store: Store) -> DataFrame:
         return F.col(c).cast("decimal(10,2)").cast("string")
 
     return lines.select(
-        F.col("shopify_order_name").alias("order_name"), "email", "first_name", "last_name", "phone",
+        *ids, F.col("shopify_order_name").alias("order_name"), "email", "first_name", "last_name", "phone",
         "address1", "address2", "city", "province_code", "country_code", F.col("zip_code").alias("zip"),
         utc_text(F.col("order_date"), "yyyy-MM-dd HH:mm:ss").alias("created_at"),
         "financial_status", "fulfillment_status",
@@ -251,3 +252,13 @@ def order_lines_by_name(store: Store) -> DataFrame:
     products = landed_lookup(store.products, "product_id", "sku")
     return (store.order_items.join(orders, "order_id", "left").join(products, "product_id", "left")
             .select("shopify_order_name", "sku", "quantity", "unit_price", "item_discount"))
+
+
+def orders_with_names(store: Store) -> DataFrame:
+    """Orders with the customer's email and the channel's name in place of their ids."""
+    emails = landed_lookup(store.customers, "customer_id", "email")
+    names = landed_lookup(store.channels, "channel_id", "channel_name")
+    return (store.orders.join(emails, "customer_id", "left").join(names, "channel_id", "left")
+            .select("shopify_order_name", "email", "channel_name", "order_date", "financial_status",
+                    "fulfillment_status", "subtotal", "tax_amount", "shipping_fee", "total_discount",
+                    "total_price"))

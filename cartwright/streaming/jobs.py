@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwright.jobs import REPORT_LOAD_TIME, orders_with_names
-from cartwright.plans.publish import restart_safe_ingest
+from cartwright.jobs import REPORT_LOAD_TIME
+from cartwright.plans.publish import orders_with_names, restart_safe_ingest
 from cartwright.plans.staging import batch_acceptance
 from cartwright.session import fresh_dir
 from cartwright.sources.tables import read_store
