@@ -3,8 +3,9 @@
 The markup is stripped, each block element becoming a line. Text lengths without links
 are summed over a sliding window of lines: the sum surges where the article begins and
 dives where it ends. Parts that say by their tag, class or id that they aren't article
-text (menus, adverts, comments and the like) are left out first. Where a page marks its
-article, all lines of it are taken and the windows decide nothing.
+text (menus, adverts, comments and the like) are left out first. Where a page has
+``article`` or ``main`` elements, the windows tell which of them hold its text; these are
+taken whole.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 #: Lines in a window, and the text outside links that it must hold to be article text.
 WINDOW, SURGE = 3, 80
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|<[!?/][^>]*>""", re.S)
+# A tag that is never closed ends where the next one begins.
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/<>]*)((?:"[^"]*"|'[^']*'|[^'"<>])*+)>|<[A-Za-z!?/][^<>]*+>?""", re.S)
 _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -34,23 +36,33 @@ BLOCKS = {"address", "article", "aside", "blockquote", "body", "dd", "details",
           "thead", "tr", "ul"}
 #: Elements that stand around the article.
 ASIDE = {"aside", "button", "dialog", "footer", "form", "head", "header", "menu", "nav"}
-#: Words in a class, id or role with the same meaning.
-ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
-               "consent", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation",
-               "newsletter", "notice", "popup", "promo", "related", "share", "sidebar", "social", "sponsored",
-               "subscribe"}
-#: Words that may stand beside these in a name, as in "share-buttons"; with any other word it may mean something else.
-PART_NAMES = {"area", "articles", "bar", "block", "bottom", "box", "buttons", "container", "content", "form", "global", "icons",
+#: The main words of classes, ids and roles with the same meaning. The main word of a name is its last, as in "reader-comments".
+ASIDE_NAMES = {
+    "ad", "ads", "advert", "advertisement", "advertising", "adverts", "alert", "alerts", "banner", "breadcrumb", "breadcrumbs",
+    "comment", "comments", "consent", "cookie", "cookies", "disqus", "footer", "gdpr", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices",
+    "popup", "promo", "promotion", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe"}
+#: Words for a part of a page, which don't change what the word before them says, as in "share-buttons".
+PART_NAMES = {"area", "articles", "bar", "block", "body", "bottom", "box", "buttons", "container", "content", "form", "global", "icons",
               "inner", "items", "left", "links", "list", "main", "media", "page", "posts", "primary", "right", "secondary",
               "section", "signup", "site", "slot", "stories", "thread", "top", "unit", "widget", "wrap", "wrapper"}
+#: Words that make a name tell what stands beside an element, as in "has-sidebar".
+STATE_NAMES = {"has", "hide", "is", "no", "not", "show", "with", "without"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements whose end tag may be left out, and those of the same kind that end them; any block ends a paragraph.
 ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "p": BLOCKS}
 #: Elements that hold parts of a page together.
-CONTAINERS = {"div", "section", "td"}
+CONTAINERS = {"article", "div", "main", "section", "td"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
+def _main_word(name: str) -> str:
+    """The word that says what an element with this class, id or role is; empty if the name tells something else."""
+    words = [w.lower() for w in _WORDS.findall(name) if len(w) > 1]
+    while len(words) > 1 and words[-1] in PART_NAMES:
+        words.pop()
+    return words[-1] if words and not STATE_NAMES & set(words) else ""
+
+
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in ("html", "body", "main", "article"):
         return False
@@ -59,10 +71,8 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     for m in _NAMES.finditer(attributes):
         if tag in HEADINGS and m[1].lower() == "id":
             continue  # the anchor of a section, named by its title
-        for name in (m[2] or m[3] or m[4] or "").split():
-            words = {w.lower() for w in _WORDS.findall(name) if len(w) > 1}
-            if words & ASIDE_NAMES and words <= ASIDE_NAMES | PART_NAMES:
-                return True
+        if any(_main_word(name) in ASIDE_NAMES for name in (m[2] or m[3] or m[4] or "").split()):
+            return True
     return False
 
 
@@ -71,7 +81,7 @@ class Line(NamedTuple):
 
     text: str
     own: int  # characters outside links
-    marked: bool  # in an article element
+    article: int  # container number of the innermost article or main element, 0 outside
     heading: bool
     container: int  # number of the innermost container, 0 for the page
 
@@ -110,7 +120,8 @@ def page_lines(page: str, with_asides: bool = False) -> tuple[list[Line], list[i
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            lines.append(Line(text, max(0, len(text) - linked), "article" in kinds, heading, around[-1][1]))
+            article = next((n for kind, n in reversed(around) if kind in ("article", "main")), 0) if "article" in kinds else 0
+            lines.append(Line(text, max(0, len(text) - linked), article, heading, around[-1][1]))
         parts.clear()
         linked = 0
 
@@ -139,7 +150,9 @@ def page_lines(page: str, with_asides: bool = False) -> tuple[list[Line], list[i
         if tag in CONTAINERS and not m[1]:
             around.append((tag, len(inside)))
             inside.append(len(inside))
-        elif tag in CONTAINERS and around[-1][0] == tag:
+        elif tag in CONTAINERS and (around[-1][0] == tag or tag in ("article", "main") and any(kind == tag for kind, _ in around)):
+            while around[-1][0] != tag:
+                inside[around.pop()[1]] = len(inside) - 1
             inside[around.pop()[1]] = len(inside) - 1
         if m[1]:
             if tag in opened:
@@ -149,6 +162,9 @@ def page_lines(page: str, with_asides: bool = False) -> tuple[list[Line], list[i
             closing = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, position)
             position = closing.end() if closing else len(page)
         elif tag not in VOID:
+            if tag == "a" and tag in opened:  # links don't nest
+                last = opened.index(tag)
+                del opened[last:], kinds[last:]
             kind = ("aside" if not with_asides and _is_aside(tag, m[3], "article" in kinds) else "article" if tag in ("article", "main")
                     else "link" if tag == "a" else "")
             if kind == "article" and "article" not in kinds:
@@ -160,23 +176,33 @@ def page_lines(page: str, with_asides: bool = False) -> tuple[list[Line], list[i
 def main_text(page: str | None) -> str:
     """The article of a page: one line per block, white space made single spaces."""
     lines, inside = page_lines(page or "")
-    if any(line.marked for line in lines):
-        return "\n".join(line.text for line in lines if line.marked)
+    marked = [line for line in lines if line.article]
+    lines = marked or lines
     sums = [sum(line.own for line in lines[i:i + WINDOW]) for i in range(len(lines))]
     full = [i for i, total in enumerate(sums) if total >= SURGE]
+    if not full and marked:
+        full = [sums.index(max(sums))]  # a short article
     if not full:
         return ""
-    surge = next(i for i in range(full[0], len(lines)) if lines[i].own)
-    dive = max(i for i in range(full[-1], min(full[-1] + WINDOW, len(lines))) if lines[i].own)
+    surge = next((i for i in range(full[0], len(lines)) if lines[i].own), full[0])
+    dive = max((i for i in range(full[-1], min(full[-1] + WINDOW, len(lines))) if lines[i].own), default=surge)
+
+    def within(line: Line, container: int) -> bool:
+        """Whether a line stands in a container or deeper, if that isn't the whole page."""
+        return 0 < container <= line.container <= inside[container]
 
     def together(line: Line, other: Line) -> bool:
-        """Whether a line stands in the container of another one, or deeper if that isn't the whole page."""
-        return line.container == other.container or 0 < other.container <= line.container <= inside[other.container]
+        """Whether a line belongs to the text that another one is part of: it stands around the same article, or in the same container."""
+        return within(other, line.article) if marked else line.container == other.container or within(line, other.container)
 
+    if marked:
+        first, last = lines[surge].article, lines[dive].article
+        surge = next(i for i, line in enumerate(lines) if within(line, first))
+        dive = max(i for i, line in enumerate(lines) if within(line, last))
     first = max(range(surge, min(surge + WINDOW, len(lines))), key=lambda i: lines[i].own)
     last = max(range(max(dive - WINDOW + 1, 0), dive + 1), key=lambda i: lines[i].own)
     before = surge - 1
-    while before >= 0 and (lines[before].own or lines[before].heading):
+    while before >= 0 and (lines[before].own or lines[before].heading) and (not marked or together(lines[before], lines[first])):
         if lines[before].heading or (surge == before + 1 and together(lines[before], lines[first])):
             surge = before  # what stands between a heading and the text belongs to them
         before -= 1
@@ -210,7 +236,7 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
                       html_column: str = "html") -> DataFrame:
     """The id, URL and main ``text`` of every page, one row per input row.
 
-    If the page marks its article (``article`` or ``main``), only that part is looked at.
+    If the page has ``article`` or ``main`` elements, only these are looked at.
     A page that is null or has no article text gives an empty text. Repeated rows and
     null ids or URLs are kept; other columns are ignored. Pages are read whole.
     """

@@ -2,14 +2,16 @@
 
 E-mail addresses, IP addresses, payment cards and international phone numbers are found
 by their form alone (cards also pass the Luhn check). Bank accounts (IBAN) pass the
-mod-97 check. Numbers of weaker form, local phone and identity numbers, only count if a
-word near them says what they are.
+mod-97 check. Weaker forms, which are local phone and identity numbers and secrets such as
+access tokens, only count if a word near them says what they are.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 #: Kinds found by form alone, in the order in which spans that start together are listed.
 BASE_KINDS = ("email", "ip", "card", "phone")
 #: Kinds that need a checksum or a context word.
-OTHER_KINDS = ("iban", "local_phone", "identity_number")
+OTHER_KINDS = ("iban", "local_phone", "identity_number", "secret")
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _BEFORE_AT = re.compile(r"[A-Za-z0-9._%+-]+")
@@ -30,6 +32,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?: ?[A-Z0-9]){11,30}")
 _LOCAL_PHONE = re.compile(r"[(0](?<![\w+.-].)(?:(?<=\()[0-9]{2,5}\) ?)?[0-9](?:[ /.-]?[0-9]){5,11}(?![\w-])")
 _IDENTITY = re.compile(r"[0-9](?<![\w.-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])")
+_SECRET = re.compile(r"[A-Za-z0-9_+/=-](?<![A-Za-z0-9_+/=-].)[A-Za-z0-9_+/=-]{19,}+")
 
 #: Length of bank account numbers by country; other countries may have any.
 IBAN_LENGTHS = {country: length for length, countries in {
@@ -38,15 +41,16 @@ IBAN_LENGTHS = {country: length for length, countries in {
     25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
     29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 
-#: Words that make a number of weak form personal, and the distance in characters at which they count.
+#: Words that make a span of weak form personal, and the distance in characters at which they count.
 CONTEXT = {
     "local_phone": re.compile(r"\b(?:phone|tel|telephone|mobile|cell|call|fax|telefon|mobil|téléphone|teléfono|móvil)\b", re.I),
     "identity_number": re.compile(r"\b(?:ssn|social security|identity|id number|passport|tax id)\b", re.I),
+    "secret": re.compile(r"(?<![a-z])(?:token|secret|password|credentials?|(?:api|access|private)[ _-]?key|bearer)(?![a-z])", re.I),
     "iban": re.compile(r"\b(?:iban|account|bank|konto|compte|cuenta)\b", re.I),
 }
 CONTEXT_DISTANCE = 40
 #: Score of a span from its form and checksum; a context word adds CONTEXT_SCORE.
-FORM_SCORE = {"iban": 0.7, "local_phone": 0.3, "identity_number": 0.4}
+FORM_SCORE = {"iban": 0.7, "local_phone": 0.3, "identity_number": 0.4, "secret": 0.3}
 CONTEXT_SCORE = 0.3
 
 
@@ -94,6 +98,13 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", after)
 
 
+def _secrets(text: str) -> Iterator[tuple[int, int]]:
+    """Long runs of letters and digits mixed."""
+    for m in _SECRET.finditer(text):
+        if any(map(str.isdigit, m[0])) and any(map(str.isalpha, m[0])):
+            yield m.span()
+
+
 def _base_spans(text: str) -> Iterator[tuple[int, int, str]]:
     for start, end in _emails(text):
         yield start, end, "email"
@@ -116,13 +127,15 @@ def personal_spans(text: str | None, least_score: float = 0.6) -> list[tuple[int
     """
     text = text or ""
     found = [(*span, 1.0) for span in _base_spans(text)]
-    taken = sorted(found)
+    taken = sorted((start, end) for start, end, *_ in found)
+    reach = [0, *accumulate((end for _, end in taken), max)]  # how far the first spans go
     for kind, spans in (("iban", _accounts(text)), ("local_phone", map(re.Match.span, _LOCAL_PHONE.finditer(text))),
-                        ("identity_number", map(re.Match.span, _IDENTITY.finditer(text)))):
+                        ("identity_number", map(re.Match.span, _IDENTITY.finditer(text))),
+                        ("secret", _secrets(text))):
         for start, end in spans:
             near = text[max(0, start - CONTEXT_DISTANCE):end + CONTEXT_DISTANCE]
             score = FORM_SCORE[kind] + CONTEXT_SCORE * bool(CONTEXT[kind].search(near))
-            if score >= least_score and not any(a < end and start < b for a, b, *_ in taken):
+            if score >= least_score and reach[bisect_left(taken, (end,))] <= start:
                 found.append((start, end, kind, score))
     kinds = BASE_KINDS + OTHER_KINDS
     return sorted(found, key=lambda s: (s[0], kinds.index(s[2])))

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+import time
+
+import pytest
 
 from cartwright.llm.main_text import extract_main_text, main_text, visible_text
 from cartwright.llm.personal_data import find_personal_data, iban_valid, luhn_valid, personal_spans
@@ -39,6 +42,34 @@ def test_only_whole_names_make_an_aside():
     assert main_text('<article><div class="x share-buttons">Share</div><div id="cookieBanner">OK?</div>Text</article>') == "Text"
 
 
+@pytest.mark.parametrize("name", [
+    "reader-comments", "user-comments", "post-comments", "comment-list", "article-sidebar", "gdpr-banner", "google-ad", "author-notice",
+    "advertising", "alert", "readerComments"])
+def test_the_last_word_of_a_name_makes_an_aside(name):
+    assert main_text(f'<main><h1>Title</h1><p>Text</p><div class="{name}"><p>Gone</div><p>End</main>') == "Title\nText\nEnd"
+
+
+@pytest.mark.parametrize("name", ["has-sidebar", "no-comments", "social-policy", "ad-free-story", "content-with-sidebar", "commentary"])
+def test_other_words_of_a_name_make_no_aside(name):
+    assert main_text(f'<main><h1>Title</h1><div class="{name}"><p>Text</div></main>') == "Title\nText"
+
+
+def test_windows_choose_among_marked_articles():
+    text = "A sentence of the article that is long enough to stand out, and then some more of it."
+    teasers = "".join(f"<article><h3><a>Story {i}</a></h3></article>" for i in range(4))
+    article = f"<article><h1>Title</h1><p>{text}</p><p>{text}</p><p><a>Source</a></article>"
+    for page in (article, f"{teasers}{article}", f"{article}{teasers}", f"{teasers}{article}{teasers}"):
+        assert main_text(f"<main>{page}</main>") == f"Title\n{text}\n{text}\nSource"
+    assert main_text(f"<main>{teasers}<h1>Title</h1><p>By A. B.</p><article><p>{text}</article></main>") == f"Title\nBy A. B.\n{text}"
+
+
+@pytest.mark.parametrize("junk", ["<a ", '<a "', "</ ", "<a>x", "<p <", "<!-"])
+def test_time_follows_the_length_of_broken_markup(junk):
+    start = time.process_time()
+    main_text("<p>Text" + junk * 100_000)
+    assert time.process_time() - start < 5
+
+
 def test_asides_without_an_end_tag_end_with_the_next_element():
     assert main_text('<article><p class="notice">Old<p>Next<p>Last</article>') == "Next\nLast"
     assert main_text('<article><p class="notice">Old<div>Next</div></article>') == "Next"
@@ -105,6 +136,21 @@ def test_checksums_context_and_long_runs():
     assert [s[2] for s in personal_spans("0" * 5000 + "1.2.3.4")] == ["ip"]
 
 
+def test_secrets_need_a_word_that_names_them():
+    key = "4d44c79e8bf7c55759c4958dd60ed83d2ef8cd4e"  # made up for the test
+    for text, found in ((f'token = "{key}"', 1), (f"API_KEY={key.upper()}", 1), (f"commit {key}", 0), (f"token {'a' * 40}", 0), ("token a1b2c3", 0)):
+        assert [s[2] for s in personal_spans(text)] == ["secret"] * found
+
+
+def test_spans_near_very_many_others():
+    # A contact list with numbers made up for the test.
+    text = "".join(f"tel 030 {k:07d} or +49 30 {k:09d}\n" for k in range(50_000))
+    start = time.process_time()
+    kinds = [s[2] for s in personal_spans(text)]
+    assert kinds.count("phone") == kinds.count("local_phone") == 50_000
+    assert time.process_time() - start < 10
+
+
 def test_personal_data_table(spark, make_docs, odd_rows):
     got = find_personal_data(make_docs([*odd_rows, (50, "é a.b@c.org")])).collect()
     assert len(got) == len(odd_rows) + 1
