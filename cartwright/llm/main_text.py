@@ -195,12 +195,11 @@ def main_text(page: str | None) -> str:
         """Whether a line belongs to the text that another one is part of: it stands around the same article, or in the same container."""
         return within(other, line.article) if marked else line.container == other.container or within(line, other.container)
 
-    if marked:
-        first, last = lines[surge].article, lines[dive].article
-        surge = next(i for i, line in enumerate(lines) if within(line, first))
-        dive = max(i for i, line in enumerate(lines) if within(line, last))
     first = max(range(surge, min(surge + WINDOW, len(lines))), key=lambda i: lines[i].own)
     last = max(range(max(dive - WINDOW + 1, 0), dive + 1), key=lambda i: lines[i].own)
+    if marked:
+        surge = next(i for i, line in enumerate(lines) if within(line, lines[first].article))
+        dive = max(i for i, line in enumerate(lines) if within(line, lines[last].article))
     before = surge - 1
     while before >= 0 and (lines[before].own or lines[before].heading) and (not marked or together(lines[before], lines[first])):
         if lines[before].heading or (surge == before + 1 and together(lines[before], lines[first])):
