@@ -56,7 +56,7 @@ class LoadResult:
     store: Store               # the six tables after the last accepted batch
     batches: DataFrame         # one row per batch: verdict and what it changed
     staged: DataFrame          # typed lines of accepted batches (landed as a table)
-    added: dict[str, DataFrame]    # per table: rows the load appends, with their natural_key
+    added: dict[str, DataFrame]    # per table: rows the load appends, with their natural_key and batch_id
     changed: dict[str, DataFrame]  # stored customers and products with new values, likewise
     new_customers: DataFrame   # email, customer_id, batch_id of customers the load adds
     load_time: dt.datetime
@@ -160,6 +160,18 @@ def updated_rows(stored: DataFrame, per_key: DataFrame, table: str) -> DataFrame
     return overwrite_columns(stored, last, [key], list(columns), changed="changed")
 
 
+def values_per_batch(acc: DataFrame, table: str) -> DataFrame:
+    """What each batch writes to the customers or products that it names: ``batch_id``, key and values.
+
+    The values are those of the batch's chosen row, as in :func:`first_and_last`.
+    """
+    key, columns = OVERWRITTEN[table]
+    values = [F.col(source.removeprefix("l_")).alias(c) for c, source in columns.items()]
+    chosen = F.min(F.struct((-_micros("created_at")).alias("t"), "line_no", *values)).alias("_c")
+    named = acc.groupBy("batch_id", F.col("line_sku" if key == "sku" else key).alias(key)).agg(chosen)
+    return named.select("batch_id", key, F.col(key).alias("natural_key"), *[F.col(f"_c.{c}").alias(c) for c in columns])
+
+
 def new_orders(orders: DataFrame, per_name: DataFrame) -> DataFrame:
     """One header per order name not stored yet, from the first batch naming it.
 
@@ -349,11 +361,11 @@ def plan_load(store: Store, export_lines: DataFrame, load_time: dt.datetime | No
             return new.withColumnsRenamed({source: c for c, source in _ORDER_VALUES.items()})
         return new
 
-    def with_key(df, table):
+    def with_key(df, table, *more):
         fields = [F.col(f.name).cast(f.dataType).alias(f.name) for f in STORE_SCHEMAS[table]]
-        return df.select(*fields, F.col(NATURAL_KEY[table]).alias("natural_key"))
+        return df.select(*fields, F.col(NATURAL_KEY[table]).alias("natural_key"), *more)
 
-    appended = {t: with_key(new_rows(t), t) for t in wanted}
+    appended = {t: with_key(new_rows(t), t, F.col("first_batch").alias("batch_id")) for t in wanted}
     updated = {t: updated_rows(store.table(t), numbered[t], t) for t in wanted if t in OVERWRITTEN}
     kept = {t: updated[t].drop("changed") if t in updated else store.table(t) for t in wanted}
     result = Store(**{t: kept[t].unionByName(conform(appended[t], t)) if t in wanted else None for t in LOAD_ORDER})

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwright.jobs import REPORT_LOAD_TIME
-from cartwright.plans.publish import orders_with_names, restart_safe_ingest
+from cartwright.plans.commits import with_commits
+from cartwright.plans.publish import orders_with_names
 from cartwright.plans.staging import batch_acceptance
 from cartwright.session import fresh_dir
-from cartwright.sources.tables import read_store
+from cartwright.sources.tables import read_parquet_table, read_store
 from cartwright.streaming import ingest as SI
 from cartwright.streaming import reports as SR
 
@@ -47,22 +48,22 @@ def streamed_batch_acceptance(spark: SparkSession, folder: str, state_dir: str |
 
 
 def streamed_ingest_orders(spark: SparkSession, folder: str, state_dir: str | None = None,
-                           batches_per_commit: int | None = None,
                            expected_lines: DataFrame | None = None) -> DataFrame:
     """Load streamed export lines batch by batch; returns the orders table afterwards.
 
-    ``expected_lines`` (``batch_id``, ``lines``) tells how many lines each batch has; a
-    batch of which fewer have arrived, or that it doesn't name, waits for a later run.
-
-    Complete batches are loaded in ascending id order through the commit log of the
-    restartable load, which writes the six tables after every ``batches_per_commit``
-    batches (by default once for all batches a run completed).
+    ``expected_lines`` (``batch_id``, ``lines``) tells how many lines each batch has; by default the
+    table ``export_manifest`` does. After each micro-batch all batches whose turn has come are
+    loaded, each as a commit of what it changes in the six tables. When everything has streamed,
+    complete batches that wait for incomplete ones are loaded too.
     """
     state_dir = state_dir or fresh_dir(spark, "stream_ingest")
-    lines = SI.export_lines_stream(spark, folder)
-    SI.run_landing_stream(lines, state_dir).awaitTermination()
-    landed = SI.read_landing(spark, f"{state_dir}/landing")
-    store = restart_safe_ingest(spark, read_store(spark, folder), landed, f"{state_dir}/store",
-                                load_time=REPORT_LOAD_TIME, replay_safe=False,
-                                batches_per_commit=batches_per_commit, expected_lines=expected_lines)
-    return orders_with_names(store)
+    store = read_store(spark, folder)
+    if expected_lines is None:
+        expected_lines = read_parquet_table(spark, folder, "export_manifest").withColumnRenamed("line_count", "lines")
+
+    def load(pass_incomplete: bool = False) -> None:
+        SI.load_ready_batches(spark, store, state_dir, expected_lines, REPORT_LOAD_TIME, pass_incomplete)
+
+    SI.run_landing_stream(SI.export_lines_stream(spark, folder), state_dir, after_landing=load).awaitTermination()
+    load(pass_incomplete=True)
+    return orders_with_names(with_commits(spark, store, f"{state_dir}/store"))

@@ -8,9 +8,12 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartwright.jobs import load_partial_feed
-from cartwright.plans.commits import commit_changes, with_commits
+from cartwright.operators.integrity import delete_orders
+from cartwright.plans.commits import (
+    commit_batches, commit_changes, commit_deletes, delete_orders_by_commit, fold_commits, read_log, with_commits)
 from cartwright.plans.ingest import plan_load
 from cartwright.schemas import EXPORT_FIELDS, FEED_DEFAULTS, RAW_EXPORT_SCHEMA
 from cartwright.sources.tables import empty_store, read_export_lines, read_store
@@ -51,6 +54,34 @@ def test_committed_changes_give_the_loaded_store(spark, folder_name):
         assert renamed == {r.natural_key: r.row_count for r in changes if (r.table_name, r.change) == ("customers", "update")}
 
 
+def test_each_batch_is_a_commit_and_commits_can_be_folded(spark, sf0001):
+    store, lines = read_store(spark, sf0001), read_export_lines(spark, sf0001)
+    target = tempfile.mkdtemp(prefix="commits-")
+    result = plan_load(store, lines, LOAD_TIME)
+    commit_batches(spark, result, target)
+    log = read_log(spark, target).orderBy("seq").collect()
+    assert [r.batch_id for r in log] == sorted(r.batch_id for r in result.batches.collect())
+    half = log[len(log) // 2]
+    earlier = plan_load(store, lines.where(F.col("batch_id") <= half.batch_id), LOAD_TIME).store
+    for table, rows in with_commits(spark, store, target, half.seq).items():
+        assert_same_rows(rows_of_spark(rows), rows_of_spark(earlier.table(table)))
+
+    doomed = result.store.orders.where("order_id % 100 = 7")
+    delete_orders_by_commit(spark, store, target, doomed)
+    expected = delete_orders(result.store, doomed)
+    written = spark.read.parquet(f"{target}/changes/orders").where("change = 'delete'")
+    assert 0 < written.count() == doomed.count() < result.store.orders.count() / 50
+    commit_deletes(spark, target, {"addresses": store.addresses.limit(0)})
+    for after in (with_commits(spark, store, target), fold_commits(spark, store, target), with_commits(spark, store, target)):
+        for table, rows in after.items():
+            assert_same_rows(rows_of_spark(rows), rows_of_spark(expected.table(table).select(*rows.columns)))
+    # A row that is added again after it was deleted is there.
+    commit_batches(spark, plan_load(with_commits(spark, store, target), lines, LOAD_TIME), target)
+    again = with_commits(spark, store, target).orders
+    assert again.join(doomed, "shopify_order_name", "left_semi").count() >= doomed.join(
+        result.added["orders"], "order_id", "left_semi").count() > 0
+
+
 def test_feed_without_columns_takes_defaults(spark):
     feed = _lines(spark, [{"line_price": "2"}, {"order_name": "#2", "line_quantity": "3"}, {}]).drop(*FEED_DEFAULTS)
     out = load_partial_feed(spark, empty_store(spark), feed, tempfile.mkdtemp(prefix="feed-") + "/store", LOAD_TIME)

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
 
 from cartwright import jobs
 from cartwright.plans import reports as R
+from cartwright.plans.commits import read_log, with_commits
 from cartwright.plans.publish import restart_safe_ingest
 from cartwright.plans.staging import batch_acceptance
+from cartwright.schemas import RAW_EXPORT_SCHEMA
 from cartwright.sources.tables import read_export_lines, read_store
+from cartwright.streaming import ingest as SI
 from cartwright.streaming import jobs as SJ
 from cartwright.streaming import reports as SR
 from conftest import assert_same_rows, data_root, rows_of_spark
@@ -66,15 +71,45 @@ def test_a_batch_waits_until_all_its_lines_have_arrived(spark):
     late = (F.col("batch_id") == parted) & (F.col("line_no") % 2 == 0)
     lines.where(~late).repartition(3).write.parquet(f"{folder}/export_lines.parquet")
     SJ.streamed_ingest_orders(spark, folder, state, expected_lines=counts)
-    log = spark.read.parquet(f"{state}/store/log")
+    log = read_log(spark, f"{state}/store")
     assert log.where(F.col("batch_id") == parted).count() == 0 and log.count() == counts.count() - 1
     lines.where(late).write.mode("append").parquet(f"{folder}/export_lines.parquet")
     SJ.streamed_ingest_orders(spark, folder, state, expected_lines=counts)
-    tables = spark.read.parquet(f"{state}/store/log").orderBy(F.desc("seq")).first().tables
-    assert spark.read.parquet(f"{tables}/order_items").count() == \
+    assert read_log(spark, f"{state}/store").count() == counts.count()
+    assert with_commits(spark, read_store(spark, folder), f"{state}/store").order_items.count() == \
         jobs.table_sizes_after_load(spark, source).where("table_name = 'order_items'").first().row_count
 
 
+def test_a_complete_batch_waits_for_those_before_it(spark, sf0001):
+    """The first batch is still incomplete when the others have arrived."""
+    state, store = tempfile.mkdtemp(prefix="stream-state-"), read_store(spark, sf0001)
+    lines = read_export_lines(spark, sf0001).dropDuplicates(["batch_id", "line_no"])
+    names = sorted(r.batch_id for r in lines.select("batch_id").distinct().collect())
+    expected = lines.groupBy("batch_id").agg(F.count(F.lit(1)).alias("lines"))
+    first_line = (F.col("batch_id") == names[0]) & (F.col("line_no") == 2)
+
+    def loaded_after(arriving, **kwargs):
+        SI.land_new_lines(f"{state}/landing")(arriving, 0)
+        SI.load_ready_batches(spark, store, state, expected, **kwargs)
+        return [r.batch_id for r in read_log(spark, f"{state}/store").orderBy("seq").collect()]
+
+    assert loaded_after(lines.where(~first_line)) == []
+    assert loaded_after(lines.where(~first_line), pass_incomplete=True) == names[1:]
+    assert loaded_after(lines.where(first_line)) == [*names[1:], names[0]]
+    assert loaded_after(lines) == [*names[1:], names[0]]
+
+
+def test_landing_reads_only_the_folders_of_arriving_batches(spark, sf0001):
+    state, lines = tempfile.mkdtemp(prefix="stream-state-"), read_export_lines(spark, sf0001)
+    SI.land_new_lines(state)(lines, 0)
+    one, landed = lines.select("batch_id").first().batch_id, SI.read_landing(spark, state).count()
+    others = [p for p in Path(state).glob("batch_id=*") if unquote(p.name) != f"batch_id={one}"]
+    for folder in others:
+        (folder / "part-0.parquet").write_text("no Parquet; made up, so that reading it fails")
+    SI.land_new_lines(state)(lines.where(F.col("batch_id") == one), 1)
+    assert others and spark.read.option("ignoreCorruptFiles", True).schema(RAW_EXPORT_SCHEMA).parquet(state).count() == landed
+
+
 def test_late_lines_of_a_loaded_batch_are_an_error(spark):
     folder = os.path.join(data_root(), "sf0.001")
     store, lines, state = read_store(spark, folder), read_export_lines(spark, folder), tempfile.mkdtemp(prefix="late-")
@@ -85,8 +120,6 @@ def test_late_lines_of_a_loaded_batch_are_an_error(spark):
 
 
 def test_landing_twice_adds_nothing(spark):
-    from cartwright.streaming import ingest as SI
-
     folder = os.path.join(data_root(), "sf0.001")
     state = tempfile.mkdtemp(prefix="landing-")
     for _ in range(2):
