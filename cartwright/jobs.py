@@ -25,6 +25,9 @@ from cartwright.plans.commits import commit_changes
 from cartwright.plans.customers import merge_customers
 from cartwright.plans.ingest import added_order_headers, land, plan_load
 from cartwright.plans.migration import migrate_store
+from cartwright.plans.key_layout import layout_by_key, profile_keys
+from cartwright.plans.pricing import price_orders
+from cartwright.plans.replay import load_twice
 from cartwright.plans.round_trip import export_round_trip
 from cartwright.plans.staging import (
     accepted_staging, batch_acceptance, batch_violations, staged_with_violation_counts, typed_staging)
@@ -263,6 +266,12 @@ def restart_safe_order_lines(spark: SparkSession, folder: str, state_dir: str |
     return P.order_lines_by_name(final)
 
 
+def orders_after_loading_twice(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load all batches twice without adding anything twice; which batch added each order, and its lines."""
+    out_dir = out_dir or fresh_dir(spark, "loaded_twice")
+    return load_twice(spark, _store(spark, folder), _lines(spark, folder), out_dir, REPORT_LOAD_TIME)
+
+
 def rebuild_store_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Create the six tables empty, load every accepted batch into them; row count per table."""
     out_dir = out_dir or fresh_dir(spark, "rebuild")
@@ -299,6 +308,12 @@ def layout_orders_job(spark: SparkSession, folder: str, out_dir: str | None = No
         F.col("order_month").cast("string"))
 
 
+def layout_store_by_key_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write orders, lines and products laid out for joins and lookups by key; a profile of these keys."""
+    out_dir = out_dir or fresh_dir(spark, "store_by_key")
+    return profile_keys(spark, layout_by_key(_store(spark, folder), out_dir), prefix="shop_")
+
+
 def scan_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """Raw CSV export files split into records of 26 text fields, flagging wrong widths."""
     return scan_export_bodies(read_parquet_table(spark, folder, "export_files"))
@@ -371,6 +386,12 @@ def order_total_check(spark: SparkSession, folder: str) -> DataFrame:
     return A.order_total_reconciliation(s.orders, s.order_items)
 
 
+def priced_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order priced from its lines by the tariff, and the stored amounts that differ."""
+    s = _store(spark, folder)
+    return price_orders(s.orders, s.order_items)
+
+
 def stale_statuses(spark: SparkSession, folder: str) -> DataFrame:
     """Stored orders whose latest export shows another payment status, which the load keeps."""
     return A.stale_order_statuses(_accepted(spark, folder), _store(spark, folder).orders)
