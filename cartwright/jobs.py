@@ -26,6 +26,7 @@ from cartwright.plans.customers import merge_customers
 from cartwright.plans.ingest import added_order_headers, land, plan_load
 from cartwright.plans.migration import migrate_store
 from cartwright.plans.key_layout import layout_by_key, profile_keys
+from cartwright.plans.live_revenue import revenue_after_each_batch
 from cartwright.plans.pricing import price_orders
 from cartwright.plans.replay import load_twice
 from cartwright.plans.round_trip import export_round_trip
@@ -406,6 +407,12 @@ def update_statuses(spark: SparkSession, folder: str, out_dir: str | None = None
     return A.revenue_restated_by_status(updated)
 
 
+def revenue_log(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Keep monthly revenue current after every batch, status changes included; what each batch changed."""
+    state_dir = state_dir or fresh_dir(spark, "live_revenue")
+    return revenue_after_each_batch(spark, _store(spark, folder).orders, _accepted(spark, folder), state_dir)
+
+
 def merge_equal_customers(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Load all batches, merge customers whose emails differ only by case or outer spaces; one row per person."""
     out_dir = out_dir or fresh_dir(spark, "merged_customers")
