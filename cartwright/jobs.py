@@ -52,7 +52,8 @@ def _lines(spark, folder):
 
 
 def _accepted(spark, folder):
-    return accepted_staging(staged_with_violation_counts(_lines(spark, folder)))
+    # Written once, as verdicts and rows both need the converted lines.
+    return accepted_staging(land(staged_with_violation_counts(_lines(spark, folder)), spark, "staging"))
 
 
 def _loaded(spark, folder, **kwargs):

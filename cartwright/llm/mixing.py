@@ -62,7 +62,9 @@ def _plan_mix(rows: DataFrame, weights: tuple[float, ...], share: float, most: f
     return land(targets.join(thresholds, targets["source"].eqNullSafe(thresholds["group"]))
                 .select(F.col("source").alias("_mix_source"), F.col("source_size").alias("_mix_size"),
                         F.col("target").alias("_mix_target"), F.col("whole").alias("_mix_whole"),
-                        F.col("threshold").alias("_mix_threshold")), "source_plan")
+                        # Where whole copies meet the target, nothing more is taken, not even texts without words.
+                        F.when((F.col("whole") > 0) & (F.col("target") <= F.col("whole") * F.col("source_size")), 0)
+                        .otherwise(F.col("threshold")).alias("_mix_threshold")), "source_plan")
 
 
 def _sizes(docs: DataFrame, id_column: str, text_column: str, source_column: str) -> DataFrame:

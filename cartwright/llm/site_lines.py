@@ -12,6 +12,9 @@ _HOST = (r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?|(?=[^/?#:@\s]+\.[^/?#:@
          r"(\[[^\]/?#]*\]|[^/?#:]+)")
 
 
+_SPACE = " \t\r\n\v\f"
+
+
 def host_of(url: str) -> Column:
     """The host of a URL column in lower case, also of URLs that aren't well-formed; null if there is none."""
     return F.nullif(F.trim(F.regexp_extract(F.lower(url), _HOST, 1)), F.lit(""))
@@ -30,7 +33,7 @@ def drop_site_lines(pages: DataFrame, id_column: str = "page_id", url_column: st
     lines; a null text becomes an empty one. Repeated rows count as separate pages. Other
     columns are ignored.
     """
-    lines = F.filter(F.transform(F.split(F.coalesce(text_column, F.lit("")), "\n"), lambda x: F.trim(x)), lambda x: x != "")
+    lines = F.filter(F.transform(F.split(F.coalesce(text_column, F.lit("")), "\n"), lambda x: F.btrim(x, F.lit(_SPACE))), lambda x: x != "")
     rows = land(pages.select(
         F.monotonically_increasing_id().alias("_row"), F.col(id_column), F.col(url_column),
         host_of(url_column).alias("_host"), lines.alias("_lines")), "page_lines")
