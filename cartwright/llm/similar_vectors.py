@@ -85,20 +85,27 @@ def leaves_of(vectors: np.ndarray, tree: Tree) -> Iterator[tuple[int, np.ndarray
 
 
 def _unit(column: pa.ListArray) -> np.ndarray:
+    """Vectors as rows of length 1; shorter ones are filled up with zeros."""
     flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    rows = flat.reshape(len(column), -1)
+    sizes = column.value_lengths().to_numpy()
+    rows = np.zeros((len(sizes), sizes.max(initial=1)))
+    rows[np.arange(rows.shape[1]) < sizes[:, None]] = flat
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _plant(forest):
+def _plant(forests):
+    """The leaves of each vector; vectors of different lengths have trees of their own and never share one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             leaves: list[list[int]] = [[] for _ in range(batch.num_rows)]
-            if batch.num_rows:
-                vectors = _unit(batch.column(2))
-                for number, tree in enumerate(forest.value):
+            sizes = batch.column(2).value_lengths().to_numpy()
+            for length in np.unique(sizes).tolist():
+                rows = np.flatnonzero(sizes == length)
+                vectors = _unit(batch.column(2).take(pa.array(rows)))
+                first, forest = forests.value[length]
+                for number, tree in enumerate(forest, first):
                     for leaf, mine in leaves_of(vectors, tree):
-                        for row in mine.tolist():
+                        for row in rows[mine].tolist():
                             leaves[row].append((number << 40) + leaf)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(map(sorted, leaves), pa.list_(pa.int64()))],
                                              [*batch.schema.names, "leaves"])
@@ -175,27 +182,34 @@ def similar_vectors(table: DataFrame, id_column: str = "vec_id", vector_column:
     goes through all of them. Leaves that are too large for a task are compared in blocks.
     Equal vectors go through the forest once.
 
-    Vectors that are null, zero, of another length than most or have a component that is
-    null or not finite link with nothing, nor do rows without an id (whose component is
-    null). A row that repeats another one's id and vector is the same vector. Other
-    columns are ignored.
+    Vectors that are null, zero or have a component that is null or not finite link with
+    nothing, nor do rows without an id (whose component is null). Vectors are compared with
+    those of the same length. A row that repeats another one's id and vector is the same
+    vector. Other columns are ignored.
     """
     rows = table.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
-    sized = rows.where("id IS NOT NULL AND vector IS NOT NULL").groupBy(F.size("vector").alias("length")).count()
-    common = sized.orderBy(F.desc("count"), "length").first()
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))  # NaN is above infinity
-    usable = (rows.where("id IS NOT NULL AND vector IS NOT NULL").where(finite & F.exists("vector", lambda x: x != 0))
-              .where(F.size("vector") == (common["length"] if common else 0)))
+    usable = rows.where("id IS NOT NULL AND vector IS NOT NULL").where(finite & F.exists("vector", lambda x: x != 0))
     classes = land(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count_distinct("id").alias("copies")),
                    "vector_classes").select("id", "copies", "vector")
 
-    sample = classes.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("vector").toArrow()["vector"].combine_chunks()
-    leaf_rows = max(8.0, LEAF_ROWS * len(sample) / max(1, classes.count()))
     distance, random = math.sqrt(max(0.0, 2 - 2 * least_cosine)), np.random.default_rng(4)
-    forest = [grow_tree(_unit(sample), leaf_rows, distance, random) for _ in range(TREES)] if len(sample) else []
-    planted = classes.mapInArrow(_plant(table.sparkSession.sparkContext.broadcast(forest)),
-                                 "id long, copies long, vector array<double>, leaves array<long>")
-    members = land(planted.select("*", F.explode("leaves").alias("leaf"), F.lit(1).alias("weight")), "leaf_members")
+    forests: dict[int, tuple[int, list[Tree]]] = {}  # by length of vector: number of the first tree, and the trees
+    planned = 0
+    for length, count in classes.groupBy(F.size("vector").alias("length")).count().orderBy("length").collect():
+        forest: list[Tree] = [{}]  # few vectors are one leaf
+        if count > LEAF_ROWS:
+            sample = (classes.where(F.size("vector") == length).orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS)
+                      .select("vector").toArrow()["vector"].combine_chunks())
+            leaf_rows = max(8.0, LEAF_ROWS * len(sample) / count)
+            forest = [grow_tree(_unit(sample), leaf_rows, distance, random) for _ in range(TREES)]
+            if not all(forest):
+                forest = [{}]  # a tree without a cut compares all vectors, so the others would find nothing more
+        forests[length] = planned, forest
+        planned += len(forest)
+    planted = land(classes.mapInArrow(_plant(table.sparkSession.sparkContext.broadcast(forests)),
+                                      "id long, copies long, vector array<double>, leaves array<long>"), "planted_vectors")
+    members = planted.select("*", F.explode("leaves").alias("leaf"), F.lit(1).alias("weight"))
     found = land(comparison_tasks(members, "leaf", "id", "weight", TASK_ROWS).groupBy(*TASK)
                  .applyInArrow(_link_leaf(least_cosine), "a long, b long, n long"), "vector_links")
 
