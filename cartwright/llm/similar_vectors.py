@@ -187,7 +187,9 @@ def similar_vectors(table: DataFrame, id_column: str = "vec_id", vector_column:
     those of the same length. A row that repeats another one's id and vector is the same
     vector. Other columns are ignored.
     """
-    rows = table.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
+    # Single precision numbers are stored as such, and become doubles where they are compared.
+    kind = "array<float>" if table.select(vector_column).dtypes[0][1] == "array<float>" else "array<double>"
+    rows = table.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast(kind).alias("vector"))
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))  # NaN is above infinity
     usable = rows.where("id IS NOT NULL AND vector IS NOT NULL").where(finite & F.exists("vector", lambda x: x != 0))
     classes = land(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count_distinct("id").alias("copies")),
@@ -208,7 +210,7 @@ def similar_vectors(table: DataFrame, id_column: str = "vec_id", vector_column:
         forests[length] = planned, forest
         planned += len(forest)
     planted = land(classes.mapInArrow(_plant(table.sparkSession.sparkContext.broadcast(forests)),
-                                      "id long, copies long, vector array<double>, leaves array<long>"), "planted_vectors")
+                                      f"id long, copies long, vector {kind}, leaves array<long>"), "planted_vectors")
     members = planted.select("*", F.explode("leaves").alias("leaf"), F.lit(1).alias("weight"))
     found = land(comparison_tasks(members, "leaf", "id", "weight", TASK_ROWS).groupBy(*TASK)
                  .applyInArrow(_link_leaf(least_cosine), "a long, b long, n long"), "vector_links")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from cartwright.llm import similar_vectors as sv
 
@@ -43,9 +44,10 @@ def test_links_within_a_dense_group_are_found_at_any_depth(spark, monkeypatch):
     assert (links <= expected).all() and links.sum() >= 0.99 * expected.sum() > 0
 
 
-def test_vectors_are_compared_with_those_of_their_length(spark):
+@pytest.mark.parametrize("kind", ["double", "float"])
+def test_vectors_are_compared_with_those_of_their_length(spark, kind):
     rows = [(1, [1.0, 0.0]), (2, [2.0, 0.1]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.1, 0.0]), (5, [0.0, 1.0, 0.0]), (6, [1.0])]
-    got = sv.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    got = sv.similar_vectors(spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>")).collect()
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3), 5: (0, 5), 6: (0, 6)}
 
 
