@@ -20,6 +20,8 @@ from cartwright.llm.storage import land
 
 #: Words held by a segment (a longer document has one to itself).
 SEGMENT_WORDS = 500_000
+#: Segments that a task holds in memory while it writes or reads them.
+SEGMENTS_AT_ONCE = 4
 #: Words of test items searched for together.
 ITEM_BLOCK_WORDS = 500_000
 
@@ -78,7 +80,7 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("id"),
                        F.col(text_column).alias("text"))
-    return land(rows.mapInArrow(_build, SEGMENT_COLUMNS), "phrase_index")
+    return land(rows.mapInArrow(_build, SEGMENT_COLUMNS), "phrase_index", SEGMENTS_AT_ONCE)
 
 
 def _blocks_of_items(items: DataFrame, id_column: str, text_column: str) -> DataFrame:

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import urlsplit
+
+import pyarrow.dataset as ds
 
 from cartwright.llm.phrase_index import benchmark_overlap, build_index, search_index
+from cartwright.llm.storage import land
 from .texts import words
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -47,3 +51,13 @@ def test_empty_tables(spark, make_docs):
     none = spark.createDataFrame([], "item_id long, text string")
     assert benchmark_overlap(make_docs([]), none).count() == 0
     assert [r.n_hit for r in benchmark_overlap(make_docs([(1, "a b")]), none).collect()] == [0]
+
+
+def rows_read_together(df):
+    """The most rows of a table that its files hold in one row group."""
+    return max(group.num_rows for part in ds.dataset([urlsplit(f).path for f in df.inputFiles()]).get_fragments() for group in part.row_groups)
+
+
+def test_large_rows_are_landed_in_small_groups(spark):
+    landed = land(spark.range(0, 10, 1, 1), "large_rows", 3)
+    assert rows_read_together(landed) == 3 and landed.count() == 10
