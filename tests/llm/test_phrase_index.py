@@ -6,8 +6,9 @@ import re
 from urllib.parse import urlsplit
 
 import pyarrow.dataset as ds
+from pyspark.sql import functions as F
 
-from cartwright.llm.phrase_index import benchmark_overlap, build_index, search_index
+from cartwright.llm.phrase_index import SEGMENT_WORDS, SEGMENTS_AT_ONCE, benchmark_overlap, build_index, search_index
 from cartwright.llm.storage import land
 from .texts import words
 
@@ -61,3 +62,10 @@ def rows_read_together(df):
 def test_large_rows_are_landed_in_small_groups(spark):
     landed = land(spark.range(0, 10, 1, 1), "large_rows", 3)
     assert rows_read_together(landed) == 3 and landed.count() == 10
+
+
+def test_few_segments_are_in_memory_at_once(spark):
+    docs = spark.range(0, 2 * SEGMENTS_AT_ONCE + 1, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("a "), F.lit(SEGMENT_WORDS)).alias("text"))
+    index = build_index(docs)
+    assert index.count() == 2 * SEGMENTS_AT_ONCE + 1
+    assert rows_read_together(index) == SEGMENTS_AT_ONCE
