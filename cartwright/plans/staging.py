@@ -23,12 +23,17 @@ _PARSERS = {"money": parse_money, "int": parse_quantity, "timestamp": parse_expo
 def dedupe_lines(raw: DataFrame) -> DataFrame:
     """One row per ``(batch_id, line_no)``: repeated deliveries are exact copies.
 
-    Because copies are equal in every column, a distinct over all columns removes them.
-    Rows are hash-partitioned on ``(batch_id, line_no)`` first: that one shuffle already
-    brings copies together, so the distinct runs inside each partition as a hash
-    aggregation (no sort, and no partial aggregation in the scan, where copies are rare).
+    Few files arrive twice, so only the keys of all lines are shuffled to find these
+    batches, and whole lines only of them. Because copies are equal in every column, a
+    distinct over all columns removes them; hash partitioning on the keys brings copies
+    together, so it runs inside each partition.
     """
-    return raw.repartition("batch_id", "line_no").distinct()
+    key = F.col("batch_id")
+    counts = raw.select("batch_id", "line_no").repartition("batch_id", "line_no").groupBy("batch_id", "line_no").count()
+    repeated = F.broadcast(counts.where("count > 1").select(key.alias("_repeated")).distinct())  # names of files
+    same = key.eqNullSafe(F.col("_repeated"))
+    copies = raw.join(repeated, same, "left_semi").repartition("batch_id", "line_no").distinct()
+    return raw.join(repeated, same, "left_anti").unionByName(copies)
 
 
 def _bad_type(c: str):
