@@ -5,6 +5,7 @@ from __future__ import annotations
 from conftest import assert_same_rows, rows_of_spark
 from pyspark.sql import functions as F
 
+from cartwright.plans.ingest import new_address_tuples
 from cartwright.plans.replay import load_twice
 from cartwright.plans.staging import batch_acceptance
 from cartwright.sources.tables import read_export_lines, read_store, read_written_store
@@ -27,3 +28,17 @@ def test_the_second_load_adds_nothing(spark, sf0001, tmp_path):
     assert sum(r.added_by is None for r in got) == store.orders.count()
     kept = store.order_items.join(store.orders, "order_id", "left_semi").count()
     assert sum(r.line_count for r in got if r.added_by is None) == kept
+
+
+def test_known_addresses_are_found_in_one_pass_over_the_lines(spark):
+    fields = ["address1", "address2", "city", "province_code", "country_code", "zip"]
+    text = ", ".join(f"{c} string" for c in fields)
+    # Made up for this test.
+    known, moved = ("1 Elm St", None, "Ghent", None, "BE", "9000"), ("2 Oak St", None, "Ghent", None, "BE", "9000")
+    lines = spark.createDataFrame([("b1", "a@x.org", *known), ("b2", "a@x.org", *moved), ("b1", "a@x.org", *moved),
+                                   ("b1", "new@x.org", *known), ("b1", "no-id@x.org", *known)], f"batch_id string, email string, {text}")
+    customers = spark.createDataFrame([(1, "a@x.org"), (None, "no-id@x.org")], "customer_id long, email string")
+    addresses = spark.createDataFrame([(1, *known), (None, *known)], f"customer_id long, {text}").withColumnRenamed("zip", "zip_code")
+    got = new_address_tuples(addresses, customers, lines, replay_safe=True)
+    assert {(r.first_batch, r.email, r.address1) for r in got.collect()} == {("b1", "a@x.org", "2 Oak St"), ("b1", "new@x.org", "1 Elm St")}
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD [batch_id") == 1
