@@ -24,11 +24,16 @@ SEGMENT_WORDS = 500_000
 SEGMENTS_AT_ONCE = 4
 #: Words of test items searched for together.
 ITEM_BLOCK_WORDS = 500_000
+#: Candidate beginnings of phrases compared together (a phrase of frequent words has many).
+CANDIDATES_AT_ONCE = 1_000_000
 
 #: Letters A-Z become a-z; ASCII characters other than letters and digits separate words.
 _WORD_BYTES = bytes(b if b >= 128 or 97 <= b <= 122 or 48 <= b <= 57 else b + 32 if 65 <= b <= 90 else 32
                     for b in range(256))
 
+#: More than the places of a segment.
+_SPAN = 1 << 32
+
 _SEGMENT = pa.schema([("segment", pa.int64()), ("ids", pa.list_(pa.int64())), ("doc_starts", pa.list_(pa.int64())),
                       ("terms", pa.binary()), ("term_starts", pa.list_(pa.int32())),
                       ("places", pa.list_(pa.int32()))])
@@ -116,24 +121,33 @@ def find_phrases(phrases: np.ndarray, term_starts: np.ndarray, term_counts: np.n
     counts = np.where(phrases < 0, 0, term_counts[phrases])
     alive = np.flatnonzero(counts.min(axis=1) > 0)
     order = np.argsort(counts[alive], axis=1, kind="stable")  # offsets in the phrase, rarest term first
-    rarest = phrases[alive, order[:, 0]]
+    # Within a term the places rise, so (term, place) pairs are in order and can be searched.
+    keys = np.repeat(np.arange(len(term_counts)), term_counts) * _SPAN + places
+    candidates = np.cumsum(term_counts[phrases[alive, order[:, 0]]])
+    parts = np.split(np.arange(len(alive)), np.flatnonzero(np.diff(candidates // CANDIDATES_AT_ONCE)) + 1)
+    found = [_intersect(phrases[alive[p]], order[p], term_starts, term_counts, places, keys, slop) for p in parts]
+    which, first, last = (np.concatenate(x) for x in zip(*found, strict=True))
+    return alive[which + np.repeat([p[0] if len(p) else 0 for p in parts], [len(f[0]) for f in found])], first, last
+
+
+def _intersect(phrases: np.ndarray, order: np.ndarray, term_starts: np.ndarray, term_counts: np.ndarray,
+               places: np.ndarray, keys: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As :func:`find_phrases`, for phrases of known terms with their offsets in ``order``, all compared at once."""
+    rarest = phrases[np.arange(len(phrases)), order[:, 0]]
     lengths = term_counts[rarest]
-    which = np.repeat(np.arange(len(alive)), lengths)
+    which = np.repeat(np.arange(len(phrases)), lengths)
     inside = np.arange(len(which)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     begin = places[np.repeat(term_starts[rarest], lengths) + inside].astype(np.int64) - order[which, 0]
     first = last = begin + order[which, 0]
-    # Within a term the places rise, so (term, place) pairs are in order and can be searched.
-    span = 1 << 32
-    keys = np.repeat(np.arange(len(term_counts)), term_counts) * span + places
     for k in range(1, phrases.shape[1]):
-        wanted = phrases[alive[which], order[which, k]] * span + begin + order[which, k]
+        wanted = phrases[which, order[which, k]] * _SPAN + begin + order[which, k]
         at = np.searchsorted(keys, wanted - slop)
         found = at < len(keys)
         found[found] = keys[at[found]] <= wanted[found] + slop
         which, begin, first, last, at = (x[found] for x in (which, begin, first, last, at))
-        place = keys[at] % span
+        place = keys[at] % _SPAN
         first, last = np.minimum(first, place), np.maximum(last, place)
-    return alive[which], first, last
+    return which, first, last
 
 
 def _search(window: int, slop: int):

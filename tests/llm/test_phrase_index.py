@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from urllib.parse import urlsplit
 
+import numpy as np
 import pyarrow.dataset as ds
 from pyspark.sql import functions as F
 
-from cartwright.llm.phrase_index import SEGMENT_WORDS, SEGMENTS_AT_ONCE, benchmark_overlap, build_index, search_index
+from cartwright.llm.phrase_index import SEGMENT_WORDS, SEGMENTS_AT_ONCE, benchmark_overlap, build_index, find_phrases, search_index
 from cartwright.llm.storage import land
 from .texts import words
 
@@ -69,3 +71,16 @@ def test_few_segments_are_in_memory_at_once(spark):
     index = build_index(docs)
     assert index.count() == 2 * SEGMENTS_AT_ONCE + 1
     assert rows_read_together(index) == SEGMENTS_AT_ONCE
+
+
+def test_phrases_of_frequent_words_need_bounded_memory():
+    # Three words in turn, each 100,000 times: every phrase has as many places to begin at.
+    counts = np.full(3, 100_000)
+    starts, places = np.arange(3) * 100_000, np.arange(300_000).reshape(-1, 3).T.ravel().astype(np.int32)
+    phrases = np.array([[0, 0, 1]] * 99 + [[0, 1, 2]])
+    tracemalloc.start()
+    which, first, last = find_phrases(phrases, starts, counts, places, 0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(which) == {99} and first.tolist() == list(range(0, 300_000, 3)) and (last == first + 2).all()
+    assert peak < 150e6
