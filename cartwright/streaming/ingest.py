@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from cartwright.plans.commits import commit_batches, read_log, with_commits
 from cartwright.plans.ingest import plan_load
+from cartwright.plans.staging import split_repeated
 from cartwright.schemas import RAW_EXPORT_SCHEMA
 from cartwright.sources.tables import Store, stream_parquet_table
 
@@ -42,16 +43,21 @@ def read_landing(spark: SparkSession, landing: str) -> DataFrame | None:
 
 
 def land_new_lines(landing: str):
+    """A sink that appends the lines of a micro-batch that have not landed before.
+
+    Files hold whole batches or large parts of them, so each task writes its lines where they
+    belong; whole lines are shuffled only of files that a micro-batch holds twice.
+    """
     def sink(micro: DataFrame, batch_id: int) -> None:
         spark = micro.sparkSession
-        fresh = micro.dropDuplicates(["batch_id", "line_no"])
+        once, repeated = split_repeated(micro)
+        fresh = once.unionByName(repeated.dropDuplicates(["batch_id", "line_no"]))
         landed = read_landing(spark, landing)
         if landed is not None:
-            touched = [r.batch_id for r in fresh.select("batch_id").distinct().collect()]  # names of the files that arrive now
+            touched = [r.batch_id for r in micro.select("batch_id").distinct().collect()]  # names of the files that arrive now
             seen = landed.where(F.col("batch_id").isin(touched)).select("batch_id", "line_no")
             fresh = fresh.join(seen, ["batch_id", "line_no"], "left_anti")
-        (fresh.select(*RAW_EXPORT_SCHEMA.fieldNames()).repartition("batch_id")
-         .write.mode("append").partitionBy("batch_id").parquet(landing))
+        fresh.select(*RAW_EXPORT_SCHEMA.fieldNames()).write.mode("append").partitionBy("batch_id").parquet(landing)
     return sink
 
 
