@@ -169,5 +169,5 @@ def batch_acceptance(export_lines: DataFrame) -> DataFrame:
 def accepted_staging(staged: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Typed rows of accepted batches only (a batch is accepted when no line breaks a rule)."""
     summary = summary if summary is not None else batch_summary(staged)
-    ok = summary.where("accepted").select("batch_id")
+    ok = F.broadcast(summary.where("accepted").select("batch_id"))  # names of files, so that lines need no shuffle
     return staged.join(ok, "batch_id", "left_semi").drop("violations")

@@ -1,8 +1,10 @@
-"""Removing the copies of files that arrived twice."""
+"""Removing the copies of files that arrived twice, and taking the lines of chosen files."""
 
 from __future__ import annotations
 
-from cartwright.plans.staging import dedupe_lines
+import pytest
+
+from cartwright.plans.staging import accepted_staging, dedupe_lines
 
 LINES = "batch_id string, line_no long, email string"
 
@@ -17,3 +19,17 @@ def test_lines_that_arrived_once_stay_where_they_are(spark):
     """A shuffle would bring them into another order."""
     raw = spark.createDataFrame([("a", n, f"mail {n}") for n in range(2000)], LINES).coalesce(1)
     assert [r.line_no for r in dedupe_lines(raw).collect()] == list(range(2000))
+
+
+@pytest.fixture
+def mixed_lines(spark):
+    """Lines of seven files in turn, planned as if every table were large. A shuffle would bring them into another order."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield spark.createDataFrame([(f"file {n % 7}", n, 0) for n in range(2000)], "batch_id string, line_no long, violations long").coalesce(1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_lines_of_accepted_files_are_not_shuffled(mixed_lines):
+    verdicts = mixed_lines.select("batch_id").distinct().selectExpr("batch_id", "true AS accepted")
+    assert [r.line_no for r in accepted_staging(mixed_lines, verdicts).collect()] == list(range(2000))
