@@ -294,7 +294,7 @@ def plan_load(store: Store, export_lines: DataFrame, load_time: dt.datetime | No
     stamp = F.lit(load_time).cast("timestamp")
     lines = export_lines
     if skip_batches is not None:
-        lines = lines.join(skip_batches.select("batch_id"), "batch_id", "left_anti")
+        lines = lines.join(F.broadcast(skip_batches.select("batch_id")), "batch_id", "left_anti")  # names of files
     staged = lines if "violations" in lines.columns else land(staged_with_violation_counts(lines), spark, "staging")
     summary = batch_summary(staged)
     if reject_batches is not None:

@@ -234,7 +234,7 @@ def restart_safe_ingest(spark: SparkSession, store: Store, export_lines: DataFra
         if stop_after is not None and chunk >= stop_after:
             break
         chunk_ids = numbered.where(F.col("_chunk") == chunk).select("batch_id", "lines")
-        lines = export_lines.join(chunk_ids, "batch_id", "left_semi")
+        lines = export_lines.join(F.broadcast(chunk_ids), "batch_id", "left_semi")  # one row per file, so lines need no shuffle
         result = plan_load(current, lines, load_time, replay_safe=replay_safe, skip_batches=loaded.select("batch_id"))
         tables = f"{base}/tables/{seq:08d}-{uuid.uuid4().hex}"
         write_store(result.store, tables)

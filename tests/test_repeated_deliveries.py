@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from cartwright.plans import publish
 from cartwright.plans.staging import accepted_staging, dedupe_lines
 
 LINES = "batch_id string, line_no long, email string"
@@ -33,3 +34,16 @@ def mixed_lines(spark):
 def test_lines_of_accepted_files_are_not_shuffled(mixed_lines):
     verdicts = mixed_lines.select("batch_id").distinct().selectExpr("batch_id", "true AS accepted")
     assert [r.line_no for r in accepted_staging(mixed_lines, verdicts).collect()] == list(range(2000))
+
+
+def test_restartable_load_takes_lines_without_a_shuffle(spark, mixed_lines, monkeypatch, tmp_path):
+    taken = []
+
+    def stop(store, lines, *args, **kwargs):
+        taken.extend(r.line_no for r in lines.collect())
+        raise InterruptedError
+
+    monkeypatch.setattr(publish, "plan_load", stop)
+    with pytest.raises(InterruptedError):
+        publish.restart_safe_ingest(spark, None, mixed_lines, str(tmp_path))
+    assert taken == list(range(2000))
