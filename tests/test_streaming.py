@@ -137,7 +137,7 @@ def test_landing_twice_adds_nothing(spark):
 def test_landed_lines_keep_the_order_of_their_file(spark):
     """A shuffle of whole lines would bring them into another order."""
     state = tempfile.mkdtemp(prefix="landing-order-")
-    keys = spark.createDataFrame([("a", n) for n in range(2000)], "batch_id string, line_no long").coalesce(1)
+    keys = spark.createDataFrame([("a", n) for n in reversed(range(2000))], "batch_id string, line_no long").coalesce(1)
     missing = {f.name: F.lit(None).cast(f.dataType) for f in RAW_EXPORT_SCHEMA if f.name not in keys.columns}
     SI.land_new_lines(f"{state}/landing")(keys.withColumns(missing), 0)
-    assert [r.line_no for r in SI.read_landing(spark, f"{state}/landing").collect()] == list(range(2000))
+    assert [r.line_no for r in SI.read_landing(spark, f"{state}/landing").collect()] == list(reversed(range(2000)))
