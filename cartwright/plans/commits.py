@@ -42,15 +42,19 @@ def read_log(spark: SparkSession, folder: str) -> DataFrame:
         raise
 
 
-def _write_changes(folder: str, changes: dict[str, DataFrame]) -> None:
-    """Write rows with their ``change`` and ``commit``. Columns that they lack are NULL."""
+def _write_changes(folder: str, changes: dict[str, DataFrame], several: bool = False) -> None:
+    """Write rows with their ``change`` and ``commit``. Columns that they lack are NULL.
+
+    Rows of ``several`` commits are shuffled by commit; those of a single one are written where they are.
+    """
     def write(item):
         table, rows = item
         fields = [*STORE_SCHEMAS[table].fields, *_CHANGE_COLUMNS]
         columns = [(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields]
-        # Spark gives each commit few files, and several tasks if it is large.
-        (rows.select(*columns, "commit").hint("rebalance", "commit")
-         .write.mode("append").partitionBy("commit").parquet(f"{folder.rstrip('/')}/changes/{table}"))
+        rows = rows.select(*columns, "commit")
+        if several:  # Spark gives each commit few files, and several tasks if it is large.
+            rows = rows.hint("rebalance", "commit")
+        (rows.write.mode("append").partitionBy("commit").parquet(f"{folder.rstrip('/')}/changes/{table}"))
 
     with ThreadPoolExecutor(max_workers=len(STORE_TABLES)) as pool:
         list(pool.map(write, changes.items()))
@@ -109,7 +113,7 @@ def commit_batches(spark: SparkSession, result: LoadResult, folder: str) -> None
         if table in OVERWRITTEN:
             rows = rows.unionByName(values_per_batch(result.staged, table).withColumn("change", F.lit("update")), allowMissingColumns=True)
         changes[table] = rows.join(names, "batch_id")
-    _write_changes(folder, changes)
+    _write_changes(folder, changes, several=True)
     _log(spark, folder, batches)
 
 

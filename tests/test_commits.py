@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from cartwright.jobs import load_partial_feed
 from cartwright.operators.integrity import delete_orders
 from cartwright.plans.commits import (
-    commit_batches, commit_changes, commit_deletes, delete_orders_by_commit, fold_commits, read_log, with_commits)
+    _write_changes, commit_batches, commit_changes, commit_deletes, delete_orders_by_commit, fold_commits, read_log,
+    with_commits)
 from cartwright.plans.ingest import plan_load
 from cartwright.schemas import EXPORT_FIELDS, FEED_DEFAULTS, RAW_EXPORT_SCHEMA
 from cartwright.sources.tables import empty_store, read_export_lines, read_store
@@ -109,3 +110,10 @@ def test_load_splits_a_product_that_holds_a_third_of_all_lines(spark):
     finally:
         for name, value in old.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_a_single_commit_is_written_where_its_rows_are(spark, tmp_path):
+    """A shuffle by commit would bring all of them into one file."""
+    rows = spark.range(0, 300, 1, 3).selectExpr("id AS channel_id", "'insert' AS change", "'c' AS commit")
+    _write_changes(str(tmp_path), {"channels": rows})
+    assert len(list(tmp_path.glob("changes/channels/commit=c/*.parquet"))) == 3
