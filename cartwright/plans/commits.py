@@ -140,6 +140,8 @@ def with_commits(spark: SparkSession, store: Store, folder: str, last: int | Non
     if log.where("commit IS NOT NULL").isEmpty():
         return store
     numbers = log.select("commit", "seq")
+    deletes = [_changes_of(spark, folder, t).where("change = 'delete'").select(F.lit(t)).limit(1) for t in STORE_TABLES]
+    with_deletes = {r[0] for r in reduce(DataFrame.unionByName, (d.toDF("table") for d in deletes)).collect()}
 
     def merged(table: str, stored: DataFrame) -> DataFrame:
         columns, row_id = STORE_SCHEMAS[table].names, ID_COLUMN[table]
@@ -152,6 +154,8 @@ def with_commits(spark: SparkSession, store: Store, folder: str, last: int | Non
             later = F.coalesce(F.col("_new.seq") >= F.col("seq"), F.lit(False))
             rows = rows.join(newest, key, "left").withColumns(
                 {c: F.when(later, F.col(f"_new.{c}")).otherwise(F.col(c)) for c in overwritten})
+        if table not in with_deletes:  # the usual case, in which no row has to be looked up by its id
+            return rows.select(*columns)
         deleted = changes.where("change = 'delete'").groupBy(F.col(row_id).alias("_id")).agg(F.max("seq").alias("_deleted"))
         return rows.join(deleted, (F.col(row_id) == F.col("_id")) & (F.col("_deleted") > F.col("seq")), "left_anti").select(*columns)
 

@@ -57,7 +57,8 @@ def land_new_lines(landing: str):
             touched = [r.batch_id for r in micro.select("batch_id").distinct().collect()]  # names of the files that arrive now
             seen = landed.where(F.col("batch_id").isin(touched)).select("batch_id", "line_no")
             fresh = fresh.join(seen, ["batch_id", "line_no"], "left_anti")
-        fresh.select(*RAW_EXPORT_SCHEMA.fieldNames()).write.mode("append").partitionBy("batch_id").parquet(landing)
+        (fresh.select(*RAW_EXPORT_SCHEMA.fieldNames()).write.mode("append").option("compression", "zstd")
+         .partitionBy("batch_id").parquet(landing))
     return sink
 
 

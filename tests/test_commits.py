@@ -117,3 +117,16 @@ def test_a_single_commit_is_written_where_its_rows_are(spark, tmp_path):
     rows = spark.range(0, 300, 1, 3).selectExpr("id AS channel_id", "'insert' AS change", "'c' AS commit")
     _write_changes(str(tmp_path), {"channels": rows})
     assert len(list(tmp_path.glob("changes/channels/commit=c/*.parquet"))) == 3
+
+
+def test_rows_are_looked_up_by_id_only_after_deletes(spark, tmp_path):
+    store = empty_store(spark)
+    commit_changes(spark, plan_load(store, _lines(spark, [{}, {"order_name": "#2"}]), LOAD_TIME), str(tmp_path))
+
+    def joins(table):
+        return with_commits(spark, store, str(tmp_path)).table(table)._jdf.queryExecution().analyzed().toString().count("LeftAnti")
+
+    assert joins("orders") == 0
+    commit_deletes(spark, str(tmp_path), {"orders": spark.createDataFrame([(1,)], "order_id long")})
+    assert joins("orders") == 1 and joins("customers") == 0
+    assert [r.order_id for r in with_commits(spark, store, str(tmp_path)).orders.collect()] == [2]
