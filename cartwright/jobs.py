@@ -232,8 +232,10 @@ def load_partial_feed(spark: SparkSession, store: Store, feed: DataFrame, out_di
     Each order comes with the number of its lines and their revenue less discounts.
     """
     lines = column_defaults(feed, FEED_DEFAULTS, RAW_EXPORT_SCHEMA)
-    result, written = P.ingest_batches(spark, store, lines, out_dir, load_time)
-    added = land(result.added["orders"].drop("natural_key"), spark, "added_orders")
+    _, written = P.ingest_batches(spark, store, lines, out_dir, load_time)
+    # New orders have ids after the stored ones, so they are read from the written table and not made again.
+    last = store.orders.agg(F.coalesce(F.max("order_id"), F.lit(0))).first()[0]
+    added = written.orders.where(F.col("order_id") > last)
     revenue = F.col("quantity") * F.col("unit_price") - F.coalesce("item_discount", F.lit(0))
     per_order = (written.order_items.groupBy("order_id")
                  .agg(F.count(F.lit(1)).alias("line_count"), F.sum(revenue).cast("decimal(22,2)").alias("net_revenue")))

@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from cartwright import jobs
 from cartwright.jobs import load_partial_feed
 from cartwright.operators.integrity import delete_orders
 from cartwright.plans.commits import (
@@ -17,7 +18,7 @@ from cartwright.plans.commits import (
     with_commits)
 from cartwright.plans.ingest import plan_load
 from cartwright.schemas import EXPORT_FIELDS, FEED_DEFAULTS, RAW_EXPORT_SCHEMA
-from cartwright.sources.tables import empty_store, read_export_lines, read_store
+from cartwright.sources.tables import empty_store, read_export_lines, read_store, read_written_store
 from conftest import assert_same_rows, data_root, rows_of_spark
 
 LOAD_TIME = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -130,3 +131,18 @@ def test_rows_are_looked_up_by_id_only_after_deletes(spark, tmp_path):
     commit_deletes(spark, str(tmp_path), {"orders": spark.createDataFrame([(1,)], "order_id long")})
     assert joins("orders") == 1 and joins("customers") == 0
     assert [r.order_id for r in with_commits(spark, store, str(tmp_path)).orders.collect()] == [2]
+
+
+def test_added_orders_are_read_from_the_written_table(spark, tmp_path, monkeypatch):
+    """Making them again would repeat their joins."""
+    load = jobs.P.ingest_batches
+
+    def written_only(*args, **kwargs):
+        return None, load(*args, **kwargs)[1]
+
+    monkeypatch.setattr(jobs.P, "ingest_batches", written_only)
+    first = load_partial_feed(spark, empty_store(spark), _lines(spark, [{}]), f"{tmp_path}/one", LOAD_TIME)
+    assert [r.shopify_order_name for r in first.collect()] == ["#1"]
+    stored = read_written_store(spark, f"{tmp_path}/one")
+    more = load_partial_feed(spark, stored, _lines(spark, [{}, {"order_name": "#2"}]), f"{tmp_path}/two", LOAD_TIME)
+    assert [(r.shopify_order_name, r.line_count) for r in more.collect()] == [("#2", 1)]
