@@ -75,7 +75,9 @@ def order_name_collisions(export_lines: DataFrame) -> DataFrame:
     used = ["order_name", "sales_channel", "email", "batch_id"]
     lines = dedupe_lines(export_lines.where(F.col("order_name").isNotNull()).select(*used, "line_no"))
     uses = lines.groupBy(*used).agg(F.count(F.lit(1)).alias("_lines"))
-    per_name = (uses.groupBy("order_name")
+    # Most names have one use, so that only the others are counted by distinct values, which repeats rows.
+    several = uses.groupBy("order_name").count().where("count > 1")
+    per_name = (uses.join(several, "order_name", "left_semi").groupBy("order_name")
                 .agg(F.count_distinct("sales_channel").alias("channels"),
                      F.count_distinct("email").alias("emails"),
                      F.count_distinct("batch_id").alias("batches"),

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from cartwright.plans import publish
-from cartwright.plans.staging import accepted_staging, dedupe_lines
+from cartwright.plans.audits import order_name_collisions
+from cartwright.plans.staging import accepted_staging, dedupe_lines, line_blocks
 
 LINES = "batch_id string, line_no long, email string"
 
@@ -16,6 +17,13 @@ def test_copies_are_removed_with_missing_keys(spark):
     assert sorted(map(tuple, dedupe_lines(raw).collect()), key=str) == sorted(once, key=str)
 
 
+def test_copies_are_sought_in_blocks_of_lines(spark):
+    """A row for every line would take much memory with large files."""
+    raw = spark.createDataFrame([("a", n, None) for n in (*range(-64, 6400), 70)], LINES)
+    blocks = {r.block: (r.lines, r.numbers) for r in line_blocks(raw).collect()}
+    assert blocks == {b: (65, 64) if b == 1 else (64, 64) for b in range(-1, 100)}
+
+
 def test_lines_that_arrived_once_stay_where_they_are(spark):
     """A shuffle would bring them into another order."""
     raw = spark.createDataFrame([("a", n, f"mail {n}") for n in range(2000)], LINES).coalesce(1)
@@ -47,3 +55,12 @@ def test_restartable_load_takes_lines_without_a_shuffle(spark, mixed_lines, monk
     with pytest.raises(InterruptedError):
         publish.restart_safe_ingest(spark, None, mixed_lines, str(tmp_path))
     assert taken == list(range(2000))
+
+
+def test_only_order_names_with_several_uses_are_counted_by_value(spark):
+    """Counting distinct values repeats every row, which takes much memory for names that have one use."""
+    rows = [("a", 1, "#1", "x", "web"), ("a", 2, "#1", "x", "web"), ("a", 3, "#2", "x", "web"), ("b", 1, "#2", "y", None),
+            ("a", 4, "#3", "x", "web"), ("b", 2, "#3", "x", "web"), ("b", 2, "#3", "x", "web")]
+    found = order_name_collisions(spark.createDataFrame(rows, "batch_id string, line_no long, order_name string, email string, sales_channel string"))
+    assert [tuple(r) for r in found.collect()] == [("#2", 1, 2, 2, 2)]
+    assert "LeftSemi, (order_name" in found._jdf.queryExecution().optimizedPlan().toString()
