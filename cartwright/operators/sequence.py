@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwright.session import work_dir
+from cartwright.session import fresh_dir
 
 _PART = "_range_part"
 _IDX = "_range_idx"
@@ -27,17 +27,19 @@ def _partition_count(df: DataFrame, partitions: int | None) -> int:
 def _ranged(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
     """The rows range partitioned and sorted by ``order``, with each one's partition and place in it.
 
-    They are checkpointed into the session's checkpoint folder so that the counting pass
-    and the numbering pass see the same partitions, and lineage stops there.
+    They are written to the work folder so that the counting pass and the numbering pass see
+    the same partitions, and lineage stops there. As a compressed table they take a fraction of
+    the room of checkpointed rows, and the counting pass reads only what it counts.
     """
-    work_dir(df.sparkSession)  # make sure the checkpoint folder is configured
+    spark, path = df.sparkSession, fresh_dir(df.sparkSession, "ranged")
     part = F.spark_partition_id()
-    return (df.repartitionByRange(_partition_count(df, partitions), *order)
+    ranged = (df.repartitionByRange(_partition_count(df, partitions), *order)
             .sortWithinPartitions(*order)
             .withColumn(_PART, part)
             # monotonically_increasing_id is (partition << 33) + row index in the partition
-            .withColumn(_IDX, F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33))
-            .checkpoint(eager=True))
+            .withColumn(_IDX, F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)))
+    ranged.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(ranged.schema).parquet(path)
 
 
 def with_global_position(df: DataFrame, order: list[Column], name: str = "position",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartwright.operators.lookup import landed_lookup
 from cartwright.plans.ingest import STORE_ADDRESS_FIELDS, land
 from cartwright.plans.publish import flat_export, ingest_batches, order_lines_by_name, orders_with_names
-from cartwright.plans.staging import batch_violations
+from cartwright.plans.staging import batch_violations, count_violations
 from cartwright.schemas import EXPORT_FIELDS, ID_COLUMN
 from cartwright.sources.csv_files import read_export_csv, write_export_csv
 from cartwright.sources.tables import Store, empty_store
@@ -77,7 +77,8 @@ def export_round_trip(store: Store, out_dir: str, load_time: dt.datetime | None
     write_export_csv(written.select(*EXPORT_FIELDS), f"{out_dir}/csv")
 
     read = read_export_csv(spark, f"{out_dir}/csv").withColumn("line_no", F.monotonically_increasing_id())
-    read = land(read.select(F.lit(BATCH).alias("batch_id"), "line_no", *EXPORT_FIELDS), spark, "read_lines")
+    # Landed as typed rows, which the load takes as they are: line numbers are unique here.
+    read = land(count_violations(read.withColumn("batch_id", F.lit(BATCH))), spark, "read_lines")
     _, rebuilt = ingest_batches(spark, empty_store(spark), read, f"{out_dir}/store", load_time)
     source = Store(**{table: rows.join(land(written.select(ID_COLUMN[table]).distinct(), spark, f"written_{table}"),
                                        ID_COLUMN[table], "left_semi") for table, rows in store.items()})

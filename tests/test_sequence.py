@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
@@ -42,3 +43,15 @@ def test_number_rows_continues_after_start(spark):
     df = spark.createDataFrame([("b",), ("a",), ("c",)], "k string")
     got = sorted((r.k, r.row_id) for r in number_rows(df, [F.col("k")], "row_id", 41).collect())
     assert got == [("a", 42), ("b", 43), ("c", 44)]
+
+
+def test_ranges_are_kept_compressed(spark):
+    """Numbering large tables must not write them many times larger than they are."""
+    def kept():
+        folder = spark.conf.get("spark.checkpoint.dir").removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(folder) for f in files)
+
+    before = kept()
+    numbered = number_rows(spark.range(20_000).withColumn("text", F.repeat(F.lit("word "), 40)), [F.col("id")], "row_id")
+    assert numbered.where("row_id = id + 1").count() == 20_000
+    assert kept() - before < 1_000_000  # the texts alone have 4,000,000 bytes
