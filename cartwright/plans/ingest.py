@@ -86,13 +86,14 @@ def first_and_last(acc: DataFrame, key: str, first_payload: list[str], last_payl
     """
     first = F.min(F.struct(F.col("batch_id").alias("b"), (-_micros("created_at")).alias("t"),
                            F.col("line_no").alias("n"),
-                           *[F.col(c).alias(c) for c in first_payload]))
+                           *[F.col(c).alias(c) for c in first_payload if c != "created_at"]))  # that is in t
     last = F.max(F.struct(F.col("batch_id").alias("b"), _micros("created_at").alias("t"),
                           (-F.col("line_no")).alias("n"),
                           *[F.col(c).alias(c) for c in last_payload]))
     agg = acc.groupBy(key).agg(first.alias("_f"), *([last.alias("_l")] if last_payload else []))
     return agg.select(key, F.col("_f.b").alias("first_batch"),
-                      *[F.col(f"_f.{c}").alias(f"f_{c}") for c in first_payload],
+                      *[(F.timestamp_micros(-F.col("_f.t")) if c == "created_at" else F.col(f"_f.{c}")).alias(f"f_{c}")
+                        for c in first_payload],
                       *[F.col(f"_l.{c}").alias(f"l_{c}") for c in last_payload])
 
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from cartwright.operators.merge import (
     column_defaults, distinct_rows, insert_if_absent, pick_per_key, upsert_columns)
+from cartwright.plans.ingest import per_order_rows
 from cartwright.schemas import FEED_DEFAULTS, RAW_EXPORT_SCHEMA
 
 ROWS = [("a", 1, "x"), ("a", 3, "y"), ("a", 3, "y"), ("b", None, None), ("b", 2, "z"), (None, 5, "n"),
@@ -44,3 +47,13 @@ def test_column_defaults_fill_only_omitted_columns(spark):
     row = column_defaults(given, FEED_DEFAULTS, RAW_EXPORT_SCHEMA).first()
     assert row.tax is None
     assert (row.financial_status, row.fulfillment_status, row.shipping, row.email) == ("pending", "unfulfilled", "0.00", None)
+
+
+def test_time_of_an_order_is_aggregated_once(spark):
+    """It ranks the lines of an order, so it need not be among the values as well."""
+    fields = ["order_name string", "batch_id string", "line_no long", "email string", "sales_channel string", "created_at timestamp",
+              "financial_status string", "fulfillment_status string", *[f"{c} decimal(10,2)" for c in ("subtotal", "tax", "shipping", "discount", "total")]]
+    time = dt.datetime(1969, 12, 31, 23, 59, 58, 7)
+    rows = per_order_rows(spark.createDataFrame([("#1", "a", 1, "x", "web", time, "paid", "fulfilled", *[None] * 5)], ", ".join(fields)))
+    assert rows.first().f_created_at == time
+    assert "created_at, created_at#" not in rows._jdf.queryExecution().analyzed().toString().split("Aggregate")[1].split("\n")[0]
